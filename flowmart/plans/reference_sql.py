@@ -1,0 +1,138 @@
+"""Reference SQL (DuckDB dialect) stating what the record and session jobs return.
+
+Each constant is a complete query over the input tables registered as views under
+their own names.  Tests run them in DuckDB and compare with the Spark jobs.  The
+shared fragments spell out the parsing, validity, dedup and merge rules once.
+"""
+
+# Parsed staged times: ISO with offset; zoneless ISO and day-first text as
+# Moscow wall time (UTC+3); 9- or 10-digit epoch seconds; cut to whole seconds.
+_PARSE = """
+CASE
+  WHEN regexp_full_match({c}, '\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}:\\d{{2}}(\\.\\d{{1,9}})?(Z|[+-]\\d{{2}}:\\d{{2}})')
+    THEN date_trunc('second', try_cast({c} AS TIMESTAMPTZ))
+  WHEN regexp_full_match({c}, '\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}:\\d{{2}}(\\.\\d{{1,9}})?')
+    THEN timezone('UTC', date_trunc('second', try_cast({c} AS TIMESTAMP)) - INTERVAL 3 HOUR)
+  WHEN regexp_full_match({c}, '\\d{{2}}-\\d{{2}}-\\d{{4}} \\d{{2}}:\\d{{2}}:\\d{{2}}')
+    THEN timezone('UTC', try_strptime({c}, '%d-%m-%Y %H:%M:%S') - INTERVAL 3 HOUR)
+  WHEN regexp_full_match({c}, '\\d{{2}}\\.\\d{{2}}\\.\\d{{4}} \\d{{2}}:\\d{{2}}:\\d{{2}}')
+    THEN timezone('UTC', try_strptime({c}, '%d.%m.%Y %H:%M:%S') - INTERVAL 3 HOUR)
+  WHEN regexp_full_match({c}, '\\d{{9,10}}') THEN to_timestamp(CAST({c} AS BIGINT))
+END"""
+
+TYPED_RECORDS = f"""
+WITH parsed AS (
+  SELECT *, {_PARSE.format(c='startSession')} AS s_ts, {_PARSE.format(c='endSession')} AS e_ts
+  FROM flow_staging
+)
+SELECT idSession, idPSX, idSubscriber, s_ts AS startSession, e_ts AS endSession, duration,
+       CASE WHEN idPSX IN (0, 1, 2) THEN sign(upTx) * (abs(upTx) // 8) ELSE upTx END AS upTx,
+       CASE WHEN idPSX IN (0, 1, 2) THEN sign(downTx) * (abs(downTx) // 8) ELSE downTx END AS downTx,
+       sourceFile, created_at
+FROM parsed
+WHERE s_ts IS NOT NULL AND (endSession IS NULL OR endSession = '' OR e_ts IS NOT NULL)
+"""
+
+LATEST_RECORDS = f"""
+WITH typed AS ({TYPED_RECORDS}),
+ranked AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY idPSX, sourceFile, idSubscriber, idSession, startSession
+    ORDER BY created_at DESC, upTx DESC, downTx DESC, duration DESC, endSession DESC NULLS LAST) AS rn
+  FROM typed
+)
+SELECT idSession, idPSX, idSubscriber, startSession, endSession, duration, upTx, downTx, sourceFile, created_at
+FROM ranked WHERE rn = 1
+"""
+
+# Every session of the staged records and the stored states, merged.
+SESSION_FINALIZE = f"""
+WITH latest AS ({LATEST_RECORDS}),
+parts AS (
+  SELECT idPSX, idSession, idSubscriber, startSession,
+         CASE WHEN endSession IS NOT NULL THEN
+           {{'created_at': created_at, 'sourceFile': sourceFile, 'startSession': startSession, 'endSession': endSession}}
+         END AS e,
+         CAST(duration AS BIGINT) AS duration, upTx, downTx
+  FROM latest
+  UNION ALL
+  SELECT idPSX, idSession, idSubscriber, startSession,
+         CASE WHEN endSession IS NOT NULL THEN
+           {{'created_at': endSession.created_at, 'sourceFile': endSession.sourceFile,
+            'startSession': endSession.startSession, 'endSession': endSession.endSession}}
+         END, duration, upTx, downTx
+  FROM session_states
+)
+SELECT idPSX, idSession, idSubscriber, min(startSession) AS startSession,
+       max(e).endSession AS endSession,
+       CAST(sum(duration) AS BIGINT) AS duration, CAST(sum(upTx) AS BIGINT) AS upTx,
+       CAST(sum(downTx) AS BIGINT) AS downTx
+FROM parts GROUP BY idPSX, idSession, idSubscriber
+"""
+
+
+def _latest(table: str, key: str, key_expr: str, cols: list[str], others: list[str]) -> str:
+    order = ", ".join(f"{c} DESC NULLS LAST" for c in ["created_at", *others])
+    return f"""
+SELECT {key_expr} AS {key}, {", ".join(cols)} FROM (
+  SELECT *, row_number() OVER (PARTITION BY {key_expr} ORDER BY {order}) AS rn
+  FROM (SELECT * REPLACE ({key_expr} AS {key}) FROM {table})
+) WHERE rn = 1"""
+
+
+_CLIENT_OTHERS = ["contract", "documents", "email", "idPlan"]
+
+# One row per key of each dimension: latest export, ties to greater values in column order.
+SUBSCRIBER_LOOKUP = _latest("subscriber_lines", "idOnPSX", "idOnPSX",
+                            ["lower(trim(idClient)) AS idClient", "status"],
+                            ["lower(trim(idClient))", "status"])
+CLIENT_LOOKUP = _latest("client_accounts", "userId", "lower(trim(userId))",
+                        ["contract", "email", "idPlan"], _CLIENT_OTHERS)
+PERSON_LOOKUP = _latest("person_clients", "userId", "lower(trim(userId))", ["name", "phones"],
+                        _CLIENT_OTHERS + ["name", "address", "passport", "phones"])
+COMPANY_LOOKUP = _latest("company_clients", "userId", "lower(trim(userId))", ["name", "phones"],
+                         _CLIENT_OTHERS + ["name", "address", "phones", "contact"])
+PLAN_LOOKUP = f"""
+SELECT id, coalesce(name, '') AS name, coalesce(description, '') AS description,
+       coalesce(enabled, false) AS enabled, coalesce(attrs, '') AS attrs
+FROM ({_latest("tariff_plans", "id", "id", ["name", "description", "enabled", "attrs"],
+               ["name", "description", "createdAt", "updatedAt", "closedAt", "enabled", "attrs"])})
+"""
+
+# Phone text to array: double-quoted JSON arrays only, null elements as 'null'.
+_PHONES = """
+CASE WHEN json_valid({t}) AND json_type({t}) = 'ARRAY' AND NOT contains({t}, '''')
+     THEN list_transform(CAST(json_extract({t}, '$[*]') AS VARCHAR[]),
+                         lambda x: trim(coalesce(x, 'null'), '"'))
+     ELSE CAST([] AS VARCHAR[]) END"""
+
+# The enriched session mart.
+SESSION_MART = f"""
+WITH s AS ({SESSION_FINALIZE}),
+sub AS ({SUBSCRIBER_LOOKUP}), cl AS ({CLIENT_LOOKUP}), pe AS ({PERSON_LOOKUP}),
+co AS ({COMPANY_LOOKUP}), pl AS ({PLAN_LOOKUP}),
+j AS (
+  SELECT s.*, coalesce(sub.idClient, '00000000-0000-0000-0000-000000000000') AS idClient,
+         coalesce(cl.contract, '') AS contract, coalesce(cl.email, '') AS email,
+         coalesce(cl.idPlan, 0) AS idPlan,
+         coalesce(pe.name, '') AS pn, coalesce(pe.phones, '') AS pp,
+         coalesce(co.name, '') AS cn, coalesce(co.phones, '') AS cp
+  FROM s
+  LEFT JOIN sub ON s.idSubscriber = sub.idOnPSX
+  LEFT JOIN cl ON sub.idClient = cl.userId AND cl.userId <> '00000000-0000-0000-0000-000000000000'
+  LEFT JOIN pe ON sub.idClient = pe.userId AND pe.userId <> '00000000-0000-0000-0000-000000000000'
+  LEFT JOIN co ON sub.idClient = co.userId AND co.userId <> '00000000-0000-0000-0000-000000000000'
+)
+SELECT idPSX, idSession, idSubscriber, startSession, endSession, duration, upTx, downTx,
+       idClient, contract, email,
+       CASE WHEN pn <> '' THEN 'Physical' WHEN cn <> '' THEN 'Company' END AS clientType,
+       coalesce(nullif(cn, ''), nullif(pn, '')) AS name,
+       {_PHONES.format(t="coalesce(nullif(pp, ''), nullif(cp, ''), '')")} AS phones,
+       j.idPlan, coalesce(pl.name, '') AS planName, coalesce(pl.description, '') AS planDescription
+FROM j LEFT JOIN pl ON j.idPlan = pl.id
+"""
+
+RECENT_CLOSED_SESSIONS = f"""
+SELECT * FROM ({SESSION_MART}) WHERE endSession IS NOT NULL
+ORDER BY startSession DESC, idPSX, idSession, idSubscriber LIMIT 1000
+"""
