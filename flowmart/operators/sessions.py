@@ -133,3 +133,45 @@ def state_compaction(states: DataFrame, zone: str = WAREHOUSE_ZONE) -> DataFrame
     """Merge each session's states within its ingestion day; merged results do not change."""
     keyed = states.withColumn("ingest_day", day_key("created_at", zone))
     return merge_states(keyed, ("ingest_day", *SESSION_KEY), keep_created_at=True)
+
+
+def _rank(prefix: str = "") -> Column:
+    return F.struct(*[F.col(prefix + c).alias(c) for c in DELIVERY_ORDER])
+
+
+def incremental_states(batch: DataFrame, previous: DataFrame | None,
+                       zone: str = WAREHOUSE_ZONE) -> DataFrame:
+    """Session states of one batch of typed records, given the records of earlier batches.
+
+    Each record key contributes the difference between its new winning delivery
+    and the winner of earlier batches: the full values the first time a key is
+    seen, ``new - previous`` when a later delivery outranks the earlier one (a
+    correction), and nothing for a stale copy.  Summed over all batches, the
+    contributions telescope to the values of the overall winner, so merging every
+    batch's states gives the same sessions as deduplicating all records at once.
+
+    Only earlier records of keys present in the batch are read (a semi join), and
+    the end can move to a later-arriving closing record but is never withdrawn.
+    """
+    new = latest_record_dedup(batch)
+    if previous is None:
+        contrib = new
+    else:
+        keys = new.select(*RECORD_KEY)
+        prev = latest_record_dedup(previous.join(keys, list(RECORD_KEY), "left_semi"))
+        p = prev.select(*RECORD_KEY, *[F.col(c).alias("p_" + c) for c in DELIVERY_ORDER])
+        j = new.join(p, list(RECORD_KEY), "left")
+        first = F.col("p_created_at").isNull()
+        outranks = first | (_rank() > _rank("p_"))
+
+        def delta(c: str) -> Column:
+            prev_value = F.coalesce(F.col("p_" + c).cast("long"), F.lit(0).cast("long"))
+            return F.when(outranks, F.col(c).cast("long") - prev_value).otherwise(F.lit(0).cast("long"))
+
+        contrib = j.select(
+            *RECORD_KEY, "created_at",
+            F.when(outranks, F.col("endSession")).alias("endSession"),
+            delta("duration").alias("duration"), delta("upTx").alias("upTx"), delta("downTx").alias("downTx"),
+        )
+    states = record_states(contrib.withColumn("ingest_day", day_key("created_at", zone)), "ingest_day")
+    return merge_states(states, ("ingest_day", *SESSION_KEY))
