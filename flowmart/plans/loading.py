@@ -200,3 +200,33 @@ def warehouse_sessions(wh: Warehouse) -> DataFrame:
     """Final sessions of the state layer."""
     states = read_states(wh)
     return sessions.finalize(sessions.merge_states(states.drop("ingest_day", "created_at")))
+
+
+def bootstrap(wh: Warehouse, staging: DataFrame, states: DataFrame | None = None) -> DataFrame:
+    """Create the layers, load staging, records and states, and expose them to SQL.
+
+    Returns the catalog of layer tables with their current locations and row counts.
+    """
+    if states is not None:
+        seed_states(wh, states, batch_id=-1)
+    append_staging(wh, staging, batch_id=0)
+    load_batch(wh, staging, batch_id=0)
+    for layer, table in (STAGING_TABLE, RECORD_TABLE, STATE_TABLE):
+        wh.register(layer, table)
+    sessions_view = warehouse_sessions(wh)
+    sessions_view.createOrReplaceTempView("dm_sessions")
+    counts = []
+    for layer, table in (STAGING_TABLE, RECORD_TABLE, STATE_TABLE):
+        counts.append(wh.spark.table(f"{layer}.{table}").agg(F.count(F.lit(1)).alias("rows"))
+                      .select(F.lit(layer).alias("layer"), F.lit(table).alias("table"),
+                              F.lit(wh.current_version(layer, table)).alias("location"), "rows"))
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return out
+
+
+def warehouse_bootstrap(spark: SparkSession, folder: str) -> DataFrame:
+    """A new warehouse holding the given staged records and stored states, registered for SQL."""
+    wh = new_warehouse(spark, "bootstrap")
+    return bootstrap(wh, tables.staging(spark, folder), tables.session_states(spark, folder))
