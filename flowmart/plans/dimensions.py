@@ -33,16 +33,21 @@ TABLES = {
     "psxattrs": "tc_psxattrs_tb",
 }
 
-# Dimension name -> expression of its lookup key, for counting keys.
+# Dimension name -> its lookup key column; client ids are compared as canonical UUIDs.
 KEYS = {
-    "subscriber": F.col("idOnPSX"),
-    "client": normalize_uuid("userId"),
-    "physical": normalize_uuid("userId"),
-    "company": normalize_uuid("userId"),
-    "plan": F.col("id"),
-    "psxattrs": F.col("id"),
+    "subscriber": "idOnPSX",
+    "client": "userId",
+    "physical": "userId",
+    "company": "userId",
+    "plan": "id",
+    "psxattrs": "id",
 }
 
+
+def key_expr(name: str):
+    key = KEYS[name]
+    return normalize_uuid(key) if key == "userId" else F.col(key)
+
 # Lookups refresh at least this often while the warehouse runs.
 REFRESH_SECONDS = 300
 
@@ -111,7 +116,7 @@ def refresh_dimensions(wh: Warehouse, sources: DimensionSources, now: dt.datetim
     counts = []
     for name in TABLES:
         table = load_dimension(wh, name, read_source(wh, sources, name), stamp)
-        counts.append(lookups.dimension_keys(table, KEYS[name]).select(F.lit(name).alias("dimension"), "*"))
+        counts.append(lookups.dimension_keys(table, key_expr(name)).select(F.lit(name).alias("dimension"), "*"))
     build_lookups(wh)
     report = counts[0]
     for c in counts[1:]:

@@ -136,3 +136,217 @@ RECENT_CLOSED_SESSIONS = f"""
 SELECT * FROM ({SESSION_MART}) WHERE endSession IS NOT NULL
 ORDER BY startSession DESC, idPSX, idSession, idSubscriber LIMIT 1000
 """
+
+
+def _day(ts: str) -> str:
+    """Moscow (UTC+3) calendar day key of an instant."""
+    return f"CAST(strftime(CAST({ts} AS TIMESTAMP) + INTERVAL 3 HOUR, '%Y%m%d') AS INTEGER)"
+
+
+_END_STRUCT = ("CASE WHEN endSession IS NOT NULL THEN {'created_at': created_at, 'sourceFile': sourceFile, "
+               "'startSession': startSession, 'endSession': endSession} END")
+
+SESSION_START = f"""
+SELECT idPSX, idSession, idSubscriber, min(startSession) AS startSession
+FROM ({LATEST_RECORDS}) GROUP BY ALL
+"""
+
+SESSION_END = f"""
+SELECT idPSX, idSession, idSubscriber, max({_END_STRUCT}).endSession AS endSession
+FROM ({LATEST_RECORDS}) GROUP BY ALL
+"""
+
+SESSION_TOTALS = f"""
+SELECT idPSX, idSession, idSubscriber, CAST(sum(duration) AS BIGINT) AS duration,
+       CAST(sum(upTx) AS BIGINT) AS upTx, CAST(sum(downTx) AS BIGINT) AS downTx
+FROM ({LATEST_RECORDS}) GROUP BY ALL
+"""
+
+SESSION_PARTIALS = f"""
+SELECT {_day('created_at')} AS ingest_day, idPSX, idSession, idSubscriber,
+       min(startSession) AS startSession, max({_END_STRUCT}) AS endSession,
+       CAST(sum(duration) AS BIGINT) AS duration, CAST(sum(upTx) AS BIGINT) AS upTx,
+       CAST(sum(downTx) AS BIGINT) AS downTx
+FROM ({LATEST_RECORDS}) GROUP BY ALL
+"""
+
+CLOSED_SESSIONS = f"SELECT * FROM ({SESSION_FINALIZE}) WHERE endSession IS NOT NULL"
+
+STATE_COMPACTION = f"""
+SELECT {_day('created_at')} AS ingest_day, idPSX, idSession, idSubscriber,
+       min(startSession) AS startSession, max(endSession) AS endSession,
+       CAST(sum(duration) AS BIGINT) AS duration, CAST(sum(upTx) AS BIGINT) AS upTx,
+       CAST(sum(downTx) AS BIGINT) AS downTx, max(created_at) AS created_at
+FROM session_states GROUP BY ALL
+"""
+
+UNIT_NORMALIZATION = """
+SELECT idSession, idPSX, idSubscriber, startSession, endSession, duration,
+       CASE WHEN idPSX IN (0, 1, 2) THEN sign(upTx) * (abs(upTx) // 8) ELSE upTx END AS upTx,
+       CASE WHEN idPSX IN (0, 1, 2) THEN sign(downTx) * (abs(downTx) // 8) ELSE downTx END AS downTx,
+       sourceFile, created_at
+FROM flow_staging
+"""
+
+PARSE_BEST_EFFORT = f"""
+SELECT text, {_PARSE.format(c='text')} AS parsed FROM (
+  SELECT startSession AS text FROM flow_staging UNION SELECT endSession FROM flow_staging
+) WHERE text IS NOT NULL AND text <> ''
+"""
+
+DAY_KEY = f"SELECT DISTINCT created_at, {_day('created_at')} AS day_key FROM flow_staging"
+
+TIME_REBASE = f"""
+SELECT idSession, idPSX, idSubscriber, startSession + INTERVAL 20 DAY AS startSession,
+       endSession + INTERVAL 20 DAY AS endSession, duration, upTx, downTx, sourceFile, created_at
+FROM ({TYPED_RECORDS})
+"""
+
+_SESSION_CLIENT = f"""
+SELECT s.idPSX, s.idSession, s.idSubscriber,
+       coalesce(sub.idClient, '00000000-0000-0000-0000-000000000000') AS idClient
+FROM ({SESSION_FINALIZE}) s LEFT JOIN ({SUBSCRIBER_LOOKUP}) sub ON s.idSubscriber = sub.idOnPSX
+"""
+
+LOOKUP_SUBSCRIBER = _SESSION_CLIENT
+
+LOOKUP_CLIENT = f"""
+SELECT s.*, coalesce(cl.contract, '') AS contract, coalesce(cl.email, '') AS email,
+       coalesce(cl.idPlan, 0) AS idPlan
+FROM ({_SESSION_CLIENT}) s
+LEFT JOIN ({CLIENT_LOOKUP}) cl ON s.idClient = cl.userId AND cl.userId <> '00000000-0000-0000-0000-000000000000'
+"""
+
+LOOKUP_PHYSICAL = f"""
+SELECT s.idPSX, s.idSession, s.idSubscriber, coalesce(p.name, '') AS person_name,
+       coalesce(p.phones, '') AS person_phones
+FROM ({_SESSION_CLIENT}) s
+LEFT JOIN ({PERSON_LOOKUP}) p ON s.idClient = p.userId AND p.userId <> '00000000-0000-0000-0000-000000000000'
+"""
+
+LOOKUP_COMPANY = f"""
+SELECT s.idPSX, s.idSession, s.idSubscriber, coalesce(c.name, '') AS company_name,
+       coalesce(c.phones, '') AS company_phones
+FROM ({_SESSION_CLIENT}) s
+LEFT JOIN ({COMPANY_LOOKUP}) c ON s.idClient = c.userId AND c.userId <> '00000000-0000-0000-0000-000000000000'
+"""
+
+LOOKUP_PLAN = f"""
+SELECT s.idPSX, s.idSession, s.idSubscriber, s.idPlan, coalesce(pl.name, '') AS planName,
+       coalesce(pl.description, '') AS planDescription
+FROM ({LOOKUP_CLIENT}) s LEFT JOIN ({PLAN_LOOKUP}) pl ON s.idPlan = pl.id
+"""
+
+CLIENT_TYPE = f"""
+SELECT p.idPSX, p.idSession, p.idSubscriber,
+       CASE WHEN person_name <> '' THEN 'Physical' WHEN company_name <> '' THEN 'Company' END AS clientType
+FROM ({LOOKUP_PHYSICAL}) p JOIN ({LOOKUP_COMPANY}) c USING (idPSX, idSession, idSubscriber)
+"""
+
+CLIENT_NAME = f"""
+SELECT p.idPSX, p.idSession, p.idSubscriber,
+       coalesce(nullif(company_name, ''), nullif(person_name, '')) AS name
+FROM ({LOOKUP_PHYSICAL}) p JOIN ({LOOKUP_COMPANY}) c USING (idPSX, idSession, idSubscriber)
+"""
+
+FIRST_NON_BLANK = f"""
+SELECT coalesce(p.userId, c.userId) AS userId,
+       coalesce(nullif(p.phones, ''), nullif(c.phones, ''), '') AS phones_text
+FROM ({PERSON_LOOKUP}) p FULL JOIN ({COMPANY_LOOKUP}) c ON p.userId = c.userId
+"""
+
+PHONES_EXTRACT = f"SELECT userId, {_PHONES.format(t='phones_text')} AS phones FROM ({FIRST_NON_BLANK})"
+
+ARRAY_TRIM_QUOTES = f"""
+SELECT phones_text, {_PHONES.format(t='phones_text')} AS phones FROM (
+  SELECT phones AS phones_text FROM person_clients UNION SELECT phones FROM company_clients)
+"""
+
+AS_DELIVERED_SESSION_MART = SESSION_MART.replace(LATEST_RECORDS, TYPED_RECORDS)
+
+DAILY_SWITCH_TRAFFIC = f"""
+SELECT {_day('startSession')} AS day, idPSX, count(*) AS sessions, count(endSession) AS closed,
+       CAST(sum(duration) AS BIGINT) AS duration, CAST(sum(upTx) AS BIGINT) AS upTx,
+       CAST(sum(downTx) AS BIGINT) AS downTx
+FROM ({SESSION_FINALIZE}) GROUP BY ALL
+"""
+
+PLAN_TRAFFIC_SUMMARY = f"""
+SELECT idPlan, planName, count(*) AS sessions, count(DISTINCT idSubscriber) AS subscribers,
+       CAST(sum(upTx) AS BIGINT) AS upTx, CAST(sum(downTx) AS BIGINT) AS downTx
+FROM ({SESSION_MART}) GROUP BY ALL
+"""
+
+CLIENT_TYPE_TRAFFIC = f"""
+SELECT clientType, count(*) AS sessions, CAST(sum(duration) AS BIGINT) AS duration,
+       CAST(sum(upTx) AS BIGINT) AS upTx, CAST(sum(downTx) AS BIGINT) AS downTx
+FROM ({SESSION_MART}) GROUP BY ALL
+"""
+
+TOP_SUBSCRIBERS_BY_TRAFFIC = f"""
+SELECT idSubscriber, CAST(sum(upTx + downTx) AS BIGINT) AS total, count(*) AS sessions
+FROM ({SESSION_FINALIZE}) GROUP BY ALL ORDER BY total DESC, idSubscriber LIMIT 100
+"""
+
+SUBSCRIBER_DAILY_USAGE = f"""
+SELECT idSubscriber, {_day('startSession')} AS day, count(*) AS sessions,
+       CAST(sum(duration) AS BIGINT) AS duration, CAST(sum(upTx) AS BIGINT) AS upTx,
+       CAST(sum(downTx) AS BIGINT) AS downTx
+FROM ({SESSION_FINALIZE}) GROUP BY ALL
+"""
+
+UNKNOWN_SUBSCRIBER_SESSIONS = f"""
+SELECT * FROM ({SESSION_FINALIZE}) s
+WHERE NOT EXISTS (SELECT 1 FROM subscriber_lines l WHERE l.idOnPSX = s.idSubscriber)
+"""
+
+_AS_DELIVERED_FINALIZE = SESSION_FINALIZE.replace(LATEST_RECORDS, TYPED_RECORDS)
+
+MODE_DIFFERENCE_AUDIT = f"""
+SELECT d.idPSX, d.idSession, d.idSubscriber, d.duration, d.upTx, d.downTx, d.endSession,
+       a.duration AS all_duration, a.upTx AS all_upTx, a.downTx AS all_downTx, a.endSession AS all_endSession
+FROM ({SESSION_FINALIZE}) d JOIN ({_AS_DELIVERED_FINALIZE}) a USING (idPSX, idSession, idSubscriber)
+WHERE d.duration IS DISTINCT FROM a.duration OR d.upTx IS DISTINCT FROM a.upTx
+   OR d.downTx IS DISTINCT FROM a.downTx OR d.endSession IS DISTINCT FROM a.endSession
+"""
+
+LAYER_RECONCILIATION = f"""
+WITH flagged AS (
+  SELECT idPSX, {_PARSE.format(c='startSession')} AS s, endSession AS e_text,
+         {_PARSE.format(c='endSession')} AS e
+  FROM flow_staging
+),
+staged AS (
+  SELECT idPSX, count(*) AS staged,
+         count(*) FILTER (WHERE s IS NOT NULL AND (e_text IS NULL OR e_text = '' OR e IS NOT NULL)) AS valid
+  FROM flagged GROUP BY idPSX
+),
+per_session AS (
+  SELECT idPSX, idSession, idSubscriber, count(*) AS n, bool_or(endSession IS NOT NULL) AS closed
+  FROM ({LATEST_RECORDS}) GROUP BY ALL
+),
+layered AS (
+  SELECT idPSX, CAST(sum(n) AS BIGINT) AS records, count(*) AS sessions, count(*) FILTER (WHERE closed) AS closed
+  FROM per_session GROUP BY idPSX
+)
+SELECT idPSX, staged, valid, coalesce(records, 0) AS records, coalesce(sessions, 0) AS sessions,
+       coalesce(closed, 0) AS closed
+FROM staged LEFT JOIN layered USING (idPSX)
+"""
+
+REDELIVERY_AUDIT = f"""
+WITH keyed AS (
+  SELECT idPSX, sourceFile, idSubscriber, idSession, {_PARSE.format(c='startSession')} AS s,
+         duration, upTx, downTx, endSession
+  FROM flow_staging
+),
+per_key AS (
+  SELECT sourceFile, count(*) AS n,
+         count(DISTINCT (duration, upTx, downTx, coalesce(endSession, chr(0)))) > 1 AS corrected
+  FROM keyed WHERE s IS NOT NULL
+  GROUP BY idPSX, sourceFile, idSubscriber, idSession, s
+)
+SELECT sourceFile, count(*) AS repeated_keys, CAST(sum(n - 1) AS BIGINT) AS extra_rows,
+       count(*) FILTER (WHERE corrected) AS corrected_keys
+FROM per_key WHERE n >= 2 GROUP BY sourceFile
+"""
