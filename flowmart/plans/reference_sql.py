@@ -350,3 +350,177 @@ SELECT sourceFile, count(*) AS repeated_keys, CAST(sum(n - 1) AS BIGINT) AS extr
        count(*) FILTER (WHERE corrected) AS corrected_keys
 FROM per_key WHERE n >= 2 GROUP BY sourceFile
 """
+
+INGEST_TIMESTAMP = """
+SELECT * REPLACE (coalesce(created_at, TIMESTAMPTZ '2025-05-20 00:00:00+00') AS created_at) FROM flow_staging
+"""
+
+# Log data lines with fields bound to their file's header names.
+_LOG_FIELDS = """
+WITH l AS (
+  SELECT file_path, line_no, line, regexp_replace(line, '\\r$', '') AS text,
+         regexp_extract(file_path, '\\.([^./]+)$', 1) AS ext
+  FROM switch_log_lines
+),
+f AS (
+  SELECT file_path, line_no, line,
+         CASE ext WHEN 'txt' THEN string_split(text, '|') WHEN 'csv' THEN string_split(text, ',') END AS fields
+  FROM l
+),
+h AS (SELECT file_path, fields AS header FROM f WHERE line_no = 0),
+d AS (
+  SELECT f.file_path, f.line_no, f.line, len(f.fields) AS n_fields,
+         f.fields[list_position(h.header, 'IdSession')] AS IdSession,
+         f.fields[list_position(h.header, 'IdPSX')] AS IdPSX,
+         f.fields[list_position(h.header, 'IdSubscriber')] AS IdSubscriber,
+         f.fields[list_position(h.header, 'StartSession')] AS StartSession,
+         f.fields[list_position(h.header, 'EndSession')] AS EndSession,
+         f.fields[list_position(h.header, 'Duartion')] AS Duartion,
+         f.fields[list_position(h.header, 'UpTx')] AS UpTx,
+         f.fields[list_position(h.header, 'DownTx')] AS DownTx
+  FROM f LEFT JOIN h USING (file_path) WHERE f.line_no > 0
+)"""
+
+
+def _wall(c: str) -> str:
+    return (f"CASE WHEN regexp_full_match({c}, '\\d{{2}}-\\d{{2}}-\\d{{4}} \\d{{2}}:\\d{{2}}:\\d{{2}}') "
+            f"THEN try_strptime({c}, '%d-%m-%Y %H:%M:%S') END")
+
+
+def _counter_ok(c: str, typ: str) -> str:
+    return f"(try_cast(trim({c}) AS {typ}) IS NOT NULL AND regexp_full_match(trim({c}), '[+-]?\\d+'))"
+
+
+_LINE_VALID = (
+    "coalesce(n_fields = 8 AND " + _wall("StartSession") + " IS NOT NULL AND "
+    "(coalesce(EndSession, '') = '' OR " + _wall("EndSession") + " IS NOT NULL) AND "
+    + " AND ".join(_counter_ok(c, t) for c, t in (
+        ("IdSession", "BIGINT"), ("IdPSX", "INTEGER"), ("IdSubscriber", "INTEGER"),
+        ("Duartion", "INTEGER"), ("UpTx", "BIGINT"), ("DownTx", "BIGINT")))
+    + ", false)"
+)
+
+RECORD_VALIDATION = f"{_LOG_FIELDS} SELECT file_path, line_no, {_LINE_VALID} AS valid FROM d"
+
+SOURCE_LINEAGE = """
+SELECT file_path, line_no, regexp_extract(file_path, '([^/]*)$', 1) AS sourceFile
+FROM switch_log_lines WHERE line_no > 0
+"""
+
+PARSE_DAY_FIRST = f"""{_LOG_FIELDS}
+SELECT file_path, line_no, {_wall('StartSession')} AS start_local, {_wall('EndSession')} AS end_local
+FROM d WHERE n_fields >= 5
+"""
+
+LOCALIZE_TIME = f"""{_LOG_FIELDS}
+SELECT file_path, line_no,
+       timezone('UTC', {_wall('StartSession')} - INTERVAL 3 HOUR) AS startSession,
+       timezone('UTC', {_wall('EndSession')} - INTERVAL 3 HOUR) AS endSession
+FROM d WHERE n_fields >= 5
+"""
+
+CONVERT_FEED_ZONE = f"""{_LOG_FIELDS}
+SELECT file_path, line_no,
+       {_wall('StartSession')} - CASE WHEN file_path LIKE '%.txt' THEN INTERVAL 2 HOUR ELSE INTERVAL 3 HOUR END AS start_msk,
+       {_wall('EndSession')} - CASE WHEN file_path LIKE '%.txt' THEN INTERVAL 2 HOUR ELSE INTERVAL 3 HOUR END AS end_msk
+FROM d WHERE n_fields >= 5
+"""
+
+_SLOT = """timezone('UTC', try_strptime(nullif(regexp_extract(regexp_extract({p}, '([^/]*)$', 1),
+  '^psx_.{{4}}_(\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}})\\.[^./]+$', 1), ''), '%Y-%m-%d %H:%M:%S')
+  - INTERVAL 3 HOUR)"""
+
+SLOT_FROM_FILENAME = f"SELECT DISTINCT file_path, {_SLOT.format(p='file_path')} AS slot FROM switch_log_lines"
+
+_FEED_FILES = f"""
+SELECT DISTINCT file_path, regexp_extract(file_path, '^(.*)/[^/]*$', 1) AS directory,
+       regexp_extract(file_path, 'psx_([0-9]+\\.[0-9]+)_', 1) AS feed, {_SLOT.format(p='file_path')} AS slot
+FROM switch_log_lines
+WHERE regexp_full_match(regexp_extract(file_path, '([^/]*)$', 1),
+  'psx_(66\\.1|66\\.2|66\\.3)_\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}\\.txt|psx_(62\\.0|69\\.0|65\\.0)_\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}\\.csv')
+"""
+
+SLOT_ALIGNMENT = f"""
+SELECT directory, slot, CAST(count(DISTINCT feed) AS INTEGER) AS n_feeds, count(DISTINCT feed) = 6 AS complete
+FROM ({_FEED_FILES}) WHERE slot IS NOT NULL GROUP BY directory, slot
+"""
+
+SLOT_CUTOFF = f"""
+SELECT file_path, line_no, line FROM switch_log_lines
+WHERE {_SLOT.format(p='file_path')} >= TIMESTAMPTZ '2025-05-11 21:20:00+00'
+"""
+
+_WIRE_TIME = "'\"' || strftime(CAST({c} AS TIMESTAMP) + INTERVAL 3 HOUR, '%Y-%m-%dT%H:%M:%S') || '+03:00\"'"
+
+_RECORD_JSON = (
+    "'{\"IdSession\":' || idSession || ',\"IdPSX\":' || idPSX || ',\"IdSubscriber\":' || idSubscriber"
+    " || ',\"StartSession\":' || " + _WIRE_TIME.format(c="startSession")
+    + " || ',\"EndSession\":' || coalesce(" + _WIRE_TIME.format(c="endSession") + ", 'null')"
+    " || ',\"Duration\":' || duration || ',\"UpTx\":' || upTx || ',\"DownTx\":' || downTx"
+    " || ',\"SourceFile\":' || to_json(sourceFile) || '}'"
+)
+
+RECORD_TO_JSON = f"SELECT {_RECORD_JSON} AS value FROM ({TYPED_RECORDS})"
+
+MESSAGE_PUBLISH = f"""
+WITH parsed AS (
+  SELECT *, {_PARSE.format(c='startSession')} AS s_ts, {_PARSE.format(c='endSession')} AS e_ts FROM flow_staging
+)
+SELECT '/srv/psx/c000/' || sourceFile AS df_file,
+       {_RECORD_JSON.replace('startSession', 's_ts').replace('endSession', 'e_ts')} AS value
+FROM parsed WHERE s_ts IS NOT NULL AND (endSession IS NULL OR endSession = '' OR e_ts IS NOT NULL)
+"""
+
+_ISO = "'\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}(\\.\\d{1,9})?(Z|[+-]\\d{2}:\\d{2})?'"
+
+
+def _json_int(field: str, typ: str) -> str:
+    return (f"(json_type(value, '$.{field}') IN ('UBIGINT', 'BIGINT') "
+            f"AND try_cast(json_extract_string(value, '$.{field}') AS {typ}) IS NOT NULL)")
+
+
+def _json_time(field: str) -> str:
+    return (f"(json_type(value, '$.{field}') = 'VARCHAR' "
+            f"AND regexp_full_match(json_extract_string(value, '$.{field}'), {_ISO}) "
+            f"AND try_cast(json_extract_string(value, '$.{field}') AS TIMESTAMPTZ) IS NOT NULL)")
+
+
+_MESSAGE_VALID = (
+    "CASE WHEN NOT json_valid(value) THEN false WHEN json_type(value) <> 'OBJECT' THEN false ELSE coalesce("
+    + " AND ".join(_json_int(f, t) for f, t in (
+        ("IdSession", "BIGINT"), ("IdPSX", "INTEGER"), ("IdSubscriber", "INTEGER"),
+        ("Duration", "INTEGER"), ("UpTx", "BIGINT"), ("DownTx", "BIGINT")))
+    + " AND " + _json_time("StartSession")
+    + " AND (coalesce(json_type(value, '$.EndSession'), 'NULL') = 'NULL' OR " + _json_time("EndSession") + ")"
+    + " AND json_type(value, '$.SourceFile') = 'VARCHAR', false) END"
+)
+
+_DISTINCT_MESSAGES = "SELECT DISTINCT ON (topic_partition, msg_offset) * FROM flow_messages"
+
+QUARANTINE_REPORT = f"""
+WITH stg AS (
+  SELECT {_PARSE.format(c='startSession')} AS s, endSession AS e_text, {_PARSE.format(c='endSession')} AS e
+  FROM flow_staging
+),
+msg AS (SELECT {_MESSAGE_VALID} AS valid FROM ({_DISTINCT_MESSAGES})),
+log AS ({RECORD_VALIDATION})
+SELECT 'staging' AS source, count(*) AS rows,
+       count(*) FILTER (WHERE NOT (s IS NOT NULL AND (e_text IS NULL OR e_text = '' OR e IS NOT NULL))) AS rejected
+FROM stg
+UNION ALL SELECT 'message', count(*), count(*) FILTER (WHERE NOT valid) FROM msg
+UNION ALL SELECT 'log', count(*), count(*) FILTER (WHERE NOT valid) FROM log
+"""
+
+# Valid messages decoded into staging fields (the ingestion time is not stated).
+MESSAGE_INGEST_FIELDS = f"""
+SELECT CAST(json_extract_string(value, '$.IdSession') AS BIGINT) AS idSession,
+       CAST(json_extract_string(value, '$.IdPSX') AS INTEGER) AS idPSX,
+       CAST(json_extract_string(value, '$.IdSubscriber') AS INTEGER) AS idSubscriber,
+       json_extract_string(value, '$.StartSession') AS startSession,
+       json_extract_string(value, '$.EndSession') AS endSession,
+       CAST(json_extract_string(value, '$.Duration') AS INTEGER) AS duration,
+       CAST(json_extract_string(value, '$.UpTx') AS BIGINT) AS upTx,
+       CAST(json_extract_string(value, '$.DownTx') AS BIGINT) AS downTx,
+       json_extract_string(value, '$.SourceFile') AS sourceFile
+FROM ({_DISTINCT_MESSAGES}) WHERE {_MESSAGE_VALID}
+"""

@@ -47,3 +47,9 @@ def duck_rows(con, sql, cols):
 def diff(a: Counter, b: Counter, n: int = 5):
     """Rows only in ``a`` and rows only in ``b`` (a few of each)."""
     return list((a - b).elements())[:n], list((b - a).elements())[:n]
+
+
+def plan_text(spark, df, mode: str = "FORMATTED") -> str:
+    """The physical plan of ``df`` as text, through SQL ``EXPLAIN``."""
+    df.createOrReplaceTempView("_plan_probe")
+    return spark.sql(f"EXPLAIN {mode} SELECT * FROM _plan_probe").first()[0]
