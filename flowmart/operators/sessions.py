@@ -95,7 +95,7 @@ def session_finalize(records: DataFrame, states: DataFrame | None = None, mode:
     """Final sessions from typed records and, optionally, earlier stored states.
 
     In ``deduplicated`` mode each record key counts once; in ``as_delivered`` mode
-    every delivered record counts, as the reference-parity warehouse does.
+    every delivered record counts, redeliveries included.
     """
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}")

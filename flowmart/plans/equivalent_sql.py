@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the record and session jobs return.
+"""Equivalent SQL (DuckDB dialect) stating what the jobs return.
 
 Each constant is a complete query over the input tables registered as views under
 their own names.  Tests run them in DuckDB and compare with the Spark jobs.  The
