@@ -6,10 +6,11 @@ subscriber line, so the chain is resolved once per line on the dimension side
 before the next lookup: an unknown line gets the zero UUID, so no client, so
 plan 0, whose texts it then shows.
 
-Join sizes are left to Spark: the profile join is broadcast only when adaptive
-execution measures it small enough, and otherwise runs as a sort-merge join
-whose skewed partitions (one busy line) adaptive execution splits.  The plan
-lookup is broadcast behind an explicit row-count check.
+Join strategies are left to Spark's size checks: a lookup side is broadcast only
+when its estimated size is under ``spark.sql.autoBroadcastJoinThreshold``, and
+adaptive execution re-checks the measured size at run time; otherwise the join
+runs as a sort-merge join whose skewed partitions (one busy line) adaptive
+execution splits.  No side is forced into a broadcast.
 """
 
 from __future__ import annotations
@@ -26,16 +27,6 @@ MART_COLUMNS = (
     "name", "phones", "idPlan", "planName", "planDescription",
 )
 
-# Largest plan lookup that is broadcast to every task.
-PLAN_BROADCAST_ROWS = 100_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def client_type(person_name: Column, company_name: Column) -> Column:
     """'Physical' if the person name is non-empty, else 'Company' if the company name is, else null."""
     return (
@@ -116,10 +107,8 @@ def with_profile(sessions: DataFrame, profiles: DataFrame) -> DataFrame:
 
 def with_plan(df: DataFrame, plan_lk: DataFrame, key: str = "idPlan") -> DataFrame:
     """Attach ``planName`` and ``planDescription`` of the (already defaulted) plan id; a miss gives ''."""
-    lk = broadcast_if_small(
-        plan_lk.select(F.col("id").cast("long").alias("_pid"),
-                       F.col("name").alias("_pn"), F.col("description").alias("_pd")),
-        PLAN_BROADCAST_ROWS)
+    lk = plan_lk.select(F.col("id").cast("long").alias("_pid"),
+                        F.col("name").alias("_pn"), F.col("description").alias("_pd"))
     return (
         df.join(lk, df[key] == lk["_pid"], "left")
         .withColumns({

@@ -62,6 +62,20 @@ def parse_staging_times(stg: DataFrame, zone: str = WAREHOUSE_ZONE) -> DataFrame
     )
 
 
+def typed_of(parsed: DataFrame, bit_switches=BIT_SWITCHES) -> DataFrame:
+    """Typed valid records of staged records already passed through ``parse_staging_times``."""
+    return _typed(parsed, bit_switches)
+
+
+def rejects_of(parsed: DataFrame) -> DataFrame:
+    """Rejected raw records, with the reason, of records already passed through ``parse_staging_times``."""
+    reason = (
+        F.when(F.col("start_ts").isNull(), F.lit("startSession does not parse"))
+        .otherwise(F.lit("endSession does not parse"))
+    )
+    return parsed.where(~F.col("valid")).withColumn("reason", reason).drop("start_ts", "end_ts", "valid")
+
+
 def _typed(flagged: DataFrame, bit_switches) -> DataFrame:
     return unit_normalization(
         flagged.where("valid")
@@ -71,6 +85,22 @@ def _typed(flagged: DataFrame, bit_switches) -> DataFrame:
     ).select(*RECORD_COLUMNS)
 
 
+def flagged_records(stg: DataFrame, zone: str = WAREHOUSE_ZONE, bit_switches=BIT_SWITCHES) -> DataFrame:
+    """Every staged record typed, with its ``valid`` flag and without filtering.
+
+    Consumers that aggregate can test ``valid`` inside their aggregate instead of
+    filtering first.  A filter on the parsed times would be pushed below the
+    projection by the optimizer and parse every time twice; this way each time
+    is parsed once.
+    """
+    typed = (
+        parse_staging_times(stg, zone)
+        .drop("startSession", "endSession")
+        .withColumnsRenamed({"start_ts": "startSession", "end_ts": "endSession"})
+    )
+    return unit_normalization(typed, bit_switches).select(*RECORD_COLUMNS, "valid")
+
+
 def ods_normalize(stg: DataFrame, zone: str = WAREHOUSE_ZONE, bit_switches=BIT_SWITCHES) -> DataFrame:
     """Typed records of the valid staged records, repeats included; invalid ones are left out."""
     return _typed(parse_staging_times(stg, zone), bit_switches)
@@ -78,12 +108,7 @@ def ods_normalize(stg: DataFrame, zone: str = WAREHOUSE_ZONE, bit_switches=BIT_S
 
 def staging_rejects(stg: DataFrame, zone: str = WAREHOUSE_ZONE) -> DataFrame:
     """Staged records whose times do not parse, unchanged, with the reason, for quarantine."""
-    flagged = parse_staging_times(stg, zone)
-    reason = (
-        F.when(F.col("start_ts").isNull(), F.lit("startSession does not parse"))
-        .otherwise(F.lit("endSession does not parse"))
-    )
-    return flagged.where(~F.col("valid")).withColumn("reason", reason).drop("start_ts", "end_ts", "valid")
+    return rejects_of(parse_staging_times(stg, zone))
 
 
 def split_staging(stg: DataFrame, zone: str = WAREHOUSE_ZONE, bit_switches=BIT_SWITCHES):

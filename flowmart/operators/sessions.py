@@ -27,10 +27,18 @@ def latest_record_dedup(records: DataFrame) -> DataFrame:
     Deliveries compete on ``created_at``, then ``upTx``, ``downTx``, ``duration`` and
     ``endSession``, all descending with nulls last.  That covers every non-key
     column, so the winner is fully determined and exact repeats collapse.
+
+    When ``records`` carries a ``valid`` flag (``normalize.flagged_records``),
+    invalid rows take part without a bid and keys with no valid delivery are
+    dropped after the aggregate.
     """
-    winner = F.max(F.struct(*DELIVERY_ORDER)).alias("_w")
+    bid = F.struct(*DELIVERY_ORDER)
+    if "valid" in records.columns:
+        bid = F.when(F.col("valid"), bid)
+    winner = F.max(bid).alias("_w")
     return (
         records.groupBy(*RECORD_KEY).agg(winner)
+        .where(F.col("_w").isNotNull())
         .select(
             "idSession", "idPSX", "idSubscriber", "startSession",
             F.col("_w.endSession").alias("endSession"),
@@ -43,6 +51,11 @@ def latest_record_dedup(records: DataFrame) -> DataFrame:
     )
 
 
+def valid_only(records: DataFrame) -> DataFrame:
+    """The valid rows of flagged records (records without a flag are all valid)."""
+    return records.where("valid").drop("valid") if "valid" in records.columns else records
+
+
 def end_candidate() -> Column:
     """The record's bid for its session's end: the ordering struct, or null while open."""
     return F.when(F.col("endSession").isNotNull(), F.struct(*END_ORDER))
@@ -86,7 +99,7 @@ def finalize(merged: DataFrame) -> DataFrame:
 
 def session_partials(records: DataFrame, zone: str = WAREHOUSE_ZONE, mode: str = "deduplicated") -> DataFrame:
     """One state row per (ingest day, session) of a batch of typed records."""
-    rows = latest_record_dedup(records) if mode == "deduplicated" else records
+    rows = latest_record_dedup(records) if mode == "deduplicated" else valid_only(records)
     states = record_states(rows.withColumn("ingest_day", day_key("created_at", zone)), "ingest_day")
     return merge_states(states, ("ingest_day", *SESSION_KEY))
 
@@ -99,7 +112,7 @@ def session_finalize(records: DataFrame, states: DataFrame | None = None, mode:
     """
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}")
-    rows = latest_record_dedup(records) if mode == "deduplicated" else records
+    rows = latest_record_dedup(records) if mode == "deduplicated" else valid_only(records)
     parts = record_states(rows).drop("created_at")
     if states is not None:
         parts = parts.unionByName(states.select(*parts.columns))

@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from zoneinfo import ZoneInfo
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,21 +81,29 @@ def load_batch(wh: Warehouse, stg: DataFrame, batch_id: int, mode: str = "dedupl
                now: dt.datetime | None = None, zone: str = WAREHOUSE_ZONE) -> DataFrame:
     """Load one batch of raw staged records into the record and state layers.
 
-    Returns the batch's session states as written.  In ``deduplicated`` mode the
-    states hold each record key's contribution relative to earlier batches (see
-    ``incremental_states``); in ``as_delivered`` mode every record counts.
+    The batch is parsed once: rejects go to quarantine and typed records to the
+    record layer, both from the same persisted parse; the states are then built
+    from the typed records just written.  Returns the batch's session states.  In
+    ``deduplicated`` mode the states hold each record key's contribution relative
+    to earlier batches (see ``incremental_states``); in ``as_delivered`` mode every
+    record counts.
     """
     stamp = F.lit(now or load_clock()).cast("timestamp")
-    quarantine(wh, "staging", normalize.staging_rejects(stg, zone).withColumn("quarantined_at", stamp), batch_id)
-    records = normalize.ods_normalize(stg, zone)
+    parsed = normalize.parse_staging_times(stg, zone).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rejects = normalize.rejects_of(parsed).withColumn("quarantined_at", stamp)
+        quarantine(wh, "staging", rejects, batch_id)
+        append_records(wh, normalize.typed_of(parsed), batch_id, zone)
+    finally:
+        parsed.unpersist()
+    records = wh.read(*RECORD_TABLE)
+    batch = records.where(F.col("batch_id") == batch_id).select(*RECORD_COLUMNS)
     if mode == "deduplicated":
-        previous = read_records(wh, before_batch=batch_id)
-        states = sessions.incremental_states(records, previous, zone)
+        previous = records.where(F.col("batch_id") < batch_id).select(*RECORD_COLUMNS)
+        states = sessions.incremental_states(batch, previous, zone)
     else:
-        states = sessions.session_partials(records, zone, mode="as_delivered")
-    states = states.withColumn("created_at", stamp)
-    append_records(wh, records, batch_id, zone)
-    append_states(wh, states, batch_id)
+        states = sessions.session_partials(batch, zone, mode="as_delivered")
+    append_states(wh, states.withColumn("created_at", stamp), batch_id)
     written = wh.read(*STATE_TABLE)
     return written.where(F.col("batch_id") == batch_id).select("ingest_day", *STATE_COLUMNS)
 

@@ -15,34 +15,40 @@ def typed_records(spark: SparkSession, folder: str, zone: str = WAREHOUSE_ZONE,
     return normalize.ods_normalize(tables.staging(spark, folder), zone, bit_switches)
 
 
+def flagged_records(spark: SparkSession, folder: str, zone: str = WAREHOUSE_ZONE,
+                    bit_switches=BIT_SWITCHES) -> DataFrame:
+    """Every staged record typed, with a ``valid`` flag, for jobs that deduplicate."""
+    return normalize.flagged_records(tables.staging(spark, folder), zone, bit_switches)
+
+
 def ods_normalize(spark: SparkSession, folder: str) -> DataFrame:
     return typed_records(spark, folder)
 
 
 def latest_record_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    return sessions.latest_record_dedup(typed_records(spark, folder))
+    return sessions.latest_record_dedup(flagged_records(spark, folder))
 
 
 def session_partials(spark: SparkSession, folder: str, mode: str = "deduplicated") -> DataFrame:
-    return sessions.session_partials(typed_records(spark, folder), mode=mode)
+    return sessions.session_partials(flagged_records(spark, folder), mode=mode)
 
 
 def session_start(spark: SparkSession, folder: str) -> DataFrame:
-    return sessions.session_start(sessions.latest_record_dedup(typed_records(spark, folder)))
+    return sessions.session_start(sessions.latest_record_dedup(flagged_records(spark, folder)))
 
 
 def session_end(spark: SparkSession, folder: str) -> DataFrame:
-    return sessions.session_end(sessions.latest_record_dedup(typed_records(spark, folder)))
+    return sessions.session_end(sessions.latest_record_dedup(flagged_records(spark, folder)))
 
 
 def session_totals(spark: SparkSession, folder: str) -> DataFrame:
-    return sessions.session_totals(sessions.latest_record_dedup(typed_records(spark, folder)))
+    return sessions.session_totals(sessions.latest_record_dedup(flagged_records(spark, folder)))
 
 
 def session_finalize(spark: SparkSession, folder: str, mode: str = "deduplicated") -> DataFrame:
     """Every session of the staged records and stored states, merged across days."""
     return sessions.session_finalize(
-        typed_records(spark, folder), tables.session_states(spark, folder), mode=mode)
+        flagged_records(spark, folder), tables.session_states(spark, folder), mode=mode)
 
 
 def closed_sessions(spark: SparkSession, folder: str) -> DataFrame:

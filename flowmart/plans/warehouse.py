@@ -19,7 +19,7 @@ left for an operator's cleanup.
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +38,8 @@ class Warehouse:
 
     spark: SparkSession
     root: str
+    # Version pointers this process has read or written; the warehouse has one writer.
+    _versions: dict = field(default_factory=dict, compare=False, repr=False)
 
     def table_dir(self, layer: str, table: str) -> str:
         return f"{self.root.rstrip('/')}/{layer}/{table}"
@@ -47,15 +49,21 @@ class Warehouse:
 
     def current_version(self, layer: str, table: str) -> str | None:
         """Folder of the table's current version, or None before its first write."""
-        try:
-            row = self.spark.read.text(self._pointer(layer, table)).first()
-        except Exception:
-            return None
-        return None if row is None else row[0]
+        key = (layer, table)
+        if key not in self._versions:
+            try:
+                row = self.spark.read.text(self._pointer(layer, table)).first()
+            except Exception:
+                return None
+            if row is None:
+                return None
+            self._versions[key] = row[0]
+        return self._versions[key]
 
     def _switch(self, layer: str, table: str, version: str) -> None:
         self.spark.createDataFrame([(version,)], "value string").coalesce(1) \
             .write.mode("overwrite").text(self._pointer(layer, table))
+        self._versions[(layer, table)] = version
 
     def new_version(self, layer: str, table: str) -> str:
         return f"{self.table_dir(layer, table)}/v-{uuid.uuid4().hex[:12]}"
