@@ -152,3 +152,35 @@ def quarantine_report(staging_flagged: DataFrame, messages_decoded: DataFrame, l
                  .select(F.lit(source).alias("source"), "rows", "rejected")
     return one(staging_flagged, "staging").unionByName(one(messages_decoded, "message")) \
         .unionByName(one(lines_flagged, "log"))
+
+
+def hour_key(ts, zone: str = WAREHOUSE_ZONE):
+    """The ``yyyyMMddHH`` integer of an instant's hour in ``zone``."""
+    local_micros = F.unix_micros(F.from_utc_timestamp(F.col(ts) if isinstance(ts, str) else ts, zone))
+    hours = F.floor(local_micros / 3_600_000_000)
+    day = F.date_from_unix_date(F.floor(hours / 24).cast("int"))
+    return (day_key_of_date(day) * 100 + F.pmod(hours, F.lit(24))).cast("long")
+
+
+def day_key_of_date(day):
+    return F.year(day) * 10000 + F.month(day) * 100 + F.dayofmonth(day)
+
+
+def hourly_switch_load(sessions: DataFrame, zone: str = WAREHOUSE_ZONE) -> DataFrame:
+    """Per Moscow start hour and switch: sessions started, closed, seconds and bytes."""
+    return (
+        sessions.withColumn("hour", hour_key("startSession", zone))
+        .groupBy("hour", "idPSX")
+        .agg(F.count(F.lit(1)).alias("sessions"), F.count("endSession").alias("closed"), *_sums(*_TRAFFIC))
+    )
+
+
+def client_daily_traffic(mart: DataFrame, zone: str = WAREHOUSE_ZONE) -> DataFrame:
+    """Per client (all its lines; unknown lines under the zero UUID) and Moscow start day:
+    lines used, sessions and bytes."""
+    return (
+        mart.withColumn("day", day_key("startSession", zone))
+        .groupBy("idClient", "day")
+        .agg(F.count_distinct("idSubscriber").alias("lines"), F.count(F.lit(1)).alias("sessions"),
+             *_sums("upTx", "downTx"))
+    )

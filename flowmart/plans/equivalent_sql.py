@@ -524,3 +524,16 @@ SELECT CAST(json_extract_string(value, '$.IdSession') AS BIGINT) AS idSession,
        json_extract_string(value, '$.SourceFile') AS sourceFile
 FROM ({_DISTINCT_MESSAGES}) WHERE {_MESSAGE_VALID}
 """
+
+HOURLY_SWITCH_LOAD = f"""
+SELECT CAST(strftime(CAST(startSession AS TIMESTAMP) + INTERVAL 3 HOUR, '%Y%m%d%H') AS BIGINT) AS hour, idPSX,
+       count(*) AS sessions, count(endSession) AS closed, CAST(sum(duration) AS BIGINT) AS duration,
+       CAST(sum(upTx) AS BIGINT) AS upTx, CAST(sum(downTx) AS BIGINT) AS downTx
+FROM ({SESSION_FINALIZE}) GROUP BY ALL
+"""
+
+CLIENT_DAILY_TRAFFIC = f"""
+SELECT idClient, {_day('startSession')} AS day, count(DISTINCT idSubscriber) AS lines, count(*) AS sessions,
+       CAST(sum(upTx) AS BIGINT) AS upTx, CAST(sum(downTx) AS BIGINT) AS downTx
+FROM ({SESSION_MART}) GROUP BY ALL
+"""

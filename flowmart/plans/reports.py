@@ -72,3 +72,11 @@ def quarantine_report(spark: SparkSession, folder: str) -> DataFrame:
     msgs = messages.decode(messages.distinct_offsets(tables.messages(spark, folder)))
     lines = logs.record_validation(tables.log_lines(spark, folder))
     return reports.quarantine_report(stg, msgs, lines)
+
+
+def hourly_switch_load(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.hourly_switch_load(session_finalize(spark, folder))
+
+
+def client_daily_traffic(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.client_daily_traffic(build_mart(spark, folder))
