@@ -170,8 +170,13 @@ def incremental_states(batch: DataFrame, previous: DataFrame | None,
     if previous is None:
         contrib = new
     else:
-        keys = new.select(*RECORD_KEY)
-        prev = latest_record_dedup(previous.join(keys, list(RECORD_KEY), "left_semi"))
+        # A key's start day is part of its key, so when both sides carry the record
+        # layer's ``start_day`` partition column, joining on it too lets Spark prune
+        # the earlier records to the partitions the batch touches.
+        on = [*RECORD_KEY, "start_day"] if "start_day" in batch.columns and "start_day" in previous.columns \
+            else list(RECORD_KEY)
+        keys = batch.select(*on).distinct()
+        prev = latest_record_dedup(previous.join(keys, on, "left_semi"))
         p = prev.select(*RECORD_KEY, *[F.col(c).alias("p_" + c) for c in DELIVERY_ORDER])
         j = new.join(p, list(RECORD_KEY), "left")
         first = F.col("p_created_at").isNull()

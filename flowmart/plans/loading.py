@@ -97,9 +97,9 @@ def load_batch(wh: Warehouse, stg: DataFrame, batch_id: int, mode: str = "dedupl
     finally:
         parsed.unpersist()
     records = wh.read(*RECORD_TABLE)
-    batch = records.where(F.col("batch_id") == batch_id).select(*RECORD_COLUMNS)
+    batch = records.where(F.col("batch_id") == batch_id).select(*RECORD_COLUMNS, "start_day")
     if mode == "deduplicated":
-        previous = records.where(F.col("batch_id") < batch_id).select(*RECORD_COLUMNS)
+        previous = records.where(F.col("batch_id") < batch_id).select(*RECORD_COLUMNS, "start_day")
         states = sessions.incremental_states(batch, previous, zone)
     else:
         states = sessions.session_partials(batch, zone, mode="as_delivered")
