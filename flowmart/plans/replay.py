@@ -87,12 +87,12 @@ def log_replay_publish(spark: SparkSession, root: str, zone: str = WAREHOUSE_ZON
     recorded at ``bookmark_path`` so that a later run can resume after it.
     """
     typed = typed_feeds(with_file_path(scanned_feeds(spark, root)), zone)
-    found = logs.discover(typed.select(F.col("file_path")).distinct())
-    known = typed.join(found.select("file_path", "slot"), "file_path", "left_semi")
+    known = typed.where(logs.known_feed_file("file_path"))
     if quarantine_path:
         line_rejects(known).write.mode("append").parquet(quarantine_path)
     if bookmark_path:
-        found.agg(F.max("slot").alias("last_slot")).write.mode("overwrite").parquet(bookmark_path)
+        files = logs.discover(logfiles.list_files(spark, root))
+        files.agg(F.max("slot").alias("last_slot")).write.mode("overwrite").parquet(bookmark_path)
     return publish_messages(known, zone)
 
 
