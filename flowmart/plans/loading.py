@@ -78,7 +78,8 @@ def quarantine(wh: Warehouse, source: str, rejects: DataFrame, batch_id: int) ->
 
 
 def load_batch(wh: Warehouse, stg: DataFrame, batch_id: int, mode: str = "deduplicated",
-               now: dt.datetime | None = None, zone: str = WAREHOUSE_ZONE) -> DataFrame:
+               now: dt.datetime | None = None, zone: str = WAREHOUSE_ZONE,
+               on_error: str = "quarantine") -> DataFrame:
     """Load one batch of raw staged records into the record and state layers.
 
     The batch is parsed once: rejects go to quarantine and typed records to the
@@ -86,12 +87,19 @@ def load_batch(wh: Warehouse, stg: DataFrame, batch_id: int, mode: str = "dedupl
     from the typed records just written.  Returns the batch's session states.  In
     ``deduplicated`` mode the states hold each record key's contribution relative
     to earlier batches (see ``incremental_states``); in ``as_delivered`` mode every
-    record counts.
+    record counts.  With ``on_error='fail'`` a batch holding any record whose times
+    do not parse stops before writing anything.
     """
+    if on_error not in ("quarantine", "fail"):
+        raise ValueError("on_error must be 'quarantine' or 'fail'")
     stamp = F.lit(now or load_clock()).cast("timestamp")
     parsed = normalize.parse_staging_times(stg, zone).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         rejects = normalize.rejects_of(parsed).withColumn("quarantined_at", stamp)
+        if on_error == "fail":
+            bad = rejects.limit(1).collect()
+            if bad:
+                raise ValueError(f"batch {batch_id}: staged record does not parse: {bad[0].asDict()}")
         quarantine(wh, "staging", rejects, batch_id)
         append_records(wh, normalize.typed_of(parsed), batch_id, zone)
     finally:

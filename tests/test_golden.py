@@ -124,3 +124,9 @@ def test_later_arrival_with_earlier_end_wins(spark):
     r = sessions.session_finalize(recs).first()
     assert r.endSession == t(8, 20).astimezone(dt.timezone.utc).replace(tzinfo=None)
     assert r.duration == 15
+
+
+def test_enrichment_keeps_the_session_count(mart_parts):
+    records, profiles, plans = mart_parts
+    sess = sessions.session_finalize(records)
+    assert enrich.enrich_sessions(sess, profiles, plans).count() == sess.count()

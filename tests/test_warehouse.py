@@ -100,3 +100,16 @@ def test_bucketed_states_merge_without_a_shuffle(spark, sf001):
     assert spark_rows(table) == spark_rows(states, table.columns)
     merged = table.groupBy("idPSX", "idSession", "idSubscriber").agg(F.sum("upTx"))
     assert "Exchange" not in plan_text(spark, merged)
+
+
+def test_exact_redelivery_changes_nothing_when_deduplicated(spark, staged):
+    once = spark_rows(sessions.session_finalize(normalize.ods_normalize(staged)))
+    twice = spark_rows(sessions.session_finalize(normalize.ods_normalize(staged.unionByName(staged))))
+    assert once == twice
+
+
+def test_fail_mode_stops_on_a_bad_record(spark, staged):
+    wh = loading.new_warehouse(spark, "test-fail")
+    with pytest.raises(ValueError, match="does not parse"):
+        loading.load_batch(wh, staged, 0, on_error="fail")
+    assert wh.read("ods", "tc_netflow") is None
