@@ -30,8 +30,11 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _in_zone(text: Column, zone: str) -> Column:
-    """Append a region zone id so the parser reads the wall time in that zone."""
+def _in_zone(text: Column, zone) -> Column:
+    """Append a region zone id (a name or a column of names) so the parser reads
+    the wall time in that zone."""
+    if isinstance(zone, Column):
+        return F.concat(text, F.lit(" "), zone)
     return F.concat(text, F.lit(" " + zone))
 
 
@@ -66,8 +69,9 @@ def parse_day_first(c) -> Column:
     return F.when(valid, F.to_timestamp_ntz(c, F.lit(DAY_FIRST_FORMAT)))
 
 
-def localize_day_first(c, zone: str = WAREHOUSE_ZONE) -> Column:
-    """Parse a ``dd-MM-yyyy HH:mm:ss`` log time as wall time in ``zone``, giving an instant."""
+def localize_day_first(c, zone=WAREHOUSE_ZONE) -> Column:
+    """Parse a ``dd-MM-yyyy HH:mm:ss`` log time as wall time in ``zone`` (a zone name,
+    or a column of names for per-row zones), giving an instant."""
     c = _col(c)
     return F.when(
         c.rlike(DAY_FIRST_DASH),

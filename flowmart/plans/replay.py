@@ -51,8 +51,9 @@ def header_repair(spark: SparkSession, root: str) -> DataFrame:
     return logfiles.header_repair(raw)
 
 
-def typed_feeds(scanned: DataFrame, zone: str = WAREHOUSE_ZONE) -> DataFrame:
-    """Scanned lines typed as records with a ``valid`` flag; times are wall time in ``zone``."""
+def typed_feeds(scanned: DataFrame, zone=WAREHOUSE_ZONE) -> DataFrame:
+    """Scanned lines typed as records with a ``valid`` flag; times are wall time in ``zone``
+    (one zone name, or a mapping from feed name to zone)."""
     return logs.type_fields(scanned, F.col("well_formed"), zone)
 
 

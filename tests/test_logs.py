@@ -76,3 +76,10 @@ def test_slot_alignment_counts_feeds_per_slot(spark):
               ("/srv/c1/notes.txt",)]
     got = {r.slot: (r.n_feeds, r.complete) for r in logs.slot_alignment(spark.createDataFrame(paths, "file_path string")).collect()}
     assert got == {dt.datetime(2025, 5, 11, 21, 10): (6, True), dt.datetime(2025, 5, 11, 21, 20): (1, False)}
+
+
+def test_per_feed_zones(lines):
+    zones = {"66.1": "Etc/GMT-5"}
+    typed = {r.file_path: r for r in logs.typed_lines(lines, zones).where("line_no = 1").collect()}
+    assert typed[PIPE].startSession == dt.datetime(2025, 5, 11, 19, 1)     # 00:01 at UTC+5
+    assert typed[COMMA].startSession == dt.datetime(2025, 5, 11, 21, 2)    # feed not mapped: Moscow
