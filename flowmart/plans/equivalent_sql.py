@@ -537,3 +537,110 @@ SELECT idClient, {_day('startSession')} AS day, count(DISTINCT idSubscriber) AS
        CAST(sum(upTx) AS BIGINT) AS upTx, CAST(sum(downTx) AS BIGINT) AS downTx
 FROM ({SESSION_MART}) GROUP BY ALL
 """
+
+# Sinks and streams, stated over the input tables.
+STAGING_APPEND = f"SELECT *, {_day('created_at')} AS ingest_day FROM flow_staging"
+
+CLUSTERED_WRITE = f"SELECT *, {_day('startSession')} AS start_day FROM ({TYPED_RECORDS})"
+
+RETENTION_EXPIRE = """
+SELECT * FROM flow_staging WHERE created_at + INTERVAL 3 DAY > TIMESTAMPTZ '2025-05-15 21:00:00+00'
+"""
+
+SUBSCRIBER_BUCKETING = "SELECT * FROM session_states"
+
+STREAM_NORMALIZE = TYPED_RECORDS
+
+STREAM_SESSIONS = f"""
+SELECT idPSX, idSession, idSubscriber, min(startSession) AS startSession,
+       max({_END_STRUCT}).endSession AS endSession,
+       CAST(sum(duration) AS BIGINT) AS duration, CAST(sum(upTx) AS BIGINT) AS upTx,
+       CAST(sum(downTx) AS BIGINT) AS downTx
+FROM ({LATEST_RECORDS}) GROUP BY ALL
+"""
+
+LATE_RECORD_MERGE = SESSION_FINALIZE
+
+LOOKUP_REFRESH = SESSION_MART
+
+_UUID_DIMENSION = "SELECT lower(trim(userId)) AS userId, * EXCLUDE (userId, created_at), created_at FROM {t}"
+
+LOAD_CLIENT = _UUID_DIMENSION.format(t="client_accounts")
+LOAD_PHYSICAL = _UUID_DIMENSION.format(t="person_clients")
+LOAD_COMPANY = _UUID_DIMENSION.format(t="company_clients")
+LOAD_SUBSCRIBER = "SELECT lower(trim(idClient)) AS idClient, idOnPSX, status, created_at FROM subscriber_lines"
+LOAD_PLAN = "SELECT * FROM tariff_plans"
+
+DIMENSION_REFRESH = """
+SELECT 'subscriber' AS dimension, count(*) AS rows, count(DISTINCT idOnPSX) AS keys FROM subscriber_lines
+UNION ALL SELECT 'client', count(*), count(DISTINCT lower(trim(userId))) FROM client_accounts
+UNION ALL SELECT 'physical', count(*), count(DISTINCT lower(trim(userId))) FROM person_clients
+UNION ALL SELECT 'company', count(*), count(DISTINCT lower(trim(userId))) FROM company_clients
+UNION ALL SELECT 'plan', count(*), count(DISTINCT id) FROM tariff_plans
+UNION ALL SELECT 'psxattrs', count(*), count(DISTINCT id) FROM switch_attrs
+"""
+
+_RAW_LOG_COLUMNS = ("IdSession", "IdPSX", "IdSubscriber", "StartSession", "EndSession", "Duartion", "UpTx", "DownTx")
+
+
+def _scan(ext: str, duration: str = "Duartion") -> str:
+    cols = ", ".join(f"nullif({c}, '') AS {duration if c == 'Duartion' else c}" for c in _RAW_LOG_COLUMNS)
+    return (f"{_LOG_FIELDS} SELECT regexp_extract(file_path, '([^/]*)$', 1) AS sourceFile, {cols} "
+            f"FROM d WHERE file_path LIKE '%.{ext}'")
+
+
+SCAN_PIPE_LOGS = _scan("txt")
+SCAN_COMMA_LOGS = _scan("csv")
+HEADER_REPAIR = f"{_scan('txt', 'Duration')} UNION ALL SELECT * FROM ({_scan('csv', 'Duration')})"
+
+LOG_DISCOVERY = f"""
+SELECT file_path, regexp_extract(file_path, '([^/]*)$', 1) AS file_name, feed,
+       CAST(list_position(['66.1', '66.2', '66.3', '62.0', '69.0', '65.0'], feed) - 1 AS INTEGER) AS idPSX, slot
+FROM ({_FEED_FILES})
+"""
+
+_TYPED_LINES = f"""{_LOG_FIELDS}
+SELECT file_path, regexp_extract(file_path, '([^/]*)$', 1) AS sourceFile,
+       CAST(trim(IdSession) AS BIGINT) AS idSession, CAST(trim(IdPSX) AS INTEGER) AS idPSX,
+       CAST(trim(IdSubscriber) AS INTEGER) AS idSubscriber,
+       {_wall('StartSession')} AS start_wall, {_wall('EndSession')} AS end_wall,
+       CAST(trim(Duartion) AS INTEGER) AS duration, CAST(trim(UpTx) AS BIGINT) AS upTx,
+       CAST(trim(DownTx) AS BIGINT) AS downTx
+FROM d WHERE {_LINE_VALID}
+"""
+
+FEED_UNION = f"""
+SELECT idSession, idPSX, idSubscriber, timezone('UTC', start_wall - INTERVAL 3 HOUR) AS startSession,
+       timezone('UTC', end_wall - INTERVAL 3 HOUR) AS endSession, duration, upTx, downTx, sourceFile
+FROM ({_TYPED_LINES})
+"""
+
+_WALL_JSON = "'\"' || strftime({c}, '%Y-%m-%dT%H:%M:%S') || '+03:00\"'"
+
+LOG_REPLAY_PUBLISH = f"""
+SELECT file_path AS df_file,
+       '{{"IdSession":' || idSession || ',"IdPSX":' || idPSX || ',"IdSubscriber":' || idSubscriber
+       || ',"StartSession":' || {_WALL_JSON.format(c='start_wall')}
+       || ',"EndSession":' || coalesce({_WALL_JSON.format(c='end_wall')}, 'null')
+       || ',"Duration":' || duration || ',"UpTx":' || upTx || ',"DownTx":' || downTx
+       || ',"SourceFile":' || to_json(sourceFile) || '}}' AS value
+FROM ({_TYPED_LINES})
+WHERE regexp_full_match(sourceFile,
+  'psx_(66\\.1|66\\.2|66\\.3)_\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}\\.txt|psx_(62\\.0|69\\.0|65\\.0)_\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}\\.csv')
+"""
+
+RESUMABLE_INGEST = LOG_REPLAY_PUBLISH
+
+BACKFILL_REPLAY = f"""
+WITH t AS (
+  SELECT *, {_SLOT.format(p='sourceFile')} AS slot FROM ({_TYPED_LINES})
+)
+SELECT idPSX, idSession, idSubscriber,
+       timezone('UTC', min(start_wall) - INTERVAL 3 HOUR + INTERVAL 20 DAY) AS startSession,
+       timezone('UTC', max(CASE WHEN end_wall IS NOT NULL THEN {{'slot': slot, 'end': end_wall}} END).end
+                - INTERVAL 3 HOUR + INTERVAL 20 DAY) AS endSession,
+       CAST(sum(duration) AS BIGINT) AS duration,
+       CAST(sum(CASE WHEN idPSX IN (0, 1, 2) THEN sign(upTx) * (abs(upTx) // 8) ELSE upTx END) AS BIGINT) AS upTx,
+       CAST(sum(CASE WHEN idPSX IN (0, 1, 2) THEN sign(downTx) * (abs(downTx) // 8) ELSE downTx END) AS BIGINT) AS downTx
+FROM t GROUP BY ALL
+"""
