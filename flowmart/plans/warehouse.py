@@ -130,17 +130,3 @@ def clustered_write(df: DataFrame, path: str, partition_by=(), sort_by=(), mode:
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-
-
-def open_warehouse(spark: SparkSession, root: str) -> Warehouse:
-    return Warehouse(spark, root)
-
-
-def layer_catalog(wh: Warehouse) -> DataFrame:
-    """Every table of every layer with its current version folder."""
-    rows = []
-    for layer, table in [("dict", t) for t in ("tc_client_tb", "tc_subscriber_tb", "tc_company_tb",
-                                               "tc_physical_tb", "tc_plan_tb", "tc_psxattrs_tb")] + [
-            STAGING_TABLE, RECORD_TABLE, STATE_TABLE]:
-        rows.append((layer, table, wh.current_version(layer, table)))
-    return wh.spark.createDataFrame(rows, "layer string, table string, location string")
