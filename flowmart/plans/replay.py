@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowmart.config import LOG_COLUMNS, SESSION_KEY, WAREHOUSE_ZONE
-from flowmart.functions.text import base_name
 from flowmart.functions.times import slot_from_name, time_rebase
 from flowmart.operators import logs, messages, normalize
 from flowmart.sources import logfiles

@@ -22,7 +22,6 @@ import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 LAYERS = ("dict", "stg", "ods", "dds", "dm", "quarantine")
 
