@@ -12,16 +12,20 @@ Appends of an incremental job go to ``batch_id=<n>`` inside the table's current
 version, so a retried batch overwrites exactly its own output and never doubles
 it.  Rewrites (compaction, expiry) read the current version and write a new one,
 then switch the table's version pointer: nothing is overwritten while it is read,
-and emptied partitions simply do not exist in the new version.  Old versions are
-left for an operator's cleanup.
+and emptied partitions simply do not exist in the new version.  The pointer is an
+append-only log of committed lines, so a job lost in the middle of a switch
+leaves the previous version current.  Old versions are left for an operator's
+cleanup.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 LAYERS = ("dict", "stg", "ods", "dds", "dm", "quarantine")
 
@@ -44,24 +48,30 @@ class Warehouse:
         return f"{self.root.rstrip('/')}/{layer}/{table}"
 
     def _pointer(self, layer: str, table: str) -> str:
-        return f"{self.table_dir(layer, table)}/_current"
+        return f"{self.table_dir(layer, table)}/_versions"
 
     def current_version(self, layer: str, table: str) -> str | None:
-        """Folder of the table's current version, or None before its first write."""
+        """Folder of the table's current version, or None before its first write.
+
+        The pointer is an append-only log: every switch commits one more line
+        ``<sequence>\t<folder>``, and the greatest sequence wins.  A switch that
+        fails before its commit leaves the previous version current.
+        """
         key = (layer, table)
         if key not in self._versions:
             try:
-                row = self.spark.read.text(self._pointer(layer, table)).first()
+                row = self.spark.read.text(self._pointer(layer, table)).agg(F.max("value")).first()
             except Exception:
                 return None
-            if row is None:
+            if row is None or row[0] is None:
                 return None
-            self._versions[key] = row[0]
+            self._versions[key] = row[0].split("\t", 1)[1]
         return self._versions[key]
 
     def _switch(self, layer: str, table: str, version: str) -> None:
-        self.spark.createDataFrame([(version,)], "value string").coalesce(1) \
-            .write.mode("overwrite").text(self._pointer(layer, table))
+        line = f"{time.time_ns():020d}\t{version}"
+        self.spark.createDataFrame([(line,)], "value string").coalesce(1) \
+            .write.mode("append").text(self._pointer(layer, table))
         self._versions[(layer, table)] = version
 
     def new_version(self, layer: str, table: str) -> str:

@@ -113,3 +113,14 @@ def test_fail_mode_stops_on_a_bad_record(spark, staged):
     with pytest.raises(ValueError, match="does not parse"):
         loading.load_batch(wh, staged, 0, on_error="fail")
     assert wh.read("ods", "tc_netflow") is None
+
+
+def test_a_new_reader_sees_the_latest_version(spark, sf001):
+    from flowmart.plans.warehouse import STATE_TABLE, Warehouse
+    wh = loading.new_warehouse(spark, "test-pointer")
+    loading.seed_states(wh, tables.session_states(spark, sf001), batch_id=0)
+    first = wh.current_version(*STATE_TABLE)
+    loading.compact_states(wh)
+    latest = wh.current_version(*STATE_TABLE)
+    assert latest != first
+    assert Warehouse(spark, wh.root).current_version(*STATE_TABLE) == latest
