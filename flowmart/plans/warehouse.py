@@ -111,17 +111,22 @@ class Warehouse:
         clustered_write(df, f"{version}/batch_id={batch_id}", partition_by, sort_by, mode="overwrite")
 
     def register(self, layer: str, table: str) -> None:
-        """Expose the table's current version to SQL as ``<layer>.<table>``."""
+        """Expose the table's current version to SQL as ``<layer>.<table>``.
+
+        The catalog entry is an external table over the version folder (dropping
+        it removes no data); its partitions are recovered from the folders, so
+        call this again after appends that add partitions.
+        """
         version = self.current_version(layer, table)
         if version is None:
             return
         spark = self.spark
+        name = f"{layer}.{table}"
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION '{self.root}/{layer}/_catalog'")
-        if spark.catalog.tableExists(f"{layer}.{table}"):
-            spark.sql(f"ALTER TABLE {layer}.{table} SET LOCATION '{version}'")
-            spark.sql(f"REFRESH TABLE {layer}.{table}")
-        else:
-            spark.sql(f"CREATE TABLE {layer}.{table} USING parquet LOCATION '{version}'")
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{version}'")
+        if spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = '# Partition Information'").count():
+            spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
 
 
 def clustered_write(df: DataFrame, path: str, partition_by=(), sort_by=(), mode: str = "overwrite") -> None:
