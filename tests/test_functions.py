@@ -91,3 +91,12 @@ def test_bits_divide_toward_zero_per_record(spark):
     df = spark.createDataFrame([(0, -15, 15), (0, 16, 7), (3, -15, 15)], "idPSX int, upTx long, downTx long")
     got = [tuple(r) for r in unit_normalization(df).collect()]
     assert got == [(0, -1, 1), (0, 2, 0), (3, -15, 15)]
+
+
+def test_scale_settings_grow_with_input():
+    from flowmart.settings import scale_settings
+    small = scale_settings(10 << 20, total_cores=8)
+    large = scale_settings(100 << 40, total_cores=8000)
+    assert small["spark.sql.shuffle.partitions"] == "16"
+    assert int(large["spark.sql.shuffle.partitions"]) == 200_000
+    assert large["spark.sql.adaptive.skewJoin.enabled"] == "true"
