@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from flowmart.config import BIT_SWITCHES, WAREHOUSE_ZONE
 from flowmart.operators import normalize, sessions
 from flowmart.sources import tables
+from flowmart.workspace import fresh_folder
 
 
 def typed_records(spark: SparkSession, folder: str, zone: str = WAREHOUSE_ZONE,
@@ -21,8 +22,13 @@ def flagged_records(spark: SparkSession, folder: str, zone: str = WAREHOUSE_ZONE
     return normalize.flagged_records(tables.staging(spark, folder), zone, bit_switches)
 
 
-def ods_normalize(spark: SparkSession, folder: str) -> DataFrame:
-    return typed_records(spark, folder)
+def ods_normalize(spark: SparkSession, folder: str, quarantine_path: str | None = None) -> DataFrame:
+    """Typed valid records of the staged records; rows whose times do not parse are
+    written to ``quarantine_path`` (a fresh folder under the shared folder by default)."""
+    stg = tables.staging(spark, folder)
+    target = quarantine_path or fresh_folder(spark, "quarantine-staging")
+    normalize.staging_rejects(stg).write.mode("append").parquet(target)
+    return normalize.ods_normalize(stg)
 
 
 def latest_record_dedup(spark: SparkSession, folder: str) -> DataFrame:
