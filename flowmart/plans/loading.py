@@ -38,9 +38,13 @@ DEFAULT_TTL = dt.timedelta(days=3)
 
 
 def append_staging(wh: Warehouse, stg: DataFrame, batch_id: int, zone: str = WAREHOUSE_ZONE) -> None:
-    """Append raw records to staging, partitioned by Moscow ingestion day, duplicates kept."""
+    """Append raw records to staging, partitioned by Moscow ingestion day, duplicates kept.
+
+    Files are ordered by ``created_at``, which also lets one busy day spread over
+    many writing tasks.
+    """
     rows = stg.select(*STAGING_COLUMNS).withColumn("ingest_day", day_key("created_at", zone))
-    wh.append_batch(*STAGING_TABLE, rows, batch_id, partition_by=("ingest_day",))
+    wh.append_batch(*STAGING_TABLE, rows, batch_id, partition_by=("ingest_day",), sort_by=("created_at",))
 
 
 def read_staging(wh: Warehouse) -> DataFrame | None:
@@ -174,7 +178,8 @@ def expire(wh: Warehouse, as_of: dt.datetime, ttl: dt.timedelta = DEFAULT_TTL,
     if stg is not None:
         first_day = int(cutoff.astimezone(ZoneInfo(zone)).strftime("%Y%m%d"))
         pruned = stg.where(F.col("ingest_day") >= first_day)
-        wh.replace(*STAGING_TABLE, pruned.where(keep), partition_by=("batch_id", "ingest_day"))
+        wh.replace(*STAGING_TABLE, pruned.where(keep), partition_by=("batch_id", "ingest_day"),
+                   sort_by=("created_at",))
     ods = wh.read(*RECORD_TABLE)
     if ods is not None:
         wh.replace(*RECORD_TABLE, ods.where(keep), partition_by=("batch_id", "start_day", "idPSX"),
