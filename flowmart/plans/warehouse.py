@@ -26,6 +26,9 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from flowmart import schemas
 
 LAYERS = ("dict", "stg", "ods", "dds", "dm", "quarantine")
 
@@ -35,6 +38,18 @@ RECORD_TABLE = ("ods", "tc_netflow")
 STATE_TABLE = ("dds", "tc_netflow_agg")
 
 
+def _with(schema: T.StructType, *partitions: str) -> T.StructType:
+    return T.StructType(schema.fields + [T.StructField(p, T.IntegerType()) for p in partitions])
+
+
+# Fixed schemas of the fact layers, partition columns included, so reads infer nothing.
+LAYER_SCHEMAS = {
+    STAGING_TABLE: _with(schemas.STAGING, "batch_id", "ingest_day"),
+    RECORD_TABLE: _with(schemas.RECORD, "batch_id", "start_day"),
+    STATE_TABLE: _with(schemas.STATE, "batch_id", "ingest_day"),
+}
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """A warehouse rooted at ``root``; ``spark`` reads and writes it."""
@@ -89,8 +104,12 @@ class Warehouse:
         version = self.current_version(layer, table)
         if version is None:
             return None
+        reader = self.spark.read.option("basePath", version)
+        schema = LAYER_SCHEMAS.get((layer, table))
+        if schema is not None:
+            reader = reader.schema(schema)
         try:
-            return self.spark.read.option("basePath", version).parquet(version)
+            return reader.parquet(version)
         except Exception as err:
             if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
                 return None

@@ -7,7 +7,6 @@ the columns a job uses and never infers a type.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flowmart import schemas
@@ -18,11 +17,14 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read table ``name`` of ``folder``, cast to ``schema`` when given."""
-    df = spark.read.parquet(table_path(folder, name))
+    """Read table ``name`` of ``folder`` with its fixed ``schema``.
+
+    Giving the reader the schema skips the footer-reading job that schema
+    inference would start, and columns bind by name.
+    """
     if schema is None:
-        return df
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+        return spark.read.parquet(table_path(folder, name))
+    return spark.read.schema(schema).parquet(table_path(folder, name))
 
 
 def staging(spark: SparkSession, folder: str) -> DataFrame:
