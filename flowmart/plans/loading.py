@@ -40,8 +40,8 @@ DEFAULT_TTL = dt.timedelta(days=3)
 def append_staging(wh: Warehouse, stg: DataFrame, batch_id: int, zone: str = WAREHOUSE_ZONE) -> None:
     """Append raw records to staging, partitioned by Moscow ingestion day, duplicates kept.
 
-    Files are ordered by ``created_at``, which also lets one busy day spread over
-    many writing tasks.
+    Each file is sorted by ``created_at``, so expiry and time-range reads can skip
+    row groups by their statistics.
     """
     rows = stg.select(*STAGING_COLUMNS).withColumn("ingest_day", day_key("created_at", zone))
     wh.append_batch(*STAGING_TABLE, rows, batch_id, partition_by=("ingest_day",), sort_by=("created_at",))

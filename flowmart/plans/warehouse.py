@@ -151,14 +151,16 @@ class Warehouse:
 def clustered_write(df: DataFrame, path: str, partition_by=(), sort_by=(), mode: str = "overwrite") -> None:
     """Write ``df`` partitioned by ``partition_by`` with each file sorted by ``sort_by``.
 
-    Rows are range-partitioned on the partition and sort columns first, so a large
-    partition value is spread over many tasks (no single task writes a hot day or
-    switch) while each task still writes few files, each sorted.
+    Rows are rebalanced on the partition columns (the ``rebalance`` hint): adaptive
+    execution clusters each partition value into few tasks, splits a hot one (a
+    busy day or switch) over several tasks and merges small ones, without the
+    extra sampling pass a range partitioning would run over the whole input.
+    Each task then writes one sorted file per partition value it holds.
     """
+    out = df.hint("rebalance", *partition_by) if partition_by else df
     keys = [*partition_by, *sort_by]
-    out = df
     if keys:
-        out = out.repartitionByRange(*keys).sortWithinPartitions(*keys)
+        out = out.sortWithinPartitions(*keys)
     writer = out.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
