@@ -42,11 +42,33 @@ def _with(schema: T.StructType, *partitions: str) -> T.StructType:
     return T.StructType(schema.fields + [T.StructField(p, T.IntegerType()) for p in partitions])
 
 
-# Fixed schemas of the fact layers, partition columns included, so reads infer nothing.
+# Fixed schemas of the layer tables, partition columns included, so reads infer nothing.
 LAYER_SCHEMAS = {
     STAGING_TABLE: _with(schemas.STAGING, "batch_id", "ingest_day"),
     RECORD_TABLE: _with(schemas.RECORD, "batch_id", "start_day"),
     STATE_TABLE: _with(schemas.STATE, "batch_id", "ingest_day"),
+    ("dict", "tc_subscriber_tb"): schemas.SUBSCRIBER,
+    ("dict", "tc_client_tb"): schemas.CLIENT,
+    ("dict", "tc_physical_tb"): schemas.PHYSICAL,
+    ("dict", "tc_company_tb"): schemas.COMPANY,
+    ("dict", "tc_plan_tb"): schemas.PLAN,
+    ("dict", "tc_psxattrs_tb"): schemas.SWITCH_ATTRS,
+    ("dict", "subscriber_lookup"): T.StructType([
+        T.StructField("idOnPSX", T.LongType()), T.StructField("idClient", T.StringType()),
+        T.StructField("status", T.StringType())]),
+    ("dict", "client_lookup"): T.StructType([
+        T.StructField("userId", T.StringType()), T.StructField("contract", T.StringType()),
+        T.StructField("email", T.StringType()), T.StructField("idPlan", T.LongType())]),
+    ("dict", "person_lookup"): T.StructType([
+        T.StructField("userId", T.StringType()), T.StructField("name", T.StringType()),
+        T.StructField("phones", T.StringType())]),
+    ("dict", "company_lookup"): T.StructType([
+        T.StructField("userId", T.StringType()), T.StructField("name", T.StringType()),
+        T.StructField("phones", T.StringType())]),
+    ("dict", "plan_lookup"): T.StructType([
+        T.StructField("id", T.IntegerType()), T.StructField("name", T.StringType()),
+        T.StructField("description", T.StringType()), T.StructField("enabled", T.BooleanType()),
+        T.StructField("attrs", T.StringType())]),
 }
 
 
