@@ -43,6 +43,7 @@ JOBS = {
     "mode_difference_audit": reports.mode_difference_audit,
     "layer_reconciliation": reports.layer_reconciliation,
     "quarantine_report": reports.quarantine_report,
+    "open_session_backlog": reports.open_session_backlog,
 }
 
 

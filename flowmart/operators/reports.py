@@ -184,3 +184,17 @@ def client_daily_traffic(mart: DataFrame, zone: str = WAREHOUSE_ZONE) -> DataFra
         .agg(F.count_distinct("idSubscriber").alias("lines"), F.count(F.lit(1)).alias("sessions"),
              *_sums("upTx", "downTx"))
     )
+
+
+def open_session_backlog(sessions: DataFrame) -> DataFrame:
+    """Per switch: sessions still open, the earliest start among them, and their traffic so far.
+
+    A switch whose backlog keeps growing has stopped sending closing records.
+    """
+    return (
+        sessions.where(F.col("endSession").isNull())
+        .groupBy("idPSX")
+        .agg(F.count(F.lit(1)).alias("open_sessions"),
+             F.min("startSession").alias("oldest_start"),
+             *_sums(*_TRAFFIC))
+    )

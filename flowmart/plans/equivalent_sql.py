@@ -644,3 +644,10 @@ SELECT idPSX, idSession, idSubscriber,
        CAST(sum(CASE WHEN idPSX IN (0, 1, 2) THEN sign(downTx) * (abs(downTx) // 8) ELSE downTx END) AS BIGINT) AS downTx
 FROM t GROUP BY ALL
 """
+
+OPEN_SESSION_BACKLOG = f"""
+SELECT idPSX, count(*) AS open_sessions, min(startSession) AS oldest_start,
+       CAST(sum(duration) AS BIGINT) AS duration, CAST(sum(upTx) AS BIGINT) AS upTx,
+       CAST(sum(downTx) AS BIGINT) AS downTx
+FROM ({SESSION_FINALIZE}) WHERE endSession IS NULL GROUP BY idPSX
+"""

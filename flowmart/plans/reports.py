@@ -80,3 +80,7 @@ def hourly_switch_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def client_daily_traffic(spark: SparkSession, folder: str) -> DataFrame:
     return reports.client_daily_traffic(build_mart(spark, folder))
+
+
+def open_session_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.open_session_backlog(session_finalize(spark, folder))
