@@ -51,6 +51,7 @@ def test_loaders_type_and_canonicalize(spark):
 
 def test_refresher_reloads_when_stale_and_the_mart_follows(spark):
     wh = loading.new_warehouse(spark, "test-refresh")
+    # One made-up stored session state of line 7.
     states = spark.createDataFrame(
         [(0, 1, 7, dt.datetime(2025, 5, 1), None, 10, 1, 1, EXPORTED)],
         "idPSX int, idSession long, idSubscriber int, startSession timestamp, "

@@ -45,6 +45,7 @@ def test_rerunning_a_batch_does_not_double_it(spark, staged):
 def test_corrected_redelivery_in_a_later_batch_replaces_sums(spark):
     from flowmart import schemas
     msk = dt.timezone(dt.timedelta(hours=3))
+    # Made-up deliveries of one record: the original, a correction an hour later, a stale copy.
     first = [(1, 3, 7, "2024-01-04T08:00:00+03:00", None, 10, 100, 100, "A", dt.datetime(2024, 1, 4, 8, 10, tzinfo=msk))]
     fixed = [(1, 3, 7, "2024-01-04T08:00:00+03:00", None, 10, 150, 100, "A", dt.datetime(2024, 1, 4, 9, 10, tzinfo=msk))]
     stale = [(1, 3, 7, "2024-01-04T08:00:00+03:00", None, 10, 100, 100, "A", dt.datetime(2024, 1, 4, 8, 10, tzinfo=msk))]
