@@ -5,7 +5,8 @@ a space and colons.  Hadoop's checksumming local file system rejects such
 names, so local reads use the raw local file system (the two ``fs.file`` options
 only affect ``file:`` paths).  Directories are listed by Spark, in parallel,
 with ``pathGlobFilter`` and ``recursiveFileLookup``; a ``*`` in the path itself
-would not match these names.
+would not match these names.  Files are read as text lines, so every field is
+exactly the text between delimiters, and columns bind to each file's header.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowmart.config import DIALECTS, LOG_COLUMNS
+from flowmart.config import LOG_COLUMNS
 
 FS_OPTIONS = {
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
@@ -21,8 +22,6 @@ FS_OPTIONS = {
     "recursiveFileLookup": "true",
 }
 
-LOG_SCHEMA = ", ".join(f"{c} string" for c in LOG_COLUMNS) + ", _corrupt_record string"
-
 
 def decoded_file_name() -> Column:
     """The file's base name exactly as on disk (Spark reports it URL-encoded)."""
@@ -37,52 +36,62 @@ def list_files(spark: SparkSession, root: str, glob: str = "psx_*") -> DataFrame
     )
 
 
-def csv_options(ext: str) -> dict:
-    """Reader options of one dialect: its delimiter, a header checked against the
-    expected names, every field verbatim as text (no quoting), empty as null."""
-    return {
-        **FS_OPTIONS,
-        "pathGlobFilter": f"psx_*.{ext}",
-        "sep": DIALECTS[ext],
-        "header": "true",
-        "enforceSchema": "false",
-        "quote": "\u0000",
-        "escape": "\u0000",
-        "mode": "PERMISSIVE",
-        "columnNameOfCorruptRecord": "_corrupt_record",
-    }
-
-
-def _scan(reader, ext: str) -> DataFrame:
-    return reader.options(**csv_options(ext)).schema(LOG_SCHEMA)
-
-
-def _shape(df: DataFrame) -> DataFrame:
-    fields = [F.regexp_replace(F.col(c), "\r$", "").alias(c) for c in LOG_COLUMNS]
-    return df.select(
-        decoded_file_name().alias("sourceFile"),
-        F.col("_metadata.file_path").alias("file_uri"),
-        *fields,
-        F.col("_corrupt_record").isNull().alias("well_formed"),
+def _lines(reader, root: str, ext: str) -> DataFrame:
+    return (
+        reader.options(**FS_OPTIONS).option("pathGlobFilter", f"psx_*.{ext}").text(root)
+        .select(decoded_file_name().alias("sourceFile"), F.col("_metadata.file_path").alias("file_uri"),
+                F.col("value").alias("line"))
     )
 
 
+def bind_fields(lines: DataFrame, ext: str) -> DataFrame:
+    """Raw lines of one dialect's files bound to their file's header names.
+
+    A file's header is its line whose fields are all column names; every other
+    line is a data line.  Each field is the text between delimiters, a trailing
+    ``\\r`` removed; an empty or missing field is null.  ``well_formed`` says
+    whether the line has as many fields as the header.  When every header is the
+    standard one, fields bind by position and no line moves; otherwise each line
+    is joined to its file's header.
+    """
+    text = F.regexp_replace(F.col("line"), "\r$", "")
+    names = F.array(*[F.lit(c) for c in LOG_COLUMNS])
+    split = lines.withColumn("fields", F.split(text, "\\|" if ext == "txt" else ",", -1))
+    is_header = F.size(F.array_except(F.col("fields"), names)) == 0
+    headers = split.where(is_header)
+    data = split.where(~is_header)
+    standard = headers.where(~F.coalesce(F.col("fields") == names, F.lit(False))).limit(1).count() == 0
+    if standard:
+        width = F.lit(len(LOG_COLUMNS))
+        cols = {name: F.get(F.col("fields"), i) for i, name in enumerate(LOG_COLUMNS)}
+        bound = data
+    else:
+        h = headers.select(F.col("file_uri").alias("_hf"), F.col("fields").alias("_header"))
+        bound = data.join(h, data["file_uri"] == h["_hf"], "left")
+        width = F.size("_header")
+        cols = {name: F.get(F.col("fields"), (F.array_position(F.col("_header"), name) - 1).cast("int"))
+                for name in LOG_COLUMNS}
+    return bound.select(
+        "sourceFile", "file_uri", *[F.nullif(c, F.lit("")).alias(n) for n, c in cols.items()],
+        (F.size("fields") == width).alias("well_formed"))
+
+
 def scan_logs(spark: SparkSession, root: str, ext: str) -> DataFrame:
     """Data lines of every ``.<ext>`` log file under ``root`` as raw text columns.
 
-    One row per line after each file's header; columns are named by the header
-    (misspelt ``Duartion`` kept); a missing trailing field is null.
-    ``well_formed`` is false when the line has more or fewer fields than the header.
+    One row per line that is not the file's header; columns are named by the
+    header (misspelt ``Duartion`` kept); a missing trailing field is null.
     """
-    return _shape(_scan(spark.read, ext).csv(root))
+    return bind_fields(_lines(spark.read, root, ext), ext)
 
 
-def stream_logs(spark: SparkSession, root: str, ext: str, max_files: int | None = None) -> DataFrame:
-    """The same lines as ``scan_logs``, as a stream of newly arriving files."""
-    reader = _scan(spark.readStream, ext)
+def stream_lines(spark: SparkSession, root: str, ext: str, max_files: int | None = None) -> DataFrame:
+    """Raw lines of newly arriving ``.<ext>`` log files, whole files per micro-batch;
+    bind each micro-batch with ``bind_fields``."""
+    reader = spark.readStream
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return _shape(reader.csv(root))
+    return _lines(reader, root, ext).withColumn("ext", F.lit(ext))
 
 
 def header_repair(raw: DataFrame) -> DataFrame:

@@ -83,3 +83,23 @@ def test_per_feed_zones(lines):
     typed = {r.file_path: r for r in logs.typed_lines(lines, zones).where("line_no = 1").collect()}
     assert typed[PIPE].startSession == dt.datetime(2025, 5, 11, 19, 1)     # 00:01 at UTC+5
     assert typed[COMMA].startSession == dt.datetime(2025, 5, 11, 21, 2)    # feed not mapped: Moscow
+
+
+def test_file_scan_binds_by_header_name_and_keeps_text(spark):
+    import os
+
+    from flowmart.sources import logfiles
+    from flowmart.workspace import fresh_folder
+    root = fresh_folder(spark, "test-log-files").removeprefix("file:")
+    os.makedirs(f"{root}/c1")
+    # Made-up log file: columns reordered, a blank line, quotes kept as text.
+    reordered = ["IdPSX", "IdSession"] + HEADER[2:]
+    with open(f"{root}/c1/psx_66.1_2025-05-12 00:10:00.txt", "w", newline="") as f:
+        f.write("|".join(reordered) + "\r\n")
+        f.write("0|1|7|12-05-2025 00:01:00||300|15|81\r\n")
+        f.write("\n")
+        f.write('0|"2"|7|12-05-2025 00:01:00||300|15|81\n')
+    rows = sorted(logfiles.scan_logs(spark, root, "txt").collect(), key=lambda r: str(r.IdSession))
+    assert [(r.IdSession, r.IdPSX, r.Duartion, r.well_formed) for r in rows] == \
+        [('"2"', "0", "300", True), ("1", "0", "300", True), (None, None, None, False)]
+    assert rows[1].sourceFile == "psx_66.1_2025-05-12 00:10:00.txt"
