@@ -20,7 +20,7 @@ REMEMBERED_WORDS = 1 << 18
 #: Longer words are merged each time they occur instead of being remembered.
 REMEMBERED_LENGTH = 48
 #: Characters of one text, and of the new words of several texts, held at a time.
-SLICE_CHARS = 1 << 20
+SLICE_CHARS = 1 << 18
 NO_PAIR = np.iinfo(np.int64).max
 
 

@@ -33,7 +33,7 @@ def worker_codec(model: bytes) -> PieceCodec:
     return PieceCodec(model)
 
 
-def encode_all(codec: PieceCodec, texts: pa.Array, slice_rows: int = 512):
+def encode_all(codec: PieceCodec, texts: pa.Array, slice_rows: int = 128):
     """Piece ids of each text in order."""
     for start in range(0, len(texts), slice_rows):
         part = texts.slice(start, slice_rows).to_pylist()
