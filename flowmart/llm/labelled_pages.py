@@ -66,7 +66,7 @@ def article(rng: random.Random) -> str:
             lambda: "<ul>" + "".join(f"<li>{words(rng, 2, 14)}</li>" for _ in range(rng.randint(2, 5))) + "</ul>",
             lambda: f"<blockquote>{paragraph(rng, 1, 2)}</blockquote>", lambda: f"<p>{words(rng, 1, 2)}.</p>", lambda: f"{paragraph(rng)}<br>",
             lambda: part(rng, rng.choice(["ad", "share", "aside", "form"])), lambda: f"<table><tr><td>{words(rng, 1, 3)}</td><td>{words(rng, 1, 3)}</td></tr></table>",
-        ], [12, 2, 1, 1, 2, 2, 1, 0.5])[0]())
+        ], [12, 2, 1, 1, 2, 2, 3, 0.5])[0]())
     tag = rng.choice(["article", "article", "main", "div", "section"])
     named = f' class="{rng.choice(NAMES["main"])}"' if tag in ("div", "section") or rng.random() < 0.3 else ""
     return f'<{tag}{named} data-label="main">{"".join(body)}</{tag}>'

@@ -25,6 +25,7 @@ def features(block: Block) -> list[str]:
     size = len(text)
     found = {f"in {e.name}" for e in path}
     found |= {f"named {part.lower()}" for e in path if e.words for part in NAME_PART.findall(e.words)}
+    found |= {f"under {'named ' * bool(e.words)}{e.name}" for e in path[-2:-1]}
     found |= {f"leaf {path[-1].name}" if path else "no leaf", f"size {min(size, 1000).bit_length()}", f"linked {4 * min(block.linked, size) // size}"}
     found |= {f"ends {'stop' if text[-1] in '.!?:;,' else 'open'}", f"commas {min(3, text.count(','))}"}
     return sorted(found | {"sign"} if text[0] in "©|»·" else found)
