@@ -30,12 +30,24 @@ def trim_quotes(arr) -> Column:
     return F.transform(_col(arr), lambda x: F.btrim(x, F.lit('"')))
 
 
+def _json_value(depth: int) -> str:
+    """A pattern for one JSON value with up to ``depth`` levels of arrays and objects inside."""
+    text = r'"(?:[^"\\]|\\.)*+"'
+    if not depth:
+        return rf'{text}|[^\s,:"\[\]{{}}]++'
+    inner = rf'(?:{_json_value(depth - 1)}|[\s,:])*+'
+    return rf'{text}|[^\s,:"\[\]{{}}]++|\[{inner}\]|\{{{inner}\}}'
+
+
 def phones_extract(text) -> Column:
-    """Phone numbers of a JSON array text; any other text, ``''`` included, gives ``[]``.
+    """Elements of a JSON array text as they are written, without the quotes around them.
 
-    Only double-quoted JSON is accepted.  A null element becomes the text ``null``,
-    as raw element extraction would give it.
+    Escapes, number formats and ``null`` stay as in the text.  Any text that is not
+    exactly one JSON array with double-quoted strings gives ``[]``.
     """
-    arr = F.from_json(_col(text), "array<string>", {"allowSingleQuotes": "false"})
-    elements = F.transform(arr, lambda x: F.coalesce(x, F.lit("null")))
-    return F.coalesce(trim_quotes(elements), F.array().cast("array<string>"))
+    text = F.trim(_col(text))
+    # Inside another array, text after the first array no longer passes unseen.
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<array<string>>", {"allowSingleQuotes": "false"})
+    valid = text.startswith("[") & (F.size(parsed) == 1) & F.get(parsed, F.lit(0)).isNotNull()
+    elements = F.regexp_extract_all(F.substring(text, F.lit(2), F.length(text) - 2), F.lit(f"({_json_value(3)})"), F.lit(1))
+    return F.when(valid, trim_quotes(elements)).otherwise(F.array().cast("array<string>"))

@@ -143,8 +143,11 @@ def session_totals(records: DataFrame) -> DataFrame:
 
 
 def state_compaction(states: DataFrame, zone: str = WAREHOUSE_ZONE) -> DataFrame:
-    """Merge each session's states within its ingestion day; merged results do not change."""
-    keyed = states.withColumn("ingest_day", day_key("created_at", zone))
+    """Merge each session's states within their ingestion day; merged results do not change.
+
+    States stored with their ``ingest_day`` keep it; otherwise it is the day of ``created_at``.
+    """
+    keyed = states if "ingest_day" in states.columns else states.withColumn("ingest_day", day_key("created_at", zone))
     return merge_states(keyed, ("ingest_day", *SESSION_KEY), keep_created_at=True)
 
 

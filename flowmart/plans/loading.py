@@ -37,14 +37,19 @@ DEFAULT_AS_OF = dt.datetime(2025, 5, 16, tzinfo=MOSCOW)
 DEFAULT_TTL = dt.timedelta(days=3)
 
 
-def append_staging(wh: Warehouse, stg: DataFrame, batch_id: int, zone: str = WAREHOUSE_ZONE) -> None:
+#: The writer that batches belong to unless a job names its own.
+BATCH_WRITER = "batch"
+
+
+def append_staging(wh: Warehouse, stg: DataFrame, batch_id: int, zone: str = WAREHOUSE_ZONE,
+                   writer: str = BATCH_WRITER) -> None:
     """Append raw records to staging, partitioned by Moscow ingestion day, duplicates kept.
 
     Each file is sorted by ``created_at``, so expiry and time-range reads can skip
     row groups by their statistics.
     """
     rows = stg.select(*STAGING_COLUMNS).withColumn("ingest_day", day_key("created_at", zone))
-    wh.append_batch(*STAGING_TABLE, rows, batch_id, partition_by=("ingest_day",), sort_by=("created_at",))
+    wh.append_batch(*STAGING_TABLE, rows, wh.batch_number(writer, batch_id), partition_by=("ingest_day",), sort_by=("created_at",))
 
 
 def read_staging(wh: Warehouse) -> DataFrame | None:
@@ -83,7 +88,7 @@ def quarantine(wh: Warehouse, source: str, rejects: DataFrame, batch_id: int) ->
 
 def load_batch(wh: Warehouse, stg: DataFrame, batch_id: int, mode: str = "deduplicated",
                now: dt.datetime | None = None, zone: str = WAREHOUSE_ZONE,
-               on_error: str = "quarantine") -> DataFrame:
+               on_error: str = "quarantine", writer: str = BATCH_WRITER) -> DataFrame:
     """Load one batch of raw staged records into the record and state layers.
 
     The batch is parsed once: rejects go to quarantine and typed records to the
@@ -93,9 +98,12 @@ def load_batch(wh: Warehouse, stg: DataFrame, batch_id: int, mode: str = "dedupl
     to earlier batches (see ``incremental_states``); in ``as_delivered`` mode every
     record counts.  With ``on_error='fail'`` a batch holding any record whose times
     do not parse stops before writing anything.
+    ``batch_id`` counts the batches of ``writer``; the same batch of the same writer
+    replaces its own rows, and those of other writers stay.
     """
     if on_error not in ("quarantine", "fail"):
         raise ValueError("on_error must be 'quarantine' or 'fail'")
+    batch_id = wh.batch_number(writer, batch_id)
     stamp = F.lit(now or load_clock()).cast("timestamp")
     parsed = normalize.parse_staging_times(stg, zone).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -207,7 +215,7 @@ def compact_states(wh: Warehouse, zone: str = WAREHOUSE_ZONE) -> None:
     if raw is None:
         return
     last_batch = raw.agg(F.max("batch_id")).first()[0]
-    merged = sessions.state_compaction(raw.select(*STATE_COLUMNS), zone)
+    merged = sessions.state_compaction(raw.select(*STATE_COLUMNS, "ingest_day"), zone)
     wh.replace(*STATE_TABLE, merged.withColumn("batch_id", F.lit(last_batch)),
                partition_by=("batch_id", "ingest_day", "idPSX"), sort_by=SESSION_KEY[1:])
 
@@ -215,7 +223,7 @@ def compact_states(wh: Warehouse, zone: str = WAREHOUSE_ZONE) -> None:
 def seed_states(wh: Warehouse, states: DataFrame, batch_id: int, zone: str = WAREHOUSE_ZONE) -> None:
     """Append stored states (for example, those of records already expired) to the state layer."""
     append_states(wh, states.select(*STATE_COLUMNS).withColumn("ingest_day", day_key("created_at", zone)),
-                  batch_id)
+                  wh.batch_number("stored states", batch_id))
 
 
 def warehouse_sessions(wh: Warehouse) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,8 +63,8 @@ def feed_union(spark: SparkSession, root: str, zone: str = WAREHOUSE_ZONE) -> Da
 
 
 def line_rejects(typed: DataFrame) -> DataFrame:
-    """Invalid lines with their file and raw fields, for quarantine."""
-    return typed.where(~F.col("valid")).select("file_uri", "sourceFile", "raw")
+    """Invalid lines with their file, number and raw fields, for quarantine."""
+    return typed.where(~F.col("valid")).select("file_uri", "sourceFile", "line_no", "line", "raw")
 
 
 def publish_messages(typed: DataFrame, zone: str = WAREHOUSE_ZONE) -> DataFrame:
@@ -127,6 +128,8 @@ def last_finished_slot(spark: SparkSession, bookmark_path: str) -> dt.datetime |
     """The slot recorded by the last completed replay, or None."""
     try:
         row = spark.read.parquet(bookmark_path).first()
-    except Exception:
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     return None if row is None else row[0]

@@ -9,26 +9,27 @@ Layers and tables (``<root>/<layer>/<table>``):
 * ``quarantine`` - rejected records with the reason, per source
 
 Appends of an incremental job go to ``batch_id=<n>`` inside the table's current
-version, so a retried batch overwrites exactly its own output and never doubles
+version, ``n`` being the batch's number in the whole warehouse, so a retried batch overwrites exactly its own output and never doubles
 it.  Rewrites (compaction, expiry) read the current version and write a new one,
-then switch the table's version pointer: nothing is overwritten while it is read,
-and emptied partitions simply do not exist in the new version.  The pointer is an
-append-only log of committed lines, so a job lost in the middle of a switch
-leaves the previous version current.  Old versions are left for an operator's
+then switch the table's version: nothing is overwritten while it is read, and
+emptied partitions simply do not exist in the new version.  Switches are entries
+of an append-only log, so a job lost in the middle of one leaves the previous
+version current.  Old versions are left for an operator's
 cleanup.
 """
 
 from __future__ import annotations
 
-import time
+import hashlib
 import uuid
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flowmart import schemas
+from flowmart.plans.commit_log import CommitLog
 
 LAYERS = ("dict", "stg", "ods", "dds", "dm", "quarantine")
 
@@ -78,38 +79,34 @@ class Warehouse:
 
     spark: SparkSession
     root: str
-    # Version pointers this process has read or written; the warehouse has one writer.
-    _versions: dict = field(default_factory=dict, compare=False, repr=False)
 
     def table_dir(self, layer: str, table: str) -> str:
         return f"{self.root.rstrip('/')}/{layer}/{table}"
 
-    def _pointer(self, layer: str, table: str) -> str:
-        return f"{self.table_dir(layer, table)}/_versions"
+    def _versions(self, layer: str, table: str) -> CommitLog:
+        return CommitLog(self.spark, f"{self.table_dir(layer, table)}/_versions")
 
     def current_version(self, layer: str, table: str) -> str | None:
         """Folder of the table's current version, or None before its first write.
 
-        The pointer is an append-only log: every switch commits one more line
-        ``<sequence>\t<folder>``, and the greatest sequence wins.  A switch that
-        fails before its commit leaves the previous version current.
+        Read anew each time, so a reader follows the switches of other processes.
         """
-        key = (layer, table)
-        if key not in self._versions:
-            try:
-                row = self.spark.read.text(self._pointer(layer, table)).agg(F.max("value")).first()
-            except Exception:
-                return None
-            if row is None or row[0] is None:
-                return None
-            self._versions[key] = row[0].split("\t", 1)[1]
-        return self._versions[key]
+        versions = self._versions(layer, table).entries()
+        return f"{self.table_dir(layer, table)}/{versions[-1][1]}" if versions else None
 
     def _switch(self, layer: str, table: str, version: str) -> None:
-        line = f"{time.time_ns():020d}\t{version}"
-        self.spark.createDataFrame([(line,)], "value string").coalesce(1) \
-            .write.mode("append").text(self._pointer(layer, table))
-        self._versions[(layer, table)] = version
+        self._versions(layer, table).add(version.rsplit("/", 1)[1])
+
+    def batch_number(self, writer: str, batch_id: int) -> int:
+        """The warehouse-wide number of a writer's batch; a retried batch gets its number again.
+
+        Writers count their own batches (each stream checkpoint from 0), so their
+        ids alone would make one job overwrite another's rows.
+        """
+        log = CommitLog(self.spark, f"{self.root.rstrip('/')}/_batches")
+        entry = hashlib.sha256(f"{writer}\n{batch_id}".encode()).hexdigest()
+        known = {e: n for n, e in log.entries()}
+        return known[entry] if entry in known else log.add(entry)
 
     def new_version(self, layer: str, table: str) -> str:
         return f"{self.table_dir(layer, table)}/v-{uuid.uuid4().hex[:12]}"
@@ -132,8 +129,8 @@ class Warehouse:
             reader = reader.schema(schema)
         try:
             return reader.parquet(version)
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+        except AnalysisException as err:  # a version without a batch yet has no folder or no file
+            if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
                 return None
             raise
 

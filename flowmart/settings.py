@@ -17,12 +17,11 @@ from pyspark.sql import SparkSession
 MIB = 1 << 20
 
 
-def scale_settings(input_bytes: int, total_cores: int, target_partition_bytes: int = 256 * MIB,
-                   max_partitions: int = 200_000) -> dict[str, str]:
+def scale_settings(input_bytes: int, total_cores: int, target_partition_bytes: int = 256 * MIB) -> dict[str, str]:
     """Settings for jobs reading about ``input_bytes`` of Parquet on ``total_cores`` cores."""
     partitions = max(2 * total_cores, math.ceil(input_bytes / target_partition_bytes))
     return {
-        "spark.sql.shuffle.partitions": str(min(partitions, max_partitions)),
+        "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.files.maxPartitionBytes": str(128 * MIB),
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",

@@ -5,8 +5,8 @@ a space and colons.  Hadoop's checksumming local file system rejects such
 names, so local reads use the raw local file system (the two ``fs.file`` options
 only affect ``file:`` paths).  Directories are listed by Spark, in parallel,
 with ``pathGlobFilter`` and ``recursiveFileLookup``; a ``*`` in the path itself
-would not match these names.  Files are read as text lines, so every field is
-exactly the text between delimiters, and columns bind to each file's header.
+would not match these names.  Every field is exactly the text between delimiters,
+and columns bind to each file's own first line.
 """
 
 from __future__ import annotations
@@ -37,43 +37,37 @@ def list_files(spark: SparkSession, root: str, glob: str = "psx_*") -> DataFrame
 
 
 def _lines(reader, root: str, ext: str) -> DataFrame:
-    return (
-        reader.options(**FS_OPTIONS).option("pathGlobFilter", f"psx_*.{ext}").text(root)
-        .select(decoded_file_name().alias("sourceFile"), F.col("_metadata.file_path").alias("file_uri"),
-                F.col("value").alias("line"))
-    )
+    """Every line after a file's first one, with its number and that first line as ``header``.
+
+    A file is read as one row, since only its first line tells what its columns are;
+    a log file covers ten minutes of one switch.
+    """
+    files = reader.options(**FS_OPTIONS).option("pathGlobFilter", f"psx_*.{ext}").text(root, wholetext=True)
+    lines = F.split(F.regexp_replace("value", "\n$", ""), "\n", -1)
+    return files.select(
+        decoded_file_name().alias("sourceFile"), F.col("_metadata.file_path").alias("file_uri"), lines.alias("lines"),
+    ).select(
+        "sourceFile", "file_uri", F.get("lines", F.lit(0)).alias("header"), F.posexplode("lines").alias("line_no", "line"),
+    ).where("line_no > 0")
 
 
 def bind_fields(lines: DataFrame, ext: str) -> DataFrame:
-    """Raw lines of one dialect's files bound to their file's header names.
-
-    A file's header is its line whose fields are all column names; every other
-    line is a data line.  Each field is the text between delimiters, a trailing
-    ``\\r`` removed; an empty or missing field is null.  ``well_formed`` says
-    whether the line has as many fields as the header.  When every header is the
-    standard one, fields bind by position and no line moves; otherwise each line
-    is joined to its file's header.
+    """Raw lines of one dialect's files bound to their own file's header.
+
+    Each field is the text between delimiters, a trailing ``\\r`` removed; an empty
+    or missing field is null, as is a column that the header lacks.  Columns may
+    come in any order and beside others, and the duration column may be spelt
+    ``Duartion`` or ``Duration``.  ``well_formed`` says whether the line has as many
+    fields as the header.
     """
-    text = F.regexp_replace(F.col("line"), "\r$", "")
-    names = F.array(*[F.lit(c) for c in LOG_COLUMNS])
-    split = lines.withColumn("fields", F.split(text, "\\|" if ext == "txt" else ",", -1))
-    is_header = F.size(F.array_except(F.col("fields"), names)) == 0
-    headers = split.where(is_header)
-    data = split.where(~is_header)
-    standard = headers.where(~F.coalesce(F.col("fields") == names, F.lit(False))).limit(1).count() == 0
-    if standard:
-        width = F.lit(len(LOG_COLUMNS))
-        cols = {name: F.get(F.col("fields"), i) for i, name in enumerate(LOG_COLUMNS)}
-        bound = data
-    else:
-        h = headers.select(F.col("file_uri").alias("_hf"), F.col("fields").alias("_header"))
-        bound = data.join(h, data["file_uri"] == h["_hf"], "left")
-        width = F.size("_header")
-        cols = {name: F.get(F.col("fields"), (F.array_position(F.col("_header"), name) - 1).cast("int"))
-                for name in LOG_COLUMNS}
-    return bound.select(
-        "sourceFile", "file_uri", *[F.nullif(c, F.lit("")).alias(n) for n, c in cols.items()],
-        (F.size("fields") == width).alias("well_formed"))
+    delimiter = "\\|" if ext == "txt" else ","
+    fields = lambda line: F.split(F.regexp_replace(line, "\r$", ""), delimiter, -1)
+    names = F.transform(fields("header"), lambda n: F.when(n == "Duration", "Duartion").otherwise(n))
+    split = lines.withColumn("names", names).withColumn("fields", fields("line"))
+    field = lambda name: F.get("fields", (F.array_position("names", F.lit(name)) - 1).cast("int"))
+    return split.select(
+        "sourceFile", "file_uri", "line_no", "line", *[F.nullif(field(n), F.lit("")).alias(n) for n in LOG_COLUMNS],
+        (F.size("fields") == F.size("names")).alias("well_formed"))
 
 
 def scan_logs(spark: SparkSession, root: str, ext: str) -> DataFrame:

@@ -71,6 +71,8 @@ def test_parse_day_first_gives_wall_time(spark):
     ('["+7-900","+8-901"]', ["+7-900", "+8-901"]),
     ('["+7-900", null]', ["+7-900", "null"]),
     ("[]", []), ("", []), ("junk", []), ('{"a":1}', []), ("['+7-900']", []), (None, []),
+    (r'["a\"b\u0041", 1.50, {"k": ["x", 2]}]', [r'a\"b\u0041', "1.50", '{"k": ["x", 2]}']),
+    ('["a"] x', []), ('["a"],["b"]', []), ('["a"', []),
 ])
 def test_phones_extract(spark, text, expected):
     assert one(spark, phones_extract("v"), text) == expected
@@ -98,5 +100,5 @@ def test_scale_settings_grow_with_input():
     small = scale_settings(10 << 20, total_cores=8)
     large = scale_settings(100 << 40, total_cores=8000)
     assert small["spark.sql.shuffle.partitions"] == "16"
-    assert int(large["spark.sql.shuffle.partitions"]) == 200_000
+    assert int(large["spark.sql.shuffle.partitions"]) == (100 << 40) // (256 << 20)
     assert large["spark.sql.adaptive.skewJoin.enabled"] == "true"

@@ -103,3 +103,15 @@ def test_file_scan_binds_by_header_name_and_keeps_text(spark):
     assert [(r.IdSession, r.IdPSX, r.Duartion, r.well_formed) for r in rows] == \
         [('"2"', "0", "300", True), ("1", "0", "300", True), (None, None, None, False)]
     assert rows[1].sourceFile == "psx_66.1_2025-05-12 00:10:00.txt"
+
+
+def test_each_file_binds_to_its_own_first_line(spark, tmp_path):
+    """Made-up files: a corrected spelling with a further column, and a header that is repeated."""
+    from flowmart.sources import logfiles
+    spelt = ["Note", *HEADER[:5], "Duration", *HEADER[6:]]
+    (tmp_path / "psx_66.1_2025-05-12 00:10:00.txt").write_text("|".join(spelt) + "\nx|1|0|7|12-05-2025 00:01:00||300|15|81\n")
+    (tmp_path / "psx_66.2_2025-05-12 00:10:00.txt").write_text("\n".join(["|".join(HEADER)] * 2 + ["2|1|7|12-05-2025 00:01:00||301|16|82"]))
+    (tmp_path / "psx_66.3_2025-05-12 00:10:00.txt").write_text("")
+    rows = sorted(logfiles.scan_logs(spark, str(tmp_path), "txt").collect(), key=lambda r: (r.sourceFile, r.line_no))
+    assert [(r.line_no, r.IdSession, r.Duartion, r.UpTx, r.DownTx, r.well_formed) for r in rows] == [
+        (1, "1", "300", "15", "81", True), (1, "IdSession", "Duartion", "UpTx", "DownTx", True), (2, "2", "301", "16", "82", True)]

@@ -11,7 +11,10 @@ from flowmart.config import RECORD_KEY
 from flowmart.functions.times import day_key
 from flowmart.operators import normalize, sessions
 from flowmart.plans import loading
+from flowmart.plans.commit_log import CommitLog
+from flowmart.plans.warehouse import Warehouse
 from flowmart.sources import tables
+from flowmart.streaming import jobs
 from tests.frames import diff, plan_text, spark_rows
 
 
@@ -125,3 +128,44 @@ def test_a_new_reader_sees_the_latest_version(spark, sf001):
     latest = wh.current_version(*STATE_TABLE)
     assert latest != first
     assert Warehouse(spark, wh.root).current_version(*STATE_TABLE) == latest
+
+
+def test_streams_and_batches_keep_each_others_rows(spark, sf0001, tmp_path):
+    """Bootstrap, two streams with their own checkpoints and a retried batch add up to one result."""
+    stg = tables.staging(spark, sf0001).cache()
+    parts = stg.randomSplit([1.0, 1.0, 1.0], seed=3)
+    wh = Warehouse(spark, f"{tmp_path}/wh")
+    loading.bootstrap(wh, parts[0])
+    for n in (1, 2):
+        parts[n].coalesce(1).write.parquet(f"{tmp_path}/in{n}")
+        jobs.stream_sessions(wh, jobs.staging_stream(spark, f"{tmp_path}/in{n}"), checkpoint=f"{tmp_path}/checkpoint{n}")
+    loading.load_batch(wh, parts[0], batch_id=0)
+    got = loading.warehouse_sessions(Warehouse(spark, wh.root)).drop("endSession")
+    want = sessions.session_finalize(normalize.ods_normalize(stg)).drop("endSession")
+    assert got.exceptAll(want.select(got.columns)).count() == 0 and got.count() == want.count()
+
+
+def test_version_log_failures_are_raised_and_other_readers_follow(spark, tmp_path, monkeypatch):
+    wh, reader = Warehouse(spark, f"{tmp_path}/wh"), Warehouse(spark, f"{tmp_path}/wh")
+    assert reader.read("dict", "any") is None
+    for n in (3, 5):
+        wh.replace("dict", "any", spark.range(n))
+        assert reader.read("dict", "any").count() == n
+
+    def broken(self):
+        raise TimeoutError("storage does not answer")
+
+    monkeypatch.setattr(CommitLog, "entries", broken)
+    with pytest.raises(TimeoutError):
+        wh.append_batch("dict", "any", spark.range(1), 7)
+    monkeypatch.undo()
+    assert reader.read("dict", "any").count() == 5
+
+
+def test_compaction_keeps_the_stored_ingestion_day(spark, sf0001, tmp_path):
+    wh = Warehouse(spark, f"{tmp_path}/wh")
+    loading.load_batch(wh, tables.staging(spark, sf0001), batch_id=0)
+    days = lambda: {r[0] for r in loading.read_states(wh).select("ingest_day").distinct().collect()}
+    before = days()
+    loading.compact_states(wh)
+    assert days() == before and len(before) > 1
