@@ -91,8 +91,8 @@ def load_batch(wh: Warehouse, stg: DataFrame, batch_id: int, mode: str = "dedupl
                on_error: str = "quarantine", writer: str = BATCH_WRITER) -> DataFrame:
     """Load one batch of raw staged records into the record and state layers.
 
-    The batch is parsed once: rejects go to quarantine and typed records to the
-    record layer, both from the same persisted parse; the states are then built
+    The batch is parsed once: rejects go to quarantine and typed records, one per key
+    in ``deduplicated`` mode, to the record layer, both from the same persisted parse; the states are then built
     from the typed records just written.  Returns the batch's session states.  In
     ``deduplicated`` mode the states hold each record key's contribution relative
     to earlier batches (see ``incremental_states``); in ``as_delivered`` mode every
@@ -113,13 +113,15 @@ def load_batch(wh: Warehouse, stg: DataFrame, batch_id: int, mode: str = "dedupl
             if bad:
                 raise ValueError(f"batch {batch_id}: staged record does not parse: {bad[0].asDict()}")
         quarantine(wh, "staging", rejects, batch_id)
-        append_records(wh, normalize.typed_of(parsed), batch_id, zone)
+        typed = normalize.typed_of(parsed)
+        append_records(wh, sessions.latest_record_dedup(typed) if mode == "deduplicated" else typed, batch_id, zone)
     finally:
         parsed.unpersist()
     records = wh.read(*RECORD_TABLE)
     batch = records.where(F.col("batch_id") == batch_id).select(*RECORD_COLUMNS, "start_day")
     if mode == "deduplicated":
-        previous = records.where(F.col("batch_id") < batch_id).select(*RECORD_COLUMNS, "start_day")
+        earlier = any(n < batch_id for n in wh.batches(*RECORD_TABLE))
+        previous = records.where(F.col("batch_id") < batch_id).select(*RECORD_COLUMNS, "start_day") if earlier else None
         states = sessions.incremental_states(batch, previous, zone)
     else:
         states = sessions.session_partials(batch, zone, mode="as_delivered")
@@ -167,7 +169,9 @@ def bucketed_states(spark: SparkSession, states: DataFrame, location: str, bucke
     return spark.table(f"{database}.{table}")
 
 
-def subscriber_bucketing(spark: SparkSession, folder: str, buckets: int = 16) -> DataFrame:
+def subscriber_bucketing(spark: SparkSession, folder: str, buckets: int | None = None) -> DataFrame:
+    """States bucketed by line; by default in as many buckets as shuffles have partitions, which grow with the input."""
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     location = fresh_folder(spark, "subscriber-bucketing")
     return bucketed_states(spark, tables.session_states(spark, folder), location, buckets)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from flowmart.config import BIT_SWITCHES, WAREHOUSE_ZONE
@@ -70,6 +72,10 @@ def unit_normalization(spark: SparkSession, folder: str) -> DataFrame:
     return normalize.unit_normalization(tables.staging(spark, folder))
 
 
-def ingest_timestamp(spark: SparkSession, folder: str, now=None) -> DataFrame:
-    """Staged records with a missing ``created_at`` stamped with ``now`` (default: the query time)."""
+#: The load time that stamps staged records without one, so that a rerun gives the same rows.
+LOAD_TIME = dt.datetime(2025, 5, 20, tzinfo=dt.timezone.utc)
+
+
+def ingest_timestamp(spark: SparkSession, folder: str, now: dt.datetime = LOAD_TIME) -> DataFrame:
+    """Staged records with a missing ``created_at`` stamped with ``now``."""
     return normalize.ingest_timestamp(tables.staging(spark, folder), now)

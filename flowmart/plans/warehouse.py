@@ -148,6 +148,16 @@ class Warehouse:
         version = self.ensure_version(layer, table)
         clustered_write(df, f"{version}/batch_id={batch_id}", partition_by, sort_by, mode="overwrite")
 
+    def batches(self, layer: str, table: str) -> list[int]:
+        """Numbers of the batches that the table's current version holds."""
+        hadoop, version = self.spark._jvm.org.apache.hadoop.fs, self.current_version(layer, table)
+        folder = hadoop.Path(version) if version else None
+        files = folder.getFileSystem(self.spark._jsc.hadoopConfiguration()) if folder else None
+        if files is None or not files.exists(folder):
+            return []
+        names = [f.getPath().getName() for f in files.listStatus(folder)]
+        return sorted(int(n.removeprefix("batch_id=")) for n in names if n.startswith("batch_id="))
+
     def register(self, layer: str, table: str) -> None:
         """Expose the table's current version to SQL as ``<layer>.<table>``.
 

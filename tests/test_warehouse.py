@@ -169,3 +169,5 @@ def test_compaction_keeps_the_stored_ingestion_day(spark, sf0001, tmp_path):
     before = days()
     loading.compact_states(wh)
     assert days() == before and len(before) > 1
+    records = loading.read_records(wh)
+    assert records.count() == records.select(*RECORD_KEY).distinct().count()
