@@ -14,6 +14,8 @@ from flowmart.workspace import shared_folder
 TRIED, PASSES = 33, 5
 #: Documents whose order within a source is settled together.
 BUCKET_DOCUMENTS = 1000
+#: Up to this many sources their weights are sent to every task (about 10 MB); beyond it, they are joined by a shuffle.
+SENT_SOURCES = 100_000
 ADDED = ("epoch", "block", "shuffle_key")
 
 
@@ -85,6 +87,8 @@ def mix(docs: DataFrame, tokens: Column, max_repeats: float | None = None, min_e
     repeats = F.when(F.col("size") > 0, raw / F.lit(total or 1.0) * tokens_read / F.col("size")).otherwise(1.0)
     plan = sizes.select("name", "size", F.ceil(F.col("documents") / BUCKET_DOCUMENTS).alias("buckets"), F.round(repeats, 9).alias("repeats"))
 
+    plan = F.broadcast(plan) if sizes.count() <= SENT_SOURCES else plan  # spares a shuffle on a source that may hold most rows
+
     epochs = F.explode(F.sequence(F.lit(0), F.greatest(F.ceil("repeats").cast("int"), F.lit(1)) - 1)).alias("epoch")
     read = rows.join(plan, "name").select("*", epochs).withColumn("shuffle_key", F.xxhash64(F.lit(seed), "epoch", "name", "id"))
     read = read.withColumn("bucket", F.pmod("shuffle_key", "buckets"))

@@ -44,7 +44,9 @@ def test_entropy_target_and_budget(docs):
     assert mixed.agg(F.sum("n")).first()[0] == pytest.approx(9000, rel=0.02)
 
 
-def test_odd_rows(spark):
+@pytest.mark.parametrize("sent", [0, 100_000])
+def test_odd_rows(spark, monkeypatch, sent):
+    monkeypatch.setattr(mixing, "SENT_SOURCES", sent)
     rows = [(1, None, 5), (1, None, 5), (None, "", 3), (2, "a", 0), (3, "b", 0), (4, "b", 9)]
     docs = spark.createDataFrame(rows, "doc_id long, source string, n long").withColumn("block", F.lit("old")).withColumn("tokens", F.lit(1))
     got = mixing.mix(docs, F.col("n"), max_repeats=1.0)
