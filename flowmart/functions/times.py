@@ -101,10 +101,20 @@ def day_key(ts, zone: str = WAREHOUSE_ZONE) -> Column:
     since the epoch of the shifted value are the local date.
     """
     local_micros = F.unix_micros(F.from_utc_timestamp(_col(ts), zone))
-    day = F.date_from_unix_date(F.floor(local_micros / _MICROS_PER_DAY).cast("int"))
+    return day_key_of_date(F.date_from_unix_date(F.floor(local_micros / _MICROS_PER_DAY).cast("int")))
+
+
+def day_key_of_date(day) -> Column:
+    """The ``yyyyMMdd`` integer of a date."""
     return (F.year(day) * 10000 + F.month(day) * 100 + F.dayofmonth(day)).cast("int")
 
 
+def day_start(ts, zone: str = WAREHOUSE_ZONE) -> Column:
+    """The instant at which an instant's calendar day begins in ``zone``."""
+    local_micros = F.unix_micros(F.from_utc_timestamp(_col(ts), zone))
+    return F.to_utc_timestamp(F.timestamp_micros(local_micros - F.pmod(local_micros, F.lit(_MICROS_PER_DAY))), zone)
+
+
 def time_rebase(ts, shift_seconds: int) -> Column:
     """Shift an instant by a fixed number of seconds; null stays null."""
     return _col(ts) + F.make_dt_interval(secs=F.lit(shift_seconds))

@@ -8,11 +8,11 @@ top-k merge instead of a global sort.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowmart.config import RECORD_KEY, SESSION_KEY, WAREHOUSE_ZONE
-from flowmart.functions.times import day_key
+from flowmart.functions.times import day_key, day_key_of_date, day_start, slot_from_name
 
 _TRAFFIC = ("duration", "upTx", "downTx")
 
@@ -162,10 +162,6 @@ def hour_key(ts, zone: str = WAREHOUSE_ZONE):
     return (day_key_of_date(day) * 100 + F.pmod(hours, F.lit(24))).cast("long")
 
 
-def day_key_of_date(day):
-    return F.year(day) * 10000 + F.month(day) * 100 + F.dayofmonth(day)
-
-
 def hourly_switch_load(sessions: DataFrame, zone: str = WAREHOUSE_ZONE) -> DataFrame:
     """Per Moscow start hour and switch: sessions started, closed, seconds and bytes."""
     return (
@@ -198,3 +194,117 @@ def open_session_backlog(sessions: DataFrame) -> DataFrame:
              F.min("startSession").alias("oldest_start"),
              *_sums(*_TRAFFIC))
     )
+
+
+def slot_traffic(latest: DataFrame, zone: str = WAREHOUSE_ZONE) -> DataFrame:
+    """Per ten-minute slot and switch: bytes, active lines, sessions, last arrival and the slots missing before it.
+
+    ``latest`` are deduplicated records; a slot is that of the record's source file.
+    Records whose file names no slot form one row per switch with a null slot.
+    Lines and sessions are counted in steps, so that a busy slot never meets in one task.
+    """
+    per_session = (
+        latest.withColumn("slot", slot_from_name("sourceFile", zone))
+        .groupBy("slot", "idPSX", "idSubscriber", "idSession")
+        .agg(*_sums("upTx", "downTx"), F.max("created_at").alias("last_arrival"))
+    )
+    per_line = per_session.groupBy("slot", "idPSX", "idSubscriber").agg(
+        *_sums("upTx", "downTx"), F.count(F.lit(1)).alias("sessions"), F.max("last_arrival").alias("last_arrival"))
+    slots = per_line.groupBy("slot", "idPSX").agg(
+        *_sums("upTx", "downTx"), F.count(F.lit(1)).alias("subscribers"),
+        F.sum("sessions").alias("sessions"), F.max("last_arrival").alias("last_arrival"))
+    earlier = F.lag("slot").over(Window.partitionBy("idPSX", F.col("slot").isNull()).orderBy("slot"))
+    elapsed = F.unix_seconds("slot") - F.unix_seconds(earlier)
+    return slots.withColumn("missing_slots", F.when(
+        elapsed.isNotNull(), F.greatest(F.floor(elapsed / 600) - 1, F.lit(0)).cast("long")))
+
+
+def open_session_age(arrivals: DataFrame) -> DataFrame:
+    """Open sessions per switch by the time since their last record.
+
+    ``arrivals`` are all sessions with their ``last_arrival``; ages are measured from
+    the latest arrival of any session, not from the clock.
+    """
+    as_of = arrivals.agg(F.max("last_arrival")).scalar()
+    hours = (F.unix_micros(as_of) - F.unix_micros("last_arrival")) / 3_600_000_000
+    bucket = (F.when(hours < 1, "<1h").when(hours < 6, "1h-6h").when(hours < 24, "6h-24h")
+              .when(hours < 72, "1d-3d").otherwise(">=3d"))
+    return (
+        arrivals.where(F.col("endSession").isNull())
+        .groupBy("idPSX", bucket.alias("age_bucket"))
+        .agg(F.count(F.lit(1)).alias("sessions"))
+    )
+
+
+def peak_concurrent_sessions(sessions: DataFrame, zone: str = WAREHOUSE_ZONE) -> DataFrame:
+    """Per Moscow day and switch: the most sessions running at one instant, and the first such instant.
+
+    A session runs from its start up to its end; an open one for its duration so far.
+    Starts and ends are first netted per instant.  A day then holds at most one row per
+    second and switch, and begins with the sessions carried over from the days before.
+    """
+    end = F.coalesce("endSession", F.timestamp_seconds(F.unix_seconds("startSession") + F.col("duration")))
+    marks = F.array(
+        F.struct(F.col("startSession").alias("at"), F.lit(1).alias("step"), F.lit(True).alias("starts")),
+        F.struct(end.alias("at"), F.lit(-1).alias("step"), F.lit(False).alias("starts")),
+        F.struct(day_start("startSession", zone).alias("at"), F.lit(0).alias("step"), F.lit(False).alias("starts")))
+    instants = (
+        sessions.where(end > F.col("startSession")).select("idPSX", F.inline(marks))
+        .groupBy("idPSX", "at").agg(F.sum("step").alias("step"), F.max("starts").alias("starts"))
+        .withColumn("day", day_key("at", zone))
+    )
+    earlier_days = Window.partitionBy("idPSX").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        instants.groupBy("idPSX", "day").agg(F.sum("step").alias("net"))
+        .select("idPSX", "day", F.coalesce(F.sum("net").over(earlier_days), F.lit(0)).alias("carried"))
+    )
+    so_far = Window.partitionBy("idPSX", "day").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    running = instants.withColumn("running", F.sum("step").over(so_far)).join(carried, ["idPSX", "day"])
+    best = F.max(F.struct(F.col("running") + F.col("carried"), -F.unix_micros("at")))
+    return (
+        running.groupBy("day", "idPSX").agg(best.alias("_b"), F.max("starts").alias("starts")).where("starts")
+        .select("day", "idPSX", F.col("_b.col1").alias("peak"), F.timestamp_micros(-F.col("_b.col2")).alias("peak_at"))
+    )
+
+
+def subscriber_traffic_spikes(usage: DataFrame, factor: int = 10, min_days: int = 4) -> DataFrame:
+    """Days on which a line carried more than ``factor`` times its usual traffic.
+
+    ``usage`` has one row per line and day.  Usual is the line's own median day (the
+    lower of two middle ones); lines with fewer than ``min_days`` days are too new to judge.
+    """
+    line = Window.partitionBy("idSubscriber")
+    ranked = usage.select(
+        "idSubscriber", "day", (F.col("upTx") + F.col("downTx")).alias("total"),
+    ).withColumns({
+        "days": F.count(F.lit(1)).over(line),
+        "rank": F.row_number().over(line.orderBy("total")),
+    })
+    middle = F.when(F.col("rank") == F.floor((F.col("days") + 1) / 2), F.col("total"))
+    return (
+        ranked.withColumn("usual", F.max(middle).over(line))
+        .where((F.col("days") >= min_days) & (F.col("total") > 0) & (F.col("total") > factor * F.col("usual")))
+        .select("idSubscriber", "day", "total", "usual")
+    )
+
+
+def dimension_integrity(lines: DataFrame, clients: DataFrame, persons: DataFrame,
+                        companies: DataFrame, plans: DataFrame) -> DataFrame:
+    """Broken references between the lookups, one row per problem and id.
+
+    Lines whose client is unknown, clients whose tariff is unknown, and clients with
+    a name neither as a person nor as a company.
+    """
+    def found(df: DataFrame, problem: str, key: str, target) -> DataFrame:
+        return df.select(F.lit(problem).alias("problem"), F.col(key).cast("string").alias("id"),
+                         target.cast("string").alias("target"))
+
+    named = persons.select("userId", "name").unionByName(companies.select("userId", "name")).where("name <> ''")
+    known_plans = plans.select(F.col("id").cast("long").alias("idPlan"))
+    return (
+        found(lines.join(clients.select(F.col("userId").alias("idClient")), "idClient", "left_anti"),
+              "line_without_client", "idOnPSX", F.col("idClient"))
+        .unionByName(found(clients.join(known_plans, "idPlan", "left_anti"),
+                           "client_without_plan", "userId", F.col("idPlan")))
+        .unionByName(found(clients.join(named, "userId", "left_anti"), "client_without_name", "userId", F.lit(None)))
+    )

@@ -12,11 +12,12 @@ record key (a redelivery storm) or a hot session is combined before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowmart.config import DELIVERY_ORDER, END_ORDER, RECORD_KEY, SESSION_KEY, WAREHOUSE_ZONE
-from flowmart.functions.times import day_key
+from flowmart.functions.times import day_key, day_key_of_date
+from flowmart.schemas import END_STRUCT
 
 MODES = ("deduplicated", "as_delivered")
 
@@ -119,6 +120,73 @@ def session_finalize(records: DataFrame, states: DataFrame | None = None, mode:
     return finalize(merge_states(parts))
 
 
+def session_arrivals(records: DataFrame, states: DataFrame) -> DataFrame:
+    """Final sessions with ``last_arrival``, the latest ingestion of any of their records or states.
+
+    The winning delivery of a record is its latest one, so its ``created_at`` also
+    stands for the deliveries it replaced.
+    """
+    parts = record_states(latest_record_dedup(records))
+    merged = merge_states(parts.unionByName(states.select(*parts.columns)), keep_created_at=True)
+    return merged.withColumns({"endSession": F.col("endSession.endSession"), "last_arrival": F.col("created_at")}) \
+                 .drop("created_at")
+
+
+def session_changes(records: DataFrame, states: DataFrame, zone: str = WAREHOUSE_ZONE) -> DataFrame:
+    """Per ingestion day, the sessions that are new or whose merged values changed, with their values after it.
+
+    A record counts from the day it arrives until a later delivery replaces it, so
+    each day adds the difference to the delivery before.  An end that is replaced
+    later holds only for the days in between; all others hold from their day on.
+    Both windows see one row per day of a record or session, however often it was
+    delivered.
+    """
+    bid = F.struct(*DELIVERY_ORDER)
+    versions = (
+        records.groupBy(*RECORD_KEY, day_key("created_at", zone).alias("day"))
+        .agg(F.max(F.when(F.col("valid"), bid) if "valid" in records.columns else bid).alias("_w"))
+        .where(F.col("_w").isNotNull())
+    )
+    of_record = Window.partitionBy(*RECORD_KEY).orderBy("day")
+    versions = versions.select(
+        *RECORD_KEY, "day", "_w.*", F.lag("_w").over(of_record).alias("_before"),
+        F.lead("day").over(of_record).alias("_replaced"))
+
+    def gain(c: str) -> Column:
+        return (F.col(c).cast("long") - F.coalesce(F.col(f"_before.{c}").cast("long"), F.lit(0))).alias(c)
+
+    replaced = F.col("_replaced").isNotNull()
+    no_end = F.lit(None).cast(END_STRUCT)
+    arrived = versions.select(
+        *SESSION_KEY, "day", "startSession", F.when(~replaced, end_candidate()).alias("lasting"),
+        no_end.alias("passing"), gain("duration"), gain("upTx"), gain("downTx"))
+    last_day = F.date_sub(F.to_date(F.col("_replaced").cast("string"), "yyyyMMdd"), 1)
+    days = F.sequence(F.to_date(F.col("day").cast("string"), "yyyyMMdd"), last_day)
+    none = F.lit(0).cast("long")
+    passing = versions.where(replaced & F.col("endSession").isNotNull()).select(
+        *SESSION_KEY, F.explode(days).alias("_date"), "startSession", end_candidate().alias("passing")).select(
+        *SESSION_KEY, day_key_of_date("_date").alias("day"), "startSession", no_end.alias("lasting"), "passing",
+        none.alias("duration"), none.alias("upTx"), none.alias("downTx"))
+    stored = states.select(
+        *SESSION_KEY, day_key("created_at", zone).alias("day"), "startSession", F.col("endSession").alias("lasting"),
+        no_end.alias("passing"), "duration", "upTx", "downTx")
+    daily = arrived.unionByName(passing).unionByName(stored).groupBy(*SESSION_KEY, "day").agg(
+        F.min("startSession").alias("startSession"), F.max("lasting").alias("lasting"), F.max("passing").alias("passing"),
+        *[F.sum(c).alias(c) for c in ("duration", "upTx", "downTx")])
+
+    of_session = Window.partitionBy(*SESSION_KEY).orderBy("day")
+    so_far = of_session.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    after = daily.select(
+        "day", *SESSION_KEY, F.min("startSession").over(so_far).alias("startSession"),
+        F.greatest(F.max("lasting").over(so_far), F.col("passing"))["endSession"].alias("endSession"),
+        *[F.sum(c).over(so_far).alias(c) for c in ("duration", "upTx", "downTx")])
+    values = F.struct("startSession", "endSession", "duration", "upTx", "downTx")
+    before = F.lag(values).over(of_session)
+    change = F.when(before.isNull(), "new").when(~before.eqNullSafe(values), "changed")
+    return after.withColumn("change", change).where(F.col("change").isNotNull()).select(
+        "day", *SESSION_KEY, "change", "startSession", "endSession", "duration", "upTx", "downTx")
+
+
 def session_start(records: DataFrame) -> DataFrame:
     """Earliest start of each session."""
     return records.groupBy(*SESSION_KEY).agg(F.min("startSession").alias("startSession"))

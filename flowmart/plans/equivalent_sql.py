@@ -651,3 +651,110 @@ SELECT idPSX, count(*) AS open_sessions, min(startSession) AS oldest_start,
        CAST(sum(downTx) AS BIGINT) AS downTx
 FROM ({SESSION_FINALIZE}) WHERE endSession IS NULL GROUP BY idPSX
 """
+
+SLOT_TRAFFIC = f"""
+WITH r AS (SELECT *, {_SLOT.format(p='sourceFile')} AS slot FROM ({LATEST_RECORDS})),
+g AS (
+  SELECT slot, idPSX, CAST(sum(upTx) AS BIGINT) AS upTx, CAST(sum(downTx) AS BIGINT) AS downTx,
+         count(DISTINCT idSubscriber) AS subscribers, count(DISTINCT (idSession, idSubscriber)) AS sessions,
+         max(created_at) AS last_arrival
+  FROM r GROUP BY slot, idPSX
+)
+SELECT *, (SELECT greatest(CAST(floor((epoch(g.slot) - epoch(max(p.slot))) / 600) AS BIGINT) - 1, 0)
+           FROM g p WHERE p.idPSX = g.idPSX AND p.slot < g.slot HAVING max(p.slot) IS NOT NULL) AS missing_slots
+FROM g
+"""
+
+OPEN_SESSION_AGE = f"""
+WITH a AS (
+  SELECT idPSX, idSession, idSubscriber, created_at FROM ({TYPED_RECORDS})
+  UNION ALL SELECT idPSX, idSession, idSubscriber, created_at FROM session_states
+),
+last AS (SELECT idPSX, idSession, idSubscriber, max(created_at) AS t FROM a GROUP BY ALL),
+aged AS (
+  SELECT idPSX, (SELECT max(created_at) FROM a) - t AS age
+  FROM last JOIN ({SESSION_FINALIZE}) s USING (idPSX, idSession, idSubscriber) WHERE s.endSession IS NULL
+)
+SELECT idPSX, CASE WHEN age < INTERVAL 1 HOUR THEN '<1h' WHEN age < INTERVAL 6 HOUR THEN '1h-6h'
+                   WHEN age < INTERVAL 24 HOUR THEN '6h-24h' WHEN age < INTERVAL 72 HOUR THEN '1d-3d'
+                   ELSE '>=3d' END AS age_bucket, count(*) AS sessions
+FROM aged GROUP BY ALL
+"""
+
+# Every session as merged after each day of arrival, from all rows up to that day, compared with the day before.
+SESSION_CHANGE_FEED = f"""
+WITH typed AS (SELECT *, {_day('created_at')} AS day FROM ({TYPED_RECORDS})),
+stored AS (SELECT *, {_day('created_at')} AS day FROM session_states),
+days AS (SELECT day, row_number() OVER (ORDER BY day) AS n FROM (SELECT day FROM typed UNION SELECT day FROM stored)),
+ranked AS (
+  SELECT t.* EXCLUDE (day), days.n, row_number() OVER (
+    PARTITION BY n, idPSX, sourceFile, idSubscriber, idSession, startSession
+    ORDER BY created_at DESC, upTx DESC, downTx DESC, duration DESC, endSession DESC NULLS LAST) AS rn
+  FROM typed t JOIN days ON t.day <= days.day
+),
+parts AS (
+  SELECT n, idPSX, idSession, idSubscriber, startSession, {_END_STRUCT} AS e,
+         CAST(duration AS BIGINT) AS duration, upTx, downTx
+  FROM ranked WHERE rn = 1
+  UNION ALL
+  SELECT n, idPSX, idSession, idSubscriber, startSession,
+         CASE WHEN endSession IS NOT NULL THEN
+           {{'created_at': endSession.created_at, 'sourceFile': endSession.sourceFile,
+            'startSession': endSession.startSession, 'endSession': endSession.endSession}} END,
+         duration, upTx, downTx
+  FROM stored s JOIN days ON s.day <= days.day
+),
+merged AS (
+  SELECT n, idPSX, idSession, idSubscriber, min(startSession) AS startSession, max(e).endSession AS endSession,
+         CAST(sum(duration) AS BIGINT) AS duration, CAST(sum(upTx) AS BIGINT) AS upTx, CAST(sum(downTx) AS BIGINT) AS downTx
+  FROM parts GROUP BY n, idPSX, idSession, idSubscriber
+)
+SELECT days.day, a.idPSX, a.idSession, a.idSubscriber, CASE WHEN b.n IS NULL THEN 'new' ELSE 'changed' END AS change,
+       a.startSession, a.endSession, a.duration, a.upTx, a.downTx
+FROM merged a JOIN days ON a.n = days.n
+LEFT JOIN merged b ON b.n = a.n - 1 AND b.idPSX = a.idPSX AND b.idSession = a.idSession AND b.idSubscriber = a.idSubscriber
+WHERE b.n IS NULL OR (a.startSession, a.endSession, a.duration, a.upTx, a.downTx)
+      IS DISTINCT FROM (b.startSession, b.endSession, b.duration, b.upTx, b.downTx)
+"""
+
+# Running sessions counted at each day's midnight and at each start, the only instants where a peak can begin.
+PEAK_CONCURRENT_SESSIONS = f"""
+WITH s AS (
+  SELECT idPSX, startSession AS b, coalesce(endSession, startSession + to_seconds(duration)) AS e,
+         {_day('startSession')} AS day
+  FROM ({SESSION_FINALIZE})
+),
+r AS (SELECT * FROM s WHERE e > b),
+instants AS (
+  SELECT DISTINCT idPSX, day, b AS t FROM r
+  UNION SELECT DISTINCT idPSX, day,
+    timezone('UTC', date_trunc('day', CAST(b AS TIMESTAMP) + INTERVAL 3 HOUR) - INTERVAL 3 HOUR) FROM r
+),
+counted AS (
+  SELECT i.day, i.idPSX, i.t, count(r.b) AS n FROM instants i
+  LEFT JOIN r ON r.idPSX = i.idPSX AND r.b <= i.t AND r.e > i.t GROUP BY ALL
+)
+SELECT day, idPSX, n AS peak, t AS peak_at FROM counted
+QUALIFY row_number() OVER (PARTITION BY day, idPSX ORDER BY n DESC, t) = 1
+"""
+
+SUBSCRIBER_TRAFFIC_SPIKES = f"""
+WITH u AS (SELECT idSubscriber, day, upTx + downTx AS total FROM ({SUBSCRIBER_DAILY_USAGE})),
+m AS (SELECT idSubscriber, count(*) AS n, list_sort(list(total)) AS l FROM u GROUP BY idSubscriber)
+SELECT idSubscriber, day, total, l[(n + 1) // 2] AS usual FROM u JOIN m USING (idSubscriber)
+WHERE n >= 4 AND total > 0 AND total > 10 * l[(n + 1) // 2]
+"""
+
+DIMENSION_INTEGRITY = f"""
+WITH sub AS ({SUBSCRIBER_LOOKUP}), cl AS ({CLIENT_LOOKUP}), pe AS ({PERSON_LOOKUP}),
+co AS ({COMPANY_LOOKUP}), pl AS ({PLAN_LOOKUP})
+SELECT 'line_without_client' AS problem, CAST(idOnPSX AS VARCHAR) AS id, idClient AS target FROM sub
+WHERE NOT EXISTS (SELECT 1 FROM cl WHERE cl.userId = sub.idClient)
+UNION ALL
+SELECT 'client_without_plan', userId, CAST(idPlan AS VARCHAR) FROM cl
+WHERE NOT EXISTS (SELECT 1 FROM pl WHERE pl.id = cl.idPlan)
+UNION ALL
+SELECT 'client_without_name', userId, NULL FROM cl
+WHERE NOT EXISTS (SELECT 1 FROM pe WHERE pe.userId = cl.userId AND pe.name <> '')
+  AND NOT EXISTS (SELECT 1 FROM co WHERE co.userId = cl.userId AND co.name <> '')
+"""

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowmart.operators import logs, messages, normalize, reports, sessions
+from flowmart.plans import mart
 from flowmart.plans.mart import build_mart
-from flowmart.plans.sessions import session_finalize
+from flowmart.plans.sessions import flagged_records, latest_record_dedup, session_finalize
 from flowmart.sources import tables
 
 
@@ -84,3 +85,30 @@ def client_daily_traffic(spark: SparkSession, folder: str) -> DataFrame:
 
 def open_session_backlog(spark: SparkSession, folder: str) -> DataFrame:
     return reports.open_session_backlog(session_finalize(spark, folder))
+
+
+def slot_traffic(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.slot_traffic(latest_record_dedup(spark, folder))
+
+
+def open_session_age(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.open_session_age(sessions.session_arrivals(
+        flagged_records(spark, folder), tables.session_states(spark, folder)))
+
+
+def session_change_feed(spark: SparkSession, folder: str) -> DataFrame:
+    return sessions.session_changes(flagged_records(spark, folder), tables.session_states(spark, folder))
+
+
+def peak_concurrent_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.peak_concurrent_sessions(session_finalize(spark, folder))
+
+
+def subscriber_traffic_spikes(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.subscriber_traffic_spikes(subscriber_daily_usage(spark, folder))
+
+
+def dimension_integrity(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.dimension_integrity(
+        mart.subscriber_lookup(spark, folder), mart.client_lookup(spark, folder), mart.person_lookup(spark, folder),
+        mart.company_lookup(spark, folder), mart.plan_lookup(spark, folder))
