@@ -234,12 +234,13 @@ def incremental_states(batch: DataFrame, previous: DataFrame | None,
     contributions telescope to the values of the overall winner, so merging every
     batch's states gives the same sessions as deduplicating all records at once.
 
-    Only earlier records of keys present in the batch are read (a semi join), and
-    the end can move to a later-arriving closing record but is never withdrawn.
+    Only earlier records of keys present in the batch are read (a semi join).  When
+    a correction withdraws an end, the state carries an end bid without a time;
+    ``with_remaining_ends`` gives such a session the end it has left, if any.
     """
     new = latest_record_dedup(batch)
     if previous is None:
-        contrib = new
+        contrib = new.withColumn("_end", end_candidate())
     else:
         # A key's start day is part of its key, so when both sides carry the record
         # layer's ``start_day`` partition column, joining on it too lets Spark prune
@@ -257,10 +258,38 @@ def incremental_states(batch: DataFrame, previous: DataFrame | None,
             prev_value = F.coalesce(F.col("p_" + c).cast("long"), F.lit(0).cast("long"))
             return F.when(outranks, F.col(c).cast("long") - prev_value).otherwise(F.lit(0).cast("long"))
 
+        closes = F.col("endSession").isNotNull() | F.col("p_endSession").isNotNull()
         contrib = j.select(
-            *RECORD_KEY, "created_at",
-            F.when(outranks, F.col("endSession")).alias("endSession"),
+            *RECORD_KEY, "created_at", F.when(outranks & closes, F.struct(*END_ORDER)).alias("_end"),
             delta("duration").alias("duration"), delta("upTx").alias("upTx"), delta("downTx").alias("downTx"),
         )
-    states = record_states(contrib.withColumn("ingest_day", day_key("created_at", zone)), "ingest_day")
+    states = contrib.select(
+        day_key("created_at", zone).alias("ingest_day"), *SESSION_KEY, "startSession", F.col("_end").alias("endSession"),
+        *[F.col(c).cast("long").alias(c) for c in ("duration", "upTx", "downTx")])
     return merge_states(states, ("ingest_day", *SESSION_KEY))
+
+
+def reopened(states: DataFrame) -> DataFrame:
+    """States whose latest end bid is a correction that withdrew the end."""
+    return states.where("endSession IS NOT NULL AND endSession.endSession IS NULL")
+
+
+def with_remaining_ends(states: DataFrame, records: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """Give reopened sessions the latest end among their other records, if there is one.
+
+    ``records`` are all records up to this batch.  Ends in ``stored`` states count
+    where their record is no longer kept, since no correction can reach it.  The end
+    keeps the correction's place in the order of arrival, ahead of the withdrawn one.
+    """
+    sessions = reopened(states).select(*SESSION_KEY).distinct()
+    known = latest_record_dedup(records.join(sessions, list(SESSION_KEY), "left_semi"))
+    ends = known.select(*SESSION_KEY, end_candidate().alias("_left"))
+    if stored is not None:
+        bids = stored.join(sessions, list(SESSION_KEY), "left_semi").where("endSession.endSession IS NOT NULL").select(
+            *SESSION_KEY, F.col("endSession").alias("_left"), "endSession.sourceFile", "endSession.startSession")
+        ends = ends.unionByName(bids.join(known, list(RECORD_KEY), "left_anti").select(*ends.columns))
+    left = ends.groupBy(*SESSION_KEY).agg(F.max("_left").alias("_left"))
+    withdrawn = F.col("endSession").isNotNull() & F.col("endSession.endSession").isNull() & F.col("_left").isNotNull()
+    moved = F.struct("endSession.created_at", "_left.sourceFile", "_left.startSession", "_left.endSession")
+    return states.join(left, list(SESSION_KEY), "left") \
+                 .withColumn("endSession", F.when(withdrawn, moved).otherwise(F.col("endSession"))).drop("_left")

@@ -15,11 +15,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flowmart.config import ZERO_UUID
 from flowmart.functions.text import normalize_uuid
 from flowmart.operators import enrich, lookups
 from flowmart.operators.normalize import ingest_timestamp
 from flowmart.plans.loading import warehouse_sessions
-from flowmart.plans.warehouse import Warehouse
+from flowmart.plans.warehouse import STATE_TABLE, Warehouse
 from flowmart.sources import dimensions as readers
 from flowmart.workspace import load_clock
 
@@ -108,6 +109,13 @@ def build_lookups(wh: Warehouse) -> None:
     }
     for table, df in built.items():
         wh.replace("dict", table, df)
+    wh.replace("dict", "client_profiles", line_profiles(wh))
+
+
+def line_profiles(wh: Warehouse) -> DataFrame:
+    """What the mart shows about each subscriber line, from the current lookups."""
+    return enrich.client_profiles(*[
+        wh.read("dict", f"{name}_lookup") for name in ("subscriber", "client", "person", "company")])
 
 
 def refresh_dimensions(wh: Warehouse, sources: DimensionSources, now: dt.datetime | None = None) -> DataFrame:
@@ -126,15 +134,40 @@ def refresh_dimensions(wh: Warehouse, sources: DimensionSources, now: dt.datetim
 
 def warehouse_mart(wh: Warehouse, view: str | None = "session_mart") -> DataFrame:
     """The session mart over the warehouse's state layer and current lookups."""
-    profiles = enrich.client_profiles(
-        wh.read("dict", "subscriber_lookup"), wh.read("dict", "client_lookup"),
-        wh.read("dict", "person_lookup"), wh.read("dict", "company_lookup"))
-    mart = enrich.enrich_sessions(warehouse_sessions(wh), profiles, wh.read("dict", "plan_lookup"))
+    mart = enrich.enrich_sessions(warehouse_sessions(wh), line_profiles(wh), wh.read("dict", "plan_lookup"))
     if view:
         mart.createOrReplaceTempView(view)
     return mart
 
 
+MART_VIEW_SQL = f"""
+CREATE OR REPLACE VIEW dm.session_mart AS
+SELECT s.*, coalesce(c.idClient, '{ZERO_UUID}') AS idClient, coalesce(c.contract, '') AS contract,
+       coalesce(c.email, '') AS email, c.clientType, c.name,
+       coalesce(c.phones, CAST(array() AS array<string>)) AS phones, coalesce(c.idPlan, 0L) AS idPlan,
+       coalesce(p.name, '') AS planName, coalesce(p.description, '') AS planDescription
+FROM (
+  SELECT idPSX, idSession, idSubscriber, min(startSession) AS startSession, max(endSession).endSession AS endSession,
+         sum(duration) AS duration, sum(upTx) AS upTx, sum(downTx) AS downTx
+  FROM dds.tc_netflow_agg GROUP BY idPSX, idSession, idSubscriber
+) s
+LEFT JOIN dict.client_profiles c ON c.idOnPSX = s.idSubscriber
+LEFT JOIN dict.plan_lookup p ON p.id = coalesce(c.idPlan, 0L)
+"""
+
+
+def publish_mart(wh: Warehouse) -> DataFrame:
+    """Make the mart the lasting SQL view ``dm.session_mart`` of the catalog, and return it.
+
+    The view reads the state layer and the lookups anew in each query.  Call this
+    again after loads that may have added partitions.
+    """
+    wh.register(*STATE_TABLE)
+    wh.spark.sql(f"CREATE DATABASE IF NOT EXISTS dm LOCATION '{wh.root}/dm/_catalog'")
+    wh.spark.sql(MART_VIEW_SQL)
+    return wh.spark.table("dm.session_mart")
+
+
 class LookupRefresher:
     """Reloads the dimensions when the last load is older than ``max_age`` seconds.
 

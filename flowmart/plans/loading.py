@@ -11,6 +11,7 @@ of a stream.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 from zoneinfo import ZoneInfo
 
 from pyspark import StorageLevel
@@ -124,8 +125,18 @@ def load_batch(wh: Warehouse, stg: DataFrame, batch_id: int, mode: str = "dedupl
         previous = records.where(F.col("batch_id") < batch_id).select(*RECORD_COLUMNS, "start_day") if earlier else None
         states = sessions.incremental_states(batch, previous, zone)
     else:
+        previous = None
         states = sessions.session_partials(batch, zone, mode="as_delivered")
-    append_states(wh, states.withColumn("created_at", stamp), batch_id)
+    states = states.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        final = states
+        if previous is not None and not sessions.reopened(states).isEmpty():
+            stored = wh.read(*STATE_TABLE)
+            stored = stored.where(F.col("batch_id") < batch_id) if stored is not None else None
+            final = sessions.with_remaining_ends(states, previous.unionByName(batch), stored)
+        append_states(wh, final.withColumn("created_at", stamp), batch_id)
+    finally:
+        states.unpersist()
     written = wh.read(*STATE_TABLE)
     return written.where(F.col("batch_id") == batch_id).select("ingest_day", *STATE_COLUMNS)
 
@@ -209,6 +220,52 @@ def retention_expire(spark: SparkSession, folder: str, as_of: dt.datetime = DEFA
     return read_staging(wh).drop("ingest_day")
 
 
+def reduce_records(wh: Warehouse) -> None:
+    """Rewrite the record layer with one row per record key, the latest delivery.
+
+    Like compacted states, the rows are filed under the highest batch they include.
+    """
+    raw = wh.read(*RECORD_TABLE)
+    if raw is None:
+        return
+    latest = sessions.latest_record_dedup(raw.select(*RECORD_COLUMNS))
+    wh.replace(*RECORD_TABLE, latest.withColumns({
+        "start_day": day_key("startSession"), "batch_id": F.lit(wh.batches(*RECORD_TABLE)[-1])}),
+        partition_by=("batch_id", "start_day", "idPSX"), sort_by=RECORD_KEY)
+
+
+def _rows_per_day(wh: Warehouse) -> DataFrame:
+    """Rows of each fact layer per day of its partitions."""
+    days = (("staging", STAGING_TABLE, "ingest_day"), ("records", RECORD_TABLE, "start_day"), ("states", STATE_TABLE, "ingest_day"))
+    counts = [wh.read(*table).groupBy(F.lit(layer).alias("layer"), F.col(day).alias("day")).agg(F.count(F.lit(1)).alias("rows"))
+              for layer, table, day in days if wh.read(*table) is not None]
+    return functools.reduce(DataFrame.unionByName, counts)
+
+
+def maintain(wh: Warehouse, as_of: dt.datetime, ttl: dt.timedelta = DEFAULT_TTL) -> DataFrame:
+    """Expire old rows, keep the latest delivery of each record and merge session states.
+
+    Returns the rows of each layer and day before and after.  Sessions stay the
+    same, and a second run changes nothing.  Run it while no batch is loading.
+    """
+    before = _rows_per_day(wh)
+    expire(wh, as_of, ttl)
+    reduce_records(wh)
+    compact_states(wh)
+    after = _rows_per_day(wh).withColumnRenamed("rows", "rows_after")
+    return before.withColumnRenamed("rows", "rows_before").join(after, ["layer", "day"], "left").fillna(0, ["rows_after"])
+
+
+def nightly_maintenance(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                        ttl: dt.timedelta = DEFAULT_TTL) -> DataFrame:
+    """Fill a new warehouse with every delivered record and stored state, maintain it, and report the effect."""
+    wh, stg = new_warehouse(spark, "maintenance"), tables.staging(spark, folder)
+    append_staging(wh, stg, batch_id=0)
+    append_records(wh, normalize.ods_normalize(stg), wh.batch_number(BATCH_WRITER, 0))
+    seed_states(wh, tables.session_states(spark, folder), batch_id=0)
+    return maintain(wh, as_of, ttl)
+
+
 def compact_states(wh: Warehouse, zone: str = WAREHOUSE_ZONE) -> None:
     """Merge each session's states within an ingestion day into a new version of the state layer.
 

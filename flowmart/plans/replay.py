@@ -10,6 +10,7 @@ runs the same steps as a stream that resumes from its checkpoint.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from flowmart.config import LOG_COLUMNS, SESSION_KEY, WAREHOUSE_ZONE
 from flowmart.functions.times import slot_from_name, time_rebase
 from flowmart.operators import logs, messages, normalize
+from flowmart.plans.commit_log import CommitLog
 from flowmart.sources import logfiles
 
 RECORD_FIELDS = ("idSession", "idPSX", "idSubscriber", "startSession", "endSession",
@@ -40,7 +42,7 @@ def scan_comma_logs(spark: SparkSession, root: str) -> DataFrame:
     return logfiles.scan_logs(spark, root, "csv").select("sourceFile", *LOG_COLUMNS)
 
 
-def scanned_feeds(spark: SparkSession, root: str) -> DataFrame:
+def scanned_feeds(spark: SparkSession, root: str | list[str]) -> DataFrame:
     """Data lines of both dialects, matched by column name."""
     return logfiles.scan_logs(spark, root, "txt").unionByName(logfiles.scan_logs(spark, root, "csv"))
 
@@ -97,6 +99,42 @@ def log_replay_publish(spark: SparkSession, root: str, zone: str = WAREHOUSE_ZON
     return publish_messages(known, zone)
 
 
+LEDGER = "slot timestamp, run int, files bigint, messages bigint, rejected bigint"
+
+
+def replay_by_slot(spark: SparkSession, root: str, send: Callable[[DataFrame], None], ledger_path: str,
+                   quarantine_path: str, run: int = 1, zone: str = WAREHOUSE_ZONE) -> None:
+    """Send the log files under ``root`` one ten-minute slot at a time, oldest first.
+
+    ``send`` takes a slot's messages and returns once they are out, for example
+    ``lambda m: write_kafka(m, servers, topic)``.  Only then is the slot entered in the
+    ledger, from which a later run resumes: a slot that broke off is sent again whole.
+    Invalid lines go to quarantine with their file and number.
+    """
+    done = CommitLog(spark, ledger_path)
+    finished = {int(entry.split("-")[0]) for _, entry in done.entries()}
+    files = logs.discover(logfiles.list_files(spark, root)).where("slot IS NOT NULL")
+    slots = files.groupBy(F.unix_seconds("slot").alias("slot")).agg(F.collect_list("file_path").alias("paths"))
+    for slot in slots.orderBy("slot").toLocalIterator():
+        if slot.slot in finished:
+            continue
+        typed = typed_feeds(with_file_path(scanned_feeds(spark, slot.paths)), zone).persist()
+        try:
+            count = typed.agg(F.count_if("valid").alias("messages"), F.count_if(~F.col("valid")).alias("rejected")).first()
+            if count.rejected:
+                line_rejects(typed).write.mode("append").parquet(quarantine_path)
+            send(publish_messages(typed, zone))
+        finally:
+            typed.unpersist()
+        done.add(f"{slot.slot}-{run}-{len(slot.paths)}-{count.messages}-{count.rejected}")
+
+
+def slot_ledger(spark: SparkSession, ledger_path: str) -> DataFrame:
+    """The finished slots of all runs, with their files, messages and rejected lines."""
+    rows = [[int(n) for n in entry.split("-")] for _, entry in CommitLog(spark, ledger_path).entries()]
+    return spark.createDataFrame([(dt.datetime.fromtimestamp(r[0], dt.timezone.utc), *r[1:]) for r in rows], LEDGER)
+
+
 def backfill_replay(spark: SparkSession, root: str, shift_seconds: int = BACKFILL_SECONDS,
                     zone: str = WAREHOUSE_ZONE) -> DataFrame:
     """Sessions of archived log files replayed ``shift_seconds`` later, as a backfill.

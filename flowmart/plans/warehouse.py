@@ -171,8 +171,12 @@ class Warehouse:
         spark = self.spark
         name = f"{layer}.{table}"
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION '{self.root}/{layer}/_catalog'")
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
-        spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{version}'")
+        known = spark.catalog.tableExists(name) and {
+            r.col_name: r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}.get("Location", "")
+        if not known or not known.endswith(version.rsplit("/", 1)[1]):
+            spark.sql(f"DROP TABLE IF EXISTS {name}")
+            spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{version}'")
+        spark.catalog.refreshTable(name)
         if spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = '# Partition Information'").count():
             spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
 

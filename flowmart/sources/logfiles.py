@@ -36,7 +36,7 @@ def list_files(spark: SparkSession, root: str, glob: str = "psx_*") -> DataFrame
     )
 
 
-def _lines(reader, root: str, ext: str) -> DataFrame:
+def _lines(reader, root: str | list[str], ext: str) -> DataFrame:
     """Every line after a file's first one, with its number and that first line as ``header``.
 
     A file is read as one row, since only its first line tells what its columns are;
@@ -70,8 +70,8 @@ def bind_fields(lines: DataFrame, ext: str) -> DataFrame:
         (F.size("fields") == F.size("names")).alias("well_formed"))
 
 
-def scan_logs(spark: SparkSession, root: str, ext: str) -> DataFrame:
-    """Data lines of every ``.<ext>`` log file under ``root`` as raw text columns.
+def scan_logs(spark: SparkSession, root: str | list[str], ext: str) -> DataFrame:
+    """Data lines of every ``.<ext>`` log file under ``root`` (or in a list of files) as raw text columns.
 
     One row per line that is not the file's header; columns are named by the
     header (misspelt ``Duartion`` kept); a missing trailing field is null.

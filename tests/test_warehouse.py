@@ -171,3 +171,41 @@ def test_compaction_keeps_the_stored_ingestion_day(spark, sf0001, tmp_path):
     assert days() == before and len(before) > 1
     records = loading.read_records(wh)
     assert records.count() == records.select(*RECORD_KEY).distinct().count()
+
+
+def test_a_correction_withdraws_an_end(spark):
+    from flowmart import schemas
+    hour = lambda h: dt.datetime(2024, 1, 4, h, tzinfo=dt.timezone.utc)
+    # Made-up deliveries: both sessions close, then a correction reopens the record that closed them last.
+    # The second session has an earlier closing record left.
+    start, early, late = "2024-01-04T05:00:00Z", "2024-01-04T06:00:00Z", "2024-01-04T07:00:00Z"
+    batches = [
+        [(2, 3, 7, start, early, 10, 1, 1, "A", hour(7))],
+        [(1, 3, 7, start, late, 10, 1, 1, "B", hour(8)), (2, 3, 7, start, late, 10, 1, 1, "B", hour(8))],
+        [(1, 3, 7, start, None, 10, 1, 1, "B", hour(9)), (2, 3, 7, start, None, 10, 1, 1, "B", hour(9))],
+    ]
+    wh = loading.new_warehouse(spark, "test-withdrawn")
+    frames = [spark.createDataFrame(rows, schemas.STAGING) for rows in batches]
+    for i, batch in enumerate(frames):
+        loading.load_batch(wh, batch, i)
+    got = {r.idSession: r.endSession and r.endSession.astimezone(dt.timezone.utc) for r in loading.warehouse_sessions(wh).collect()}
+    assert got == {1: None, 2: hour(6)}
+    everything = frames[0].unionByName(frames[1]).unionByName(frames[2])
+    want = sessions.session_finalize(normalize.ods_normalize(everything))
+    assert spark_rows(loading.warehouse_sessions(wh)) == spark_rows(want)
+
+
+def test_maintenance_keeps_sessions_and_settles(spark, staged, sf001):
+    wh = loading.new_warehouse(spark, "test-maintenance")
+    loading.append_staging(wh, staged, 0)
+    loading.append_records(wh, normalize.ods_normalize(staged), 0)
+    loading.seed_states(wh, tables.session_states(spark, sf001), batch_id=0)
+    before = spark_rows(loading.warehouse_sessions(wh))
+    first = loading.maintain(wh, loading.DEFAULT_AS_OF).collect()
+    assert spark_rows(loading.warehouse_sessions(wh)) == before
+    assert {r.layer for r in first if r.rows_after < r.rows_before} == {"staging", "records", "states"}
+    records = loading.read_records(wh)
+    assert records.count() == records.select(*RECORD_KEY).distinct().count()
+    again = loading.maintain(wh, loading.DEFAULT_AS_OF).collect()
+    assert all(r.rows_after == r.rows_before for r in again)
+    assert sum(r.rows_after for r in first) == sum(r.rows_after for r in again)
