@@ -291,38 +291,3 @@ def warehouse_sessions(wh: Warehouse) -> DataFrame:
     """Final sessions of the state layer."""
     states = read_states(wh)
     return sessions.finalize(sessions.merge_states(states.drop("ingest_day", "created_at")))
-
-
-def bootstrap(wh: Warehouse, staging: DataFrame, states: DataFrame | None = None) -> DataFrame:
-    """Create the five layers, load staging, records and states, and expose them to SQL.
-
-    Databases ``dict``, ``stg``, ``ods``, ``dds`` and ``dm`` are created under the
-    warehouse root; every table written so far is registered; the merged sessions
-    are the view ``dm_sessions``.  Returns each fact table's location and row count.
-    """
-    for layer in ("dict", "stg", "ods", "dds", "dm"):
-        wh.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION '{wh.root}/{layer}/_catalog'")
-    if states is not None:
-        seed_states(wh, states, batch_id=-1)
-    append_staging(wh, staging, batch_id=0)
-    load_batch(wh, staging, batch_id=0)
-    facts = (STAGING_TABLE, RECORD_TABLE, STATE_TABLE)
-    for layer, table in facts:
-        wh.register(layer, table)
-    warehouse_sessions(wh).createOrReplaceTempView("dm_sessions")
-    counts = [
-        wh.spark.table(f"{layer}.{table}").agg(F.count(F.lit(1)).alias("rows"))
-        .select(F.lit(layer).alias("layer"), F.lit(table).alias("table"),
-                F.lit(wh.current_version(layer, table)).alias("location"), "rows")
-        for layer, table in facts
-    ]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
-
-
-def warehouse_bootstrap(spark: SparkSession, folder: str) -> DataFrame:
-    """A new warehouse holding the given staged records and stored states, registered for SQL."""
-    wh = new_warehouse(spark, "bootstrap")
-    return bootstrap(wh, tables.staging(spark, folder), tables.session_states(spark, folder))

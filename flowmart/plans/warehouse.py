@@ -118,6 +118,16 @@ class Warehouse:
             self._switch(layer, table, version)
         return version
 
+    def reset(self) -> None:
+        """Start every table anew with an empty version; the rows so far stay in their old versions."""
+        hadoop = self.spark._jvm.org.apache.hadoop.fs
+        pattern = hadoop.Path(f"{self.root.rstrip('/')}/*/*/_versions")
+        found = pattern.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(pattern)
+        for log in found:
+            folder = log.getPath().getParent()
+            layer, table = folder.getParent().getName(), folder.getName()
+            self._switch(layer, table, self.new_version(layer, table))
+
     def read(self, layer: str, table: str) -> DataFrame | None:
         """The table's current rows, or None when it has never been written."""
         version = self.current_version(layer, table)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from flowmart.config import RECORD_KEY
 from flowmart.functions.times import day_key
 from flowmart.operators import normalize, sessions
-from flowmart.plans import loading
+from flowmart.plans import bootstrap, loading
 from flowmart.plans.commit_log import CommitLog
 from flowmart.plans.warehouse import Warehouse
 from flowmart.sources import tables
@@ -135,13 +135,13 @@ def test_streams_and_batches_keep_each_others_rows(spark, sf0001, tmp_path):
     stg = tables.staging(spark, sf0001).cache()
     parts = stg.randomSplit([1.0, 1.0, 1.0], seed=3)
     wh = Warehouse(spark, f"{tmp_path}/wh")
-    loading.bootstrap(wh, parts[0])
+    bootstrap.bootstrap(wh, parts[0])
     for n in (1, 2):
         parts[n].coalesce(1).write.parquet(f"{tmp_path}/in{n}")
         jobs.stream_sessions(wh, jobs.staging_stream(spark, f"{tmp_path}/in{n}"), checkpoint=f"{tmp_path}/checkpoint{n}")
     loading.load_batch(wh, parts[0], batch_id=0)
-    got = loading.warehouse_sessions(Warehouse(spark, wh.root)).drop("endSession")
-    want = sessions.session_finalize(normalize.ods_normalize(stg)).drop("endSession")
+    got = loading.warehouse_sessions(Warehouse(spark, wh.root))
+    want = sessions.session_finalize(normalize.ods_normalize(stg))
     assert got.exceptAll(want.select(got.columns)).count() == 0 and got.count() == want.count()
 
 
@@ -209,3 +209,12 @@ def test_maintenance_keeps_sessions_and_settles(spark, staged, sf001):
     again = loading.maintain(wh, loading.DEFAULT_AS_OF).collect()
     assert all(r.rows_after == r.rows_before for r in again)
     assert sum(r.rows_after for r in first) == sum(r.rows_after for r in again)
+
+
+def test_a_reset_warehouse_holds_only_what_is_loaded_after(spark, staged):
+    wh = loading.new_warehouse(spark, "test-reset")
+    few = staged.limit(50).cache()
+    bootstrap.bootstrap(wh, staged)
+    bootstrap.bootstrap(wh, few, reset=True)
+    assert loading.read_staging(wh).count() == 50
+    assert spark_rows(loading.warehouse_sessions(wh)) == spark_rows(sessions.session_finalize(normalize.ods_normalize(few)))
