@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowmart.config import RECORD_KEY, SESSION_KEY, WAREHOUSE_ZONE
+from flowmart.config import DELIVERY_ORDER, END_ORDER, RECORD_KEY, SESSION_KEY, WAREHOUSE_ZONE
 from flowmart.functions.times import day_key, day_key_of_date, day_start, slot_from_name
 
 _TRAFFIC = ("duration", "upTx", "downTx")
@@ -107,42 +107,45 @@ def redelivery_audit(records: DataFrame) -> DataFrame:
     )
 
 
-def layer_reconciliation(flagged: DataFrame, latest: DataFrame) -> DataFrame:
+def layer_reconciliation(flagged: DataFrame) -> DataFrame:
     """Per switch: staged rows, valid rows, deduplicated records, sessions and closed sessions.
 
-    ``flagged`` are staged rows with a ``valid`` flag; ``latest`` the deduplicated records.
+    ``flagged`` are typed staged rows with a ``valid`` flag; one pass counts every layer.
     """
-    staged = flagged.groupBy("idPSX").agg(
-        F.count(F.lit(1)).alias("staged"), F.count_if("valid").alias("valid"))
-    per_session = latest.groupBy(*SESSION_KEY).agg(
-        F.count(F.lit(1)).alias("n"), F.max(F.col("endSession").isNotNull()).alias("closed"))
-    layered = per_session.groupBy("idPSX").agg(
-        F.sum("n").cast("long").alias("records"),
-        F.count(F.lit(1)).alias("sessions"),
-        F.count_if("closed").alias("closed"))
-    return (
-        staged.join(layered, "idPSX", "left")
-        .select("idPSX", "staged", "valid",
-                *[F.coalesce(c, F.lit(0).cast("long")).alias(c) for c in ("records", "sessions", "closed")])
-    )
-
-
-def mode_difference_audit(deduplicated: DataFrame, as_delivered: DataFrame) -> DataFrame:
+    per_record = flagged.groupBy(*RECORD_KEY).agg(
+        F.count(F.lit(1)).alias("staged"), F.count_if("valid").alias("valid"),
+        F.max(F.when(F.col("valid"), F.struct(*DELIVERY_ORDER))).alias("_w"))
+    per_session = per_record.groupBy(*SESSION_KEY).agg(
+        F.sum("staged").alias("staged"), F.sum("valid").alias("valid"), F.count("_w").alias("records"),
+        F.count("_w.endSession").alias("ends"))
+    return per_session.groupBy("idPSX").agg(
+        *_sums("staged", "valid", "records"),
+        F.count_if(F.col("records") > 0).alias("sessions"), F.count_if(F.col("ends") > 0).alias("closed"))
+
+
+def mode_difference_audit(flagged: DataFrame, states: DataFrame) -> DataFrame:
     """Sessions whose totals or end differ between the two counting modes, side by side.
 
-    Both inputs are aggregated by the session key, so the join needs no further shuffle.
+    One pass over the typed staged rows keeps, per record, the winning delivery and
+    the sums of all deliveries (columns ``all_*``); stored states count alike in both.
     """
-    a = as_delivered.select(*SESSION_KEY, *[F.col(c).alias(f"all_{c}") for c in (*_TRAFFIC, "endSession")])
-    j = deduplicated.join(a, list(SESSION_KEY))
-    differs = ~(
-        F.col("duration").eqNullSafe(F.col("all_duration"))
-        & F.col("upTx").eqNullSafe(F.col("all_upTx"))
-        & F.col("downTx").eqNullSafe(F.col("all_downTx"))
-        & F.col("endSession").eqNullSafe(F.col("all_endSession"))
-    )
-    return j.where(differs).select(
-        *SESSION_KEY, *_TRAFFIC, "endSession",
-        "all_duration", "all_upTx", "all_downTx", "all_endSession")
+    valid = F.col("valid")
+    per_record = flagged.groupBy(*RECORD_KEY).agg(
+        F.max(F.when(valid, F.struct(*DELIVERY_ORDER))).alias("_w"),
+        *[F.sum(F.when(valid, F.col(c).cast("long"))).alias(f"all_{c}") for c in _TRAFFIC],
+        F.max(F.when(valid & F.col("endSession").isNotNull(), F.struct(*END_ORDER))).alias("all_endSession"),
+    ).where(F.col("_w").isNotNull())
+    every = [f"all_{c}" for c in (*_TRAFFIC, "endSession")]
+    parts = per_record.select(*SESSION_KEY, *every, "sourceFile", "startSession", "_w.*").select(
+        *SESSION_KEY, *[F.col(c).cast("long").alias(c) for c in _TRAFFIC],
+        F.when(F.col("endSession").isNotNull(), F.struct(*END_ORDER)).alias("endSession"), *every)
+    stored = states.select(
+        *SESSION_KEY, *_TRAFFIC, "endSession", *[F.col(c).alias(f"all_{c}") for c in (*_TRAFFIC, "endSession")])
+    merged = parts.unionByName(stored).groupBy(*SESSION_KEY).agg(
+        *_sums(*_TRAFFIC), F.max("endSession")["endSession"].alias("endSession"),
+        *_sums(*every[:-1]), F.max("all_endSession")["endSession"].alias("all_endSession"))
+    same = F.struct(*_TRAFFIC, "endSession").eqNullSafe(F.struct(*[F.col(e).alias(e[4:]) for e in every]))
+    return merged.where(~same)
 
 
 def quarantine_report(staging_flagged: DataFrame, messages_decoded: DataFrame, lines_flagged: DataFrame) -> DataFrame:

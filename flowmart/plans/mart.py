@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowmart.config import SESSION_KEY
+from flowmart.config import SESSION_KEY, ZERO_UUID
 from flowmart.operators import enrich, lookups
 from flowmart.plans.sessions import session_finalize
 from flowmart.sources import tables
@@ -79,57 +79,53 @@ def recent_closed_sessions(spark: SparkSession, folder: str, k: int = 1000) -> D
     )
 
 
-def _finalized_ids(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    sessions = session_finalize(spark, folder)
-    return sessions, enrich.session_client_ids(sessions, subscriber_lookup(spark, folder))
+def _per_session(spark: SparkSession, folder: str, lines: DataFrame, **defaults) -> DataFrame:
+    """Session keys with the values of their line; an unknown line gets the defaults.
+
+    Values are looked up once per line, so the many sessions of unknown lines never
+    meet under one client id.
+    """
+    side = lines.select(F.col("idOnPSX").alias("_line"), *defaults)
+    return (
+        session_finalize(spark, folder).select(*SESSION_KEY)
+        .join(side, F.col("idSubscriber").cast("long") == F.col("_line"), "left")
+        .select(*SESSION_KEY, *[F.coalesce(F.col(c), F.lit(value)).alias(c) for c, value in defaults.items()])
+    )
 
 
 def lookup_subscriber(spark: SparkSession, folder: str) -> DataFrame:
     """Each session's client id through its line, the zero UUID on a miss."""
-    return _finalized_ids(spark, folder)[1]
+    return _per_session(spark, folder, subscriber_lookup(spark, folder), idClient=ZERO_UUID)
 
 
 def lookup_client(spark: SparkSession, folder: str) -> DataFrame:
-    ids = _finalized_ids(spark, folder)[1]
-    return enrich.with_client(ids, client_lookup(spark, folder)).select(
-        *SESSION_KEY, "idClient", "contract", "email", "idPlan")
+    lines = enrich.with_client(subscriber_lookup(spark, folder), client_lookup(spark, folder))
+    return _per_session(spark, folder, lines, idClient=ZERO_UUID, contract="", email="", idPlan=0)
 
 
 def lookup_physical(spark: SparkSession, folder: str) -> DataFrame:
-    ids = _finalized_ids(spark, folder)[1]
-    return enrich.with_named(ids, person_lookup(spark, folder), "person").select(
-        *SESSION_KEY, "person_name", "person_phones")
+    lines = enrich.with_named(subscriber_lookup(spark, folder), person_lookup(spark, folder), "person")
+    return _per_session(spark, folder, lines, person_name="", person_phones="")
 
 
 def lookup_company(spark: SparkSession, folder: str) -> DataFrame:
-    ids = _finalized_ids(spark, folder)[1]
-    return enrich.with_named(ids, company_lookup(spark, folder), "company").select(
-        *SESSION_KEY, "company_name", "company_phones")
+    lines = enrich.with_named(subscriber_lookup(spark, folder), company_lookup(spark, folder), "company")
+    return _per_session(spark, folder, lines, company_name="", company_phones="")
 
 
 def lookup_plan(spark: SparkSession, folder: str) -> DataFrame:
-    ids = _finalized_ids(spark, folder)[1]
-    with_plan_id = enrich.with_client(ids, client_lookup(spark, folder))
-    return enrich.with_plan(with_plan_id, plan_lookup(spark, folder)).select(
+    return enrich.with_plan(lookup_client(spark, folder), plan_lookup(spark, folder)).select(
         *SESSION_KEY, "idPlan", "planName", "planDescription")
 
 
-def _names(spark: SparkSession, folder: str) -> DataFrame:
-    ids = _finalized_ids(spark, folder)[1]
-    named = enrich.with_named(ids, person_lookup(spark, folder), "person")
-    return enrich.with_named(named, company_lookup(spark, folder), "company")
-
-
 def client_type(spark: SparkSession, folder: str) -> DataFrame:
     """Physical, Company or null per session, the person taking precedence."""
-    return _names(spark, folder).select(
-        *SESSION_KEY, enrich.client_type(F.col("person_name"), F.col("company_name")).alias("clientType"))
+    return _per_session(spark, folder, client_profiles(spark, folder), clientType=None)
 
 
 def client_name(spark: SparkSession, folder: str) -> DataFrame:
     """Company name, else person name, else null per session, the company taking precedence."""
-    return _names(spark, folder).select(
-        *SESSION_KEY, enrich.client_name(F.col("person_name"), F.col("company_name")).alias("name"))
+    return _per_session(spark, folder, client_profiles(spark, folder), name=None)
 
 
 def _client_phone_texts(spark: SparkSession, folder: str) -> DataFrame:

@@ -56,16 +56,11 @@ def redelivery_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def layer_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    stg = tables.staging(spark, folder)
-    flagged = normalize.parse_staging_times(stg)
-    latest = sessions.latest_record_dedup(normalize.ods_normalize(stg))
-    return reports.layer_reconciliation(flagged, latest)
+    return reports.layer_reconciliation(flagged_records(spark, folder))
 
 
 def mode_difference_audit(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.mode_difference_audit(
-        session_finalize(spark, folder, mode="deduplicated"),
-        session_finalize(spark, folder, mode="as_delivered"))
+    return reports.mode_difference_audit(flagged_records(spark, folder), tables.session_states(spark, folder))
 
 
 def quarantine_report(spark: SparkSession, folder: str) -> DataFrame:
