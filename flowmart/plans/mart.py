@@ -66,12 +66,16 @@ def as_delivered_session_mart(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def recent_closed_sessions(spark: SparkSession, folder: str, k: int = 1000) -> DataFrame:
-    """The ``k`` most recently started closed sessions of the mart.
+    """The ``k`` most recently started closed sessions of the mart."""
+    return most_recent_closed(session_mart(spark, folder), k)
+
+
+def most_recent_closed(mart: DataFrame, k: int) -> DataFrame:
+    """The ``k`` closed sessions that started last, ties to smaller keys.
 
     ``orderBy(...).limit(k)`` plans as a top-k (``TakeOrderedAndProject``): each
     task keeps its best ``k`` rows and only those are merged, never a global sort.
     """
-    mart = session_mart(spark, folder)
     return (
         mart.where(F.col("endSession").isNotNull())
         .orderBy(F.col("startSession").desc(), *[F.col(c).asc() for c in SESSION_KEY])

@@ -9,11 +9,11 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from flowmart import schemas
 from flowmart.config import ZERO_UUID
 from flowmart.operators import enrich, lookups, normalize, sessions
+from flowmart.plans.mart import most_recent_closed
 
 MSK = dt.timezone(dt.timedelta(hours=3))
 
@@ -111,9 +111,8 @@ def test_golden_mart_as_delivered(mart_parts):
 def test_top_k_order_and_closed_only(mart_parts):
     records, profiles, plans = mart_parts
     sess = enrich.enrich_sessions(sessions.session_finalize(records), profiles, plans)
-    top = (sess.where(F.col("endSession").isNotNull())
-           .orderBy(F.col("startSession").desc(), "idPSX", "idSession", "idSubscriber").limit(1000))
-    assert [r.idSession for r in top.collect()] == [4, 3, 2, 1]
+    assert [r.idSession for r in most_recent_closed(sess, 1000).collect()] == [4, 3, 2, 1]
+    assert [r.idSession for r in most_recent_closed(sess, 2).collect()] == [4, 3]
 
 
 def test_later_arrival_with_earlier_end_wins(spark):
