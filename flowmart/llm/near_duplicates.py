@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from flowmart.llm.components import components, spanning_edges
 from flowmart.llm.inputs import table
-from flowmart.llm.shingles import alike_keys, linked_groups, set_key, shingle_set
+from flowmart.llm.shingles import alike_keys, forget_words, linked_groups, set_key, shingle_set
 from flowmart.workspace import shared_folder
 
 #: Sets compared in one tile; larger groups of candidates are compared tile by tile.
@@ -29,6 +29,7 @@ def _named_sets(width: int) -> Callable:
         for batch in batches:
             sets = [shingle_set(t.as_py(), width) for t in batch["text"]]
             yield pa.RecordBatch.from_arrays([batch["id"], *_longs([len(s) for s in sets], [set_key(s) for s in sets])], ["id", "n_shingles", "set"])
+        forget_words()
 
     return run
 
@@ -53,6 +54,7 @@ def _set_keys(width: int, percent: int) -> Callable:
                 yield pa.RecordBatch.from_arrays(_longs(np.concatenate(keys), np.repeat(names, [*map(len, keys)])), ["key", "set"])
             if len(seen) > 1 << 20:
                 seen.clear()
+        forget_words()
 
     return run
 
@@ -72,6 +74,7 @@ def _sets(width: int) -> Callable:
             for start in range(0, len(batch), 256):
                 sets = [shingle_set(t.as_py(), width) for t in batch["text"][start : start + 256]]
                 yield pa.RecordBatch.from_arrays([*_longs([set_key(s) for s in sets]), pa.array([s.tobytes() for s in sets], pa.binary())], ["set", "shingles"])
+        forget_words()
 
     return run
 

@@ -15,7 +15,7 @@ import numpy as np
 import sentencepiece
 
 SPACE = "▁"
-#: Words remembered per worker; the memory is emptied when it is full.
+#: Words remembered by a task; the memory is emptied when it is full.
 REMEMBERED_WORDS = 1 << 18
 #: Longer words are merged each time they occur instead of being remembered.
 REMEMBERED_LENGTH = 48

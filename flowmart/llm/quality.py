@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowmart.llm.inputs import table
+from flowmart.llm.memory import release
 
 #: Labelled documents that a model holds at most, and the numbers of terms, latent dimensions and voters.
 LABELLED, TERMS, DIMENSIONS, VOTERS = 4096, 1024, 48, 15
@@ -39,6 +40,11 @@ class WordTerms(dict):
 WORDS = WordTerms()
 
 
+def forget_words() -> None:
+    """Free the remembered words; tasks call it when they end."""
+    release(WORDS)
+
+
 def term_shares(text: str | None) -> np.ndarray:
     """Square roots of the shares that terms have in a whole text; zeros for a text without words."""
     words = (text or "").split()
@@ -92,6 +98,7 @@ def _shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = [term_shares(t.as_py()).tobytes() for t in batch["text"]]
         yield pa.RecordBatch.from_arrays([batch["label"], pa.array(rows, pa.binary())], ["label", "shares"])
+    forget_words()
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, id: str = "doc_id", label: str = "quality", text: str = "text") -> QualityModel:
@@ -113,11 +120,13 @@ def quality_score(text: Column, model: QualityModel) -> Column:
     """Column of scores from 0 to 1, higher where label 1 is likelier."""
 
     @F.arrow_udf("double")
-    def score(texts: pa.Array) -> pa.Array:
-        parts = [np.empty(0)]
-        for start in range(0, len(texts), 512):
-            parts.append(model.scores(np.array([term_shares(t.as_py()) for t in texts.slice(start, 512)])))
-        return pa.array(np.concatenate(parts), pa.float64())
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            parts = [np.empty(0)]
+            for start in range(0, len(texts), 512):
+                parts.append(model.scores(np.array([term_shares(t.as_py()) for t in texts.slice(start, 512)])))
+            yield pa.array(np.concatenate(parts), pa.float64())
+        forget_words()
 
     return score(text)
 

@@ -7,7 +7,9 @@ import functools
 import numpy as np
 import xxhash
 
-REMEMBERED_WORDS = 1 << 19
+from flowmart.llm.memory import release
+
+REMEMBERED_WORDS = 1 << 18
 ODD = np.uint64(0x9E3779B97F4A7C15)
 #: Size bands grow by this factor; sets are compared within a band or with the next ones.
 BAND_GROWTH = 1.4
@@ -26,6 +28,11 @@ class WordHashes(dict):
 WORDS = WordHashes()
 
 
+def forget_words() -> None:
+    """Free the remembered words; tasks call it when they end."""
+    release(WORDS)
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread each value over all 64 bits."""
     x = (x ^ (x >> np.uint64(32))) * ODD

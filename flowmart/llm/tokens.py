@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import functools
 import os
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowmart.llm.inputs import table
+from flowmart.llm.memory import release
 from flowmart.llm.pieces import PieceCodec
 
 MODEL_FILE = "piece_bpe_32k.model"
@@ -29,7 +31,7 @@ def read_model(path: str) -> bytes:
 
 @functools.lru_cache(maxsize=2)
 def worker_codec(model: bytes) -> PieceCodec:
-    """One codec per Python worker and model, so its remembered words serve all the worker's tasks."""
+    """One codec per Python worker and model, as its tables take a while to build."""
     return PieceCodec(model)
 
 
@@ -50,8 +52,11 @@ def encoded(text: Column, model: bytes) -> Column:
     """Column of piece ids (``array<int>``) of a text column; null and empty texts give no ids."""
 
     @F.arrow_udf("array<int>")
-    def pieces(texts: pa.Array) -> pa.Array:
-        return id_lists(list(encode_all(worker_codec(model), texts)))
+    def pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        codec = worker_codec(model)
+        for texts in batches:
+            yield id_lists(list(encode_all(codec, texts)))
+        release(codec.words)
 
     return pieces(text)
 
@@ -60,10 +65,12 @@ def round_trip(text: Column, model: bytes) -> Column:
     """Column of ``struct<ids: array<int>, text: string>``: piece ids, and the text decoded from them."""
 
     @F.arrow_udf("struct<ids: array<int>, text: string>")
-    def both(texts: pa.Array) -> pa.Array:
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = worker_codec(model)
-        ids = list(encode_all(codec, texts))
-        return pa.StructArray.from_arrays([id_lists(ids), pa.array(map(codec.decode, ids), pa.string())], ["ids", "text"])
+        for texts in batches:
+            ids = list(encode_all(codec, texts))
+            yield pa.StructArray.from_arrays([id_lists(ids), pa.array(map(codec.decode, ids), pa.string())], ["ids", "text"])
+        release(codec.words)
 
     return both(text)
 
