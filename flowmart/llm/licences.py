@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,7 +39,11 @@ PERMISSIONS = {
     "granted, provided that the above copyright notice and this permission notice appear in all copies.",
 }
 WORD = re.compile(r"\w+")
+VERSION = re.compile(r"\d+(?:\.\d+)*")
+SENTENCE_END = re.compile(r"[.!?](?=\s)|\n\s*\n")
 LIKENESS = 0.8
+#: Words after which a number is the licence's version.
+BEFORE_VERSION = {"version", "v", *(word for forms in NAMES.values() for form in forms for word in WORD.findall(form.lower()) if word not in ("a", "the") and not word.isdigit())}
 
 
 def bigrams(words: list[str]) -> frozenset[tuple[str, str]]:
@@ -55,51 +60,128 @@ TEMPLATES = sorted(
     | {(name, bigrams(normalised(text))) for name, text in PERMISSIONS.items()},
     key=lambda t: (t[0], sorted(t[1])),
 )
-KNOWN = frozenset(pair for _, pairs in TEMPLATES for pair in pairs)
-LARGEST = max(len(pairs) for _, pairs in TEMPLATES)
+SIZES = np.array([len(pairs) for _, pairs in TEMPLATES])
+#: Each bigram of a template, and the row of ``MEMBERS`` that tells which templates have it.
+KNOWN = {pair: row for row, pair in enumerate(sorted(set().union(*(pairs for _, pairs in TEMPLATES))))}
+MEMBERS = np.array([[pair in pairs for _, pairs in TEMPLATES] for pair in KNOWN])
+#: Templates that don't name their licence.
+UNNAMED = {bigrams(normalised(text)) for text in PERMISSIONS.values()}
 
 
-def best_template(pairs: frozenset) -> tuple[float, str]:
-    """The highest Dice coefficient with a template and its licence; templates too short or too long to reach ``LIKENESS`` are skipped."""
-    best = (0.0, "")
-    for name, template in TEMPLATES:
-        total = len(pairs) + len(template)
-        if 2 * min(len(pairs), len(template)) >= LIKENESS * total:
-            dice = 2 * len(pairs & template) / total
-            if dice > best[0]:
-                best = (dice, name)
-    return best
+def name_pattern(forms: list[str]) -> re.Pattern:
+    """Finds a licence's name without its version, unless more terms follow that make it another licence."""
+    stems = [re.split(r" \d\.\d| License|,", form)[0].removeprefix("the ").removeprefix("a ") for form in forms]
+    return re.compile(rf"\b(?:{'|'.join(r'\W+'.join(WORD.findall(stem)) for stem in stems)})\b(?!\W+(?:nc|nd|sa|noncommercial|noderiv\w*|sharealike)\b)", re.IGNORECASE)
+
+
+NAMED = {name: name_pattern(forms) for name, forms in NAMES.items()}
+
+
+def alike_windows(before: np.ndarray, after: np.ndarray, hit: np.ndarray, size: int) -> list[tuple[float, int, int, int]]:
+    """``(dice, first, last, shared)`` of the windows of bigrams that are most like a template, without overlaps.
+
+    ``before`` and ``after`` hold the places where each bigram of the text stands
+    the last time before and the next time, ``hit`` whether the template of
+    ``size`` bigrams has it.  A hit next to a window never lowers its coefficient,
+    so windows start with a run of hits; and a run that comes again as a whole
+    within the window adds nothing, so windows end before that.
+    """
+    edges = np.flatnonzero(np.diff(np.r_[False, hit, False]))
+    if not len(edges):
+        return []
+    most = size * (2 - LIKENESS) / LIKENESS
+    ends = np.maximum.reduceat(np.where(hit, after, 0), edges[::2])
+    found = []
+    for run in np.flatnonzero(ends - edges[::2] >= size * size / most - 1e-9).tolist():
+        first, stop, end = int(edges[2 * run]), int(edges[2 * run + 1]), int(ends[run])
+        length = 2 * size + stop - first
+        while True:
+            new = before[first : min(end, first + length)] < first
+            distinct = np.cumsum(new)
+            if first + length >= end or distinct[-1] > most:
+                break
+            length *= 2
+        shared = np.cumsum(new & hit[first : first + len(new)])
+        dice = 2 * shared / (distinct + size)
+        best = int(dice.argmax())
+        if dice[best] >= LIKENESS:
+            last = first + best
+            last = int(edges[np.searchsorted(edges, last, "right")]) - 1  # hits that follow are repeated ones
+            found.append((float(dice[best]), first, last, int(shared[best])))
+    return apart(sorted(found, key=lambda f: (-f[0], f[1])))
+
+
+def apart(windows: list[tuple]) -> list[tuple]:
+    """The windows that overlap none before them in the list."""
+    kept: list[tuple] = []
+    for window in windows:
+        if all(window[2] < other[1] or other[2] < window[1] for other in kept):
+            kept.append(window)
+    return kept
+
+
+def stated_version(text: str, words: list[re.Match], first: int, last: int) -> str | None:
+    """The first version named from the word ``first`` to the end of the sentence that holds ``last``, without closing zeros."""
+    over = SENTENCE_END.search(text, words[last].end())
+    end = over.start() if over else len(text)
+    for at in range(first, len(words)):
+        if words[at].start() >= end:
+            return None
+        number = VERSION.match(text, words[at].start() + (words[at][0][0] in "vV"))
+        if number and (words[at][0][0] in "vV" or at and words[at - 1][0].lower() in BEFORE_VERSION):
+            return number[0].removesuffix(".0")
+    return None
+
+
+def names_it(name: str, text: str, words: list[re.Match], first: int, last: int) -> bool:
+    """Whether a notice holds the licence's name and no other version than the licence has."""
+    own = VERSION.search(name)
+    if not NAMED[name].search(text, words[first].start(), words[last].end() + 20):
+        return False
+    return own is None or stated_version(text, words, first, last) in (None, own[0].removesuffix(".0"))
 
 
 def licence_notices(text: str | None) -> list[tuple[str, float, int, int, str]]:
     """``(licence, dice, first_line, last_line, text)`` of each notice of a whole text, in order.
 
-    A notice is a run of lines whose word bigrams have a Dice coefficient of
-    ``LIKENESS`` or more with a template.  Of overlapping runs the most alike one
-    counts, then the earliest and shortest.  Lines are numbered from 1.
+    A notice is a run of words, anywhere in the text, whose bigrams have a Dice
+    coefficient of ``LIKENESS`` or more with a template.  Of overlapping runs the one
+    that shares most with its template counts, weighted by the
+    coefficient's square.  A notice
+    that names a version is one of that version only; one without a version counts
+    as the lowest listed.  Lines are numbered from 1.
     """
-    lines = (text or "").split("\n")
-    words = [normalised(line) for line in lines]
-    marked = [i for i, w in enumerate(words) if not KNOWN.isdisjoint(zip(w, w[1:]))]
+    text = text or ""
+    plain = normalised(text)
+    pairs = list(zip(plain, plain[1:]))
+    known = [KNOWN[pair] for pair in KNOWN.keys() & set(pairs)]
+    # A window can only reach the coefficient with this part of the template in it.
+    likely = np.flatnonzero(MEMBERS[known].sum(0) >= SIZES * LIKENESS / (2 - LIKENESS) - 1e-9)
+    if not len(likely):
+        return []
+    words = list(WORD.finditer(text))
+    before, after, seen = np.full(len(pairs), -1), np.full(len(pairs), len(pairs)), {}
+    for at, pair in enumerate(pairs):
+        if pair in seen:
+            before[at] = seen[pair]
+            after[seen[pair]] = at
+        seen[pair] = at
+    rows = np.array([KNOWN.get(pair, -1) for pair in pairs])
     runs = []
-    for first in marked:
-        joined: list[str] = []
-        for last in range(first, len(lines)):
-            joined += words[last]
-            pairs = bigrams(joined)
-            if 2 * LARGEST < LIKENESS * (LARGEST + len(pairs)):
-                break
-            shared = len(pairs & KNOWN)  # no template shares more, nor is a template that shares them smaller
-            if words[last] and 2 * shared >= LIKENESS * (len(pairs) + shared):
-                dice, name = best_template(pairs)
-                if dice >= LIKENESS:
-                    runs.append((-dice, first, last, name))
-    found, taken = [], set()
-    for dice, first, last, name in sorted(runs):
-        if taken.isdisjoint(range(first, last + 1)):
-            taken.update(range(first, last + 1))
-            found.append((name, -dice, first + 1, last + 1, "\n".join(lines[first : last + 1])))
-    return sorted(found, key=lambda f: f[2])
+    for template in likely.tolist():
+        name = TEMPLATES[template][0]
+        for dice, first, last, shared in alike_windows(before, after, MEMBERS[rows, template] & (rows >= 0), int(SIZES[template])):
+            if TEMPLATES[template][1] in UNNAMED or names_it(name, text, words, first, last + 1):
+                runs.append((-(dice**2) * shared, first, last + 1, name, dice))
+    found = []
+    for _, first, last, name, dice in sorted(apart(sorted(runs)), key=lambda run: run[1]):
+        start, end = words[first].start(), words[last].end()
+        while start and not text[start - 1].isspace():
+            start -= 1
+        while end < len(text) and not text[end].isspace():
+            end += 1
+        found.append((name, dice, text.count("\n", 0, start) + 1, text.count("\n", 0, end) + 1, text[start:end]))
+    return found
 
 
 def _scanned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
