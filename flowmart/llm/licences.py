@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from importlib import resources
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +39,38 @@ PERMISSIONS = {
     "ISC": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
     "granted, provided that the above copyright notice and this permission notice appear in all copies.",
 }
+GNU_HEADER = (
+    "This program is free software: you can redistribute it and/or modify it under the terms of {} as published by the Free Software "
+    "Foundation, either version {} of the License, or (at your option) any later version."
+)
+GNU_HEADER_END = (
+    " This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of "
+    "MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See {0} for more details. You should have received a copy of {0} along with "
+    "this program. If not, see <https://www.gnu.org/licenses/>."
+)
+#: What the licences ask to put at the head of each file.
+HEADERS = {
+    (name, header.format(form, version) + end.format(form))
+    for name in ("AGPL-3.0", "GPL-2.0", "GPL-3.0", "LGPL-3.0")
+    for form, version in [NAMES[name][0].split(", version ")]
+    for header, end in [(GNU_HEADER, ""), (GNU_HEADER, GNU_HEADER_END)]
+} | {
+    (
+        "Apache-2.0",
+        "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the "
+        "License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law "
+        "or agreed to in writing, software distributed under the License is distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR "
+        "CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language governing permissions and "
+        "limitations under the License.",
+    ),
+    (
+        "MPL-2.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed "
+        "with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
+    ),
+}
+#: The licences themselves.
+TEXTS = {name: resources.files("flowmart.llm").joinpath("licence_texts", f"{name}.txt").read_text("utf-8") for name in NAMES}
 WORD = re.compile(r"\w+")
 VERSION = re.compile(r"\d+(?:\.\d+)*")
 SENTENCE_END = re.compile(r"[.!?](?=\s)|\n\s*\n")
@@ -57,15 +90,16 @@ def normalised(text: str) -> list[str]:
 
 TEMPLATES = sorted(
     {(name, bigrams(normalised(notice.format(form)))) for name, forms in NAMES.items() for form in forms for notice in NOTICES}
-    | {(name, bigrams(normalised(text))) for name, text in PERMISSIONS.items()},
+    | {(name, bigrams(normalised(text))) for name, text in [*PERMISSIONS.items(), *HEADERS, *TEXTS.items()]},
     key=lambda t: (t[0], sorted(t[1])),
 )
 SIZES = np.array([len(pairs) for _, pairs in TEMPLATES])
 #: Each bigram of a template, and the row of ``MEMBERS`` that tells which templates have it.
 KNOWN = {pair: row for row, pair in enumerate(sorted(set().union(*(pairs for _, pairs in TEMPLATES))))}
 MEMBERS = np.array([[pair in pairs for _, pairs in TEMPLATES] for pair in KNOWN])
-#: Templates that don't name their licence.
-UNNAMED = {bigrams(normalised(text)) for text in PERMISSIONS.values()}
+#: Templates that don't name their licence, and those whose wording tells the version.
+UNNAMED = {bigrams(normalised(text)) for text in [*PERMISSIONS.values(), *(TEXTS[name] for name in ("BSD-2-Clause", "BSD-3-Clause", "ISC", "MIT"))]}
+WHOLE = {bigrams(normalised(text)) for text in TEXTS.values()}
 
 
 def name_pattern(forms: list[str]) -> re.Pattern:
@@ -133,12 +167,15 @@ def stated_version(text: str, words: list[re.Match], first: int, last: int) -> s
     return None
 
 
-def names_it(name: str, text: str, words: list[re.Match], first: int, last: int) -> bool:
-    """Whether a notice holds the licence's name and no other version than the licence has."""
-    own = VERSION.search(name)
+def names_it(template: int, text: str, words: list[re.Match], first: int, last: int) -> bool:
+    """Whether a notice holds the name of the template's licence, if the template does, and no other version."""
+    name, pairs = TEMPLATES[template]
+    if pairs in UNNAMED:
+        return True
     if not NAMED[name].search(text, words[first].start(), words[last].end() + 20):
         return False
-    return own is None or stated_version(text, words, first, last) in (None, own[0].removesuffix(".0"))
+    own = VERSION.search(name)
+    return own is None or pairs in WHOLE or stated_version(text, words, first, last) in (None, own[0].removesuffix(".0"))
 
 
 def licence_notices(text: str | None) -> list[tuple[str, float, int, int, str]]:
@@ -171,7 +208,7 @@ def licence_notices(text: str | None) -> list[tuple[str, float, int, int, str]]:
     for template in likely.tolist():
         name = TEMPLATES[template][0]
         for dice, first, last, shared in alike_windows(before, after, MEMBERS[rows, template] & (rows >= 0), int(SIZES[template])):
-            if TEMPLATES[template][1] in UNNAMED or names_it(name, text, words, first, last + 1):
+            if names_it(template, text, words, first, last + 1):
                 runs.append((-(dice**2) * shared, first, last + 1, name, dice))
     found = []
     for _, first, last, name, dice in sorted(apart(sorted(runs)), key=lambda run: run[1]):

@@ -37,6 +37,21 @@ def test_versions():
     assert names("Licensed under the Mozilla Public License, version 1.1") == names("Licensed under the GNU Lesser General Public License, version 2.1.") == []
 
 
+def test_file_headers_and_whole_licences():
+    found = lambda text: [(f[0], f[2], f[3]) for f in licences.licence_notices(text)]
+    gnu = """# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version {} of the License, or
+# (at your option) any later version."""
+    assert found(gnu.format(3)) == [("GPL-3.0", 1, 4)] and found(gnu.format(2)) == [("GPL-2.0", 1, 4)]
+    for name, header in licences.HEADERS:
+        assert found(f"Title\n{header}\nText") == [(name, 2, 2)]
+    assert set(licences.TEXTS) == set(licences.NAMES)
+    for name, text in licences.TEXTS.items():
+        text = text.strip()
+        assert found(f"Title\n\n{text}\n\nText") == [(name, 3, 3 + text.count("\n"))]
+
+
 def test_skipping_changes_nothing():
     rng = random.Random(1)
     for _, template in rng.sample([t for t in licences.TEMPLATES if len(t[1]) < 30], 20):
