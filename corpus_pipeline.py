@@ -22,10 +22,19 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates."""
-    groups = near_duplicates.duplicate_groups(docs)
-    others = groups.where("doc_id != component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """One row of each group of near duplicates: that with the smallest id, a null id only if there is no other.
+
+    Rows are told apart by a key of their own, so ids may repeat or be null.
+    """
+    path = fresh_folder(spark, "keyed-documents")
+    # Written out once, as a key made anew by a retried task could name another row.
+    docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("doc")).write.parquet(path)
+    keyed = spark.read.parquet(path)
+    groups = near_duplicates.duplicate_groups(keyed.select("row", "doc.text"), id="row")
+    members = groups.join(keyed.select("row", "doc.doc_id"), "row")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row"))
+    kept = members.groupBy("component_id").agg(first.alias("first")).select("first.row")
+    return keyed.join(kept, "row", "left_semi").select("doc.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

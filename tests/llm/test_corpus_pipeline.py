@@ -21,3 +21,13 @@ def test_stages(spark):
     result = corpus_pipeline.run(spark, folder)
     assert result.columns == [*columns, "token_ids"]
     assert result.count() == docs.count()
+
+
+def test_one_row_of_each_group_whatever_the_ids(spark):
+    text = lambda name: " ".join(f"{name}{n}" for n in range(40))
+    rows = [(1, "a"), (1, "a"), (None, "b"), (None, "b"), (2, "c"), (3, "c"), (3, "d"), (None, "e"), (9, "e"), (4, "f"), (4, "g"), (None, None), (None, None)]
+    docs = spark.createDataFrame([(i, name and text(name)) for i, name in rows], "doc_id long, text string")
+    left = corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()
+    got = sorted(((r.doc_id, r.text and r.text[0]) for r in left), key=str)
+    want = [(1, "a"), (None, "b"), (2, "c"), (3, "d"), (9, "e"), (4, "f"), (4, "g"), (None, None), (None, None)]
+    assert got == sorted(want, key=str)
