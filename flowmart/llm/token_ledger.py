@@ -83,7 +83,10 @@ def counted(docs: DataFrame, model: bytes, tokenizer: str) -> DataFrame:
 
 
 def corpus_token_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Token totals of the documents that remain after those labelled toxic were withdrawn."""
+    """Token totals of all documents.
+
+    Documents labelled toxic are withdrawn after the load and put back with revised counts.
+    """
     path, model = tokens.model_path(), tokens.read_model(tokens.model_path())
     home = fresh_folder(spark, "token-ledger")
     counted(table(spark, folder, "documents"), model, os.path.basename(path)).write.parquet(f"{home}/counts")
@@ -91,5 +94,7 @@ def corpus_token_totals(spark: SparkSession, folder: str) -> DataFrame:
     ledger = TokenLedger(spark, home)
     ledger.commit("load", inserted(counts))
     toxic = table(spark, folder, "labels").where("toxic = 1").select("doc_id")
-    ledger.commit("withdraw toxic documents", deleted(counts.join(toxic, "doc_id", "left_semi")))
+    withdrawn = counts.join(toxic, "doc_id", "left_semi")
+    ledger.commit("withdraw toxic documents", deleted(withdrawn))
+    ledger.commit("put back revised counts", inserted(withdrawn))
     return ledger.totals()

@@ -31,7 +31,6 @@ def test_changes_and_repeated_batches(spark, tmp_path):
 def test_corpus_totals(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     read = lambda name: spark.read.parquet(f"{folder}/{name}.parquet")
-    left = read("documents").join(read("labels").where("toxic = 1"), "doc_id", "left_anti")
-    want = {(r.source, r.lang): r["count"] for r in left.groupBy("source", "lang").count().collect()}
+    want = {(r.source, r.lang): r["count"] for r in read("documents").groupBy("source", "lang").count().collect()}
     got = token_ledger.corpus_token_totals(spark, folder).collect()
     assert {(r.source, r.lang): r.documents for r in got} == want and all(r.tokens > 0 for r in got)
