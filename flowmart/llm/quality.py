@@ -21,6 +21,8 @@ LABELLED, TERMS, DIMENSIONS, VOTERS = 4096, 1024, 48, 15
 SHAPES = 384
 SHAPE = ((re.compile(r"[^\W\d_]+"), lambda m: "A" if len(m[0]) > 1 and m[0].isupper() else "a"), (re.compile(r"\d+"), "0"), (re.compile(r"(\W)\1+"), r"\1\1"))
 ACCEPTED = 0.7
+#: Longer words, such as texts without blanks, count as pieces of this many characters.
+PIECE = 64
 
 
 class WordTerms(dict):
@@ -29,7 +31,7 @@ class WordTerms(dict):
     def __missing__(self, word: str) -> int:
         if len(self) >= 1 << 18:
             self.clear()
-        shape = word[:64]
+        shape = word
         for pattern, by in SHAPE:
             shape = pattern.sub(by, shape)
         own = xxhash.xxh3_64_intdigest(word) % (1 << 40)
@@ -50,6 +52,8 @@ def term_shares(text: str | None) -> np.ndarray:
     words = (text or "").split()
     if not words:
         return np.zeros(TERMS, np.float32)
+    if max(map(len, words)) > PIECE:
+        words = [word[at : at + PIECE] for word in words for at in range(0, len(word), PIECE)]
     both = np.fromiter(map(WORDS.__getitem__, words), np.int64, len(words))
     own, shape = np.divmod(both, SHAPES)
     counts = np.bincount(np.r_[shape, SHAPES + own % (TERMS - 1 - SHAPES)], minlength=TERMS)

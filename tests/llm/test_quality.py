@@ -19,6 +19,11 @@ def test_held_out_accuracy_on_labelled_documents(spark):
     assert min(np.mean(right[0]), np.mean(right[1])) >= 0.9
 
 
+def test_every_part_of_a_long_word_counts():
+    shapes = lambda text: quality.term_shares(text)[: quality.SHAPES].tolist()
+    assert shapes("a" * 64 + "b" * 640) != shapes("a" * 64 + "1!" * 320)
+
+
 def test_votes_and_odd_rows(spark):
     rng = random.Random(1)
     sentence = lambda: " ".join("".join(rng.choices("aeinrst", k=rng.randint(2, 8))) for _ in range(30)).capitalize() + "."
