@@ -244,16 +244,19 @@ def peak_concurrent_sessions(sessions: DataFrame, zone: str = WAREHOUSE_ZONE) ->
 
     A session runs from its start up to its end; an open one for its duration so far.
     Starts and ends are first netted per instant.  A day then holds at most one row per
-    second and switch, and begins with the sessions carried over from the days before.
+    second and switch, and begins with the sessions carried over from the days before;
+    days on which sessions only run on count too.
     """
     end = F.coalesce("endSession", F.timestamp_seconds(F.unix_seconds("startSession") + F.col("duration")))
-    marks = F.array(
-        F.struct(F.col("startSession").alias("at"), F.lit(1).alias("step"), F.lit(True).alias("starts")),
-        F.struct(end.alias("at"), F.lit(-1).alias("step"), F.lit(False).alias("starts")),
-        F.struct(day_start("startSession", zone).alias("at"), F.lit(0).alias("step"), F.lit(False).alias("starts")))
+    midnight = lambda ts: F.unix_micros(F.from_utc_timestamp(day_start(ts, zone), zone))
+    last = F.timestamp_micros(F.unix_micros(end) - 1)
+    midnights = F.sequence(midnight("startSession"), midnight(last), F.lit(86_400_000_000))
+    marks = F.concat(
+        F.array(F.struct(F.col("startSession").alias("at"), F.lit(1).alias("step")), F.struct(end.alias("at"), F.lit(-1).alias("step"))),
+        F.transform(midnights, lambda local: F.struct(F.to_utc_timestamp(F.timestamp_micros(local), zone).alias("at"), F.lit(0).alias("step"))))
     instants = (
         sessions.where(end > F.col("startSession")).select("idPSX", F.inline(marks))
-        .groupBy("idPSX", "at").agg(F.sum("step").alias("step"), F.max("starts").alias("starts"))
+        .groupBy("idPSX", "at").agg(F.sum("step").alias("step"))
         .withColumn("day", day_key("at", zone))
     )
     earlier_days = Window.partitionBy("idPSX").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
@@ -265,7 +268,7 @@ def peak_concurrent_sessions(sessions: DataFrame, zone: str = WAREHOUSE_ZONE) ->
     running = instants.withColumn("running", F.sum("step").over(so_far)).join(carried, ["idPSX", "day"])
     best = F.max(F.struct(F.col("running") + F.col("carried"), -F.unix_micros("at")))
     return (
-        running.groupBy("day", "idPSX").agg(best.alias("_b"), F.max("starts").alias("starts")).where("starts")
+        running.groupBy("day", "idPSX").agg(best.alias("_b")).where("_b.col1 > 0")
         .select("day", "idPSX", F.col("_b.col1").alias("peak"), F.timestamp_micros(-F.col("_b.col2")).alias("peak_at"))
     )
 

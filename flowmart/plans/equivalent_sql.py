@@ -727,8 +727,10 @@ WITH s AS (
 r AS (SELECT * FROM s WHERE e > b),
 instants AS (
   SELECT DISTINCT idPSX, day, b AS t FROM r
-  UNION SELECT DISTINCT idPSX, day,
-    timezone('UTC', date_trunc('day', CAST(b AS TIMESTAMP) + INTERVAL 3 HOUR) - INTERVAL 3 HOUR) FROM r
+  UNION SELECT DISTINCT idPSX, {_day('t')}, t FROM (
+    SELECT idPSX, unnest(generate_series(
+      timezone('UTC', date_trunc('day', CAST(b AS TIMESTAMP) + INTERVAL 3 HOUR) - INTERVAL 3 HOUR),
+      e - INTERVAL 1 MICROSECOND, INTERVAL 1 DAY)) AS t FROM r)
 ),
 counted AS (
   SELECT i.day, i.idPSX, i.t, count(r.b) AS n FROM instants i

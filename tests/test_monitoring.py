@@ -42,6 +42,13 @@ def test_sessions_carried_over_midnight_count_towards_the_peak(spark):
     assert got == [(20240104, 1, at(4, 20)), (20240105, 2, at(4, 22))]
 
 
+def test_days_on_which_sessions_only_run_on_have_a_peak(spark):
+    rows = [(3, at(4, 20), at(6, 21), 0), (3, at(4, 20), at(5, 20), 0)]  # the first ends at midnight in Moscow
+    got = reports.peak_concurrent_sessions(spark.createDataFrame(rows, "idPSX int, startSession timestamp, endSession timestamp, duration long"))
+    got = [(r.day, r.peak, r.peak_at.astimezone(UTC)) for r in got.orderBy("day").collect()]
+    assert got == [(20240104, 2, at(4, 20)), (20240105, 2, at(4, 21)), (20240106, 1, at(5, 21))]
+
+
 def test_missing_slots_are_counted_between_a_switchs_files(spark):
     names = ["psx_62.0_2024-01-04 11:10:00.csv", "psx_62.0_2024-01-04 11:40:00.csv", "notes.txt"]
     rows = [record(at(4, 9), name=n, session=i) for i, n in enumerate(names)]
