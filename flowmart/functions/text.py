@@ -30,13 +30,25 @@ def trim_quotes(arr) -> Column:
     return F.transform(_col(arr), lambda x: F.btrim(x, F.lit('"')))
 
 
-def _json_value(depth: int) -> str:
-    """A pattern for one JSON value with up to ``depth`` levels of arrays and objects inside."""
-    text = r'"(?:[^"\\]|\\.)*+"'
-    if not depth:
-        return rf'{text}|[^\s,:"\[\]{{}}]++'
-    inner = rf'(?:{_json_value(depth - 1)}|[\s,:])*+'
-    return rf'{text}|[^\s,:"\[\]{{}}]++|\[{inner}\]|\{{{inner}\}}'
+def _json_elements(inside: Column) -> Column:
+    """Elements of a valid JSON array, given without its brackets, as they are written; nested ones of any depth stay whole."""
+    parts = F.regexp_extract_all(inside, F.lit(r'("(?:[^"\\]|\\.)*+"|[\[\]{},]|[^"\[\]{},]++)'), F.lit(1))
+    start = F.struct(F.lit(0).alias("depth"), F.lit("").alias("open"), F.array().cast("array<string>").alias("done"))
+    stripped = lambda text: F.regexp_replace(text, r"^\s+|\s+$", "")
+
+    def step(so_far: Column, part: Column) -> Column:
+        ends = (part == ",") & (so_far["depth"] == 0)
+        deeper = F.when(part.isin("[", "{"), 1).when(part.isin("]", "}"), -1).otherwise(0)
+        return F.struct(
+            (so_far["depth"] + deeper).alias("depth"),
+            F.when(ends, "").otherwise(F.concat(so_far["open"], part)).alias("open"),
+            F.when(ends, F.concat(so_far["done"], F.array(stripped(so_far["open"])))).otherwise(so_far["done"]).alias("done"))
+
+    def finish(all_read: Column) -> Column:
+        last = stripped(all_read["open"])
+        return F.when(last == "", all_read["done"]).otherwise(F.concat(all_read["done"], F.array(last)))
+
+    return F.aggregate(parts, start, step, finish)
 
 
 def phones_extract(text) -> Column:
@@ -49,5 +61,5 @@ def phones_extract(text) -> Column:
     # Inside another array, text after the first array no longer passes unseen.
     parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<array<string>>", {"allowSingleQuotes": "false"})
     valid = text.startswith("[") & (F.size(parsed) == 1) & F.get(parsed, F.lit(0)).isNotNull()
-    elements = F.regexp_extract_all(F.substring(text, F.lit(2), F.length(text) - 2), F.lit(f"({_json_value(3)})"), F.lit(1))
+    elements = _json_elements(F.substring(text, F.lit(2), F.length(text) - 2))
     return F.when(valid, trim_quotes(elements)).otherwise(F.array().cast("array<string>"))

@@ -72,6 +72,7 @@ def test_parse_day_first_gives_wall_time(spark):
     ('["+7-900", null]', ["+7-900", "null"]),
     ("[]", []), ("", []), ("junk", []), ('{"a":1}', []), ("['+7-900']", []), (None, []),
     (r'["a\"b\u0041", 1.50, {"k": ["x", 2]}]', [r'a\"b\u0041', "1.50", '{"k": ["x", 2]}']),
+    ('[[[[[1]]]], {"a": [[[["], "]]]]}]', ['[[[[1]]]]', '{"a": [[[["], "]]]]}']),
     ('["a"] x', []), ('["a"],["b"]', []), ('["a"', []),
 ])
 def test_phones_extract(spark, text, expected):
