@@ -25,6 +25,8 @@ SUBSETS = 64
 UNSPACED = r"\x{0E00}-\x{0EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{30FF}\x{3400}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}"
 #: A term is a single character of these scripts; elsewhere it is a run of letters and digits.
 TERM = rf"[\p{{L}}\p{{M}}\p{{N}}&&[^{UNSPACED}]]+|[{UNSPACED}]"
+#: Up to this many terms the lexicon is sent to every task (about 50 MB); beyond it, it is joined by a shuffle.
+SENT_TERMS = 1_000_000
 #: Thinning of a text without terms of the lexicon: never next to that of any other text.
 NO_TERMS = -9
 
@@ -38,8 +40,7 @@ def lexicon(docs: DataFrame, rare: float = RARE, common: float = COMMON, text: s
     """``term``: hashes of the terms that at least ``rare`` and at most ``common`` of all documents hold.
 
     It has at most (distinct terms of an average text) / ``rare`` entries, however
-    many documents there are.  It is written out, so that Spark knows its size and
-    sends it to all tasks only while it is small.
+    many documents there are.  It is written out, as it is used more than once.
     """
     path = fresh_folder(docs.sparkSession, "lexicon")
     many = docs.count()
@@ -54,10 +55,10 @@ def _let(value: Column, body) -> Column:
 
 
 def _subset_hashes(sorted_terms: Column, thinned: Column) -> Column:
-    """A 16-bit hash of each subset's terms after halving the lexicon ``thinned`` times; 0 without terms."""
+    """A 15-bit hash of each subset's terms after halving the lexicon ``thinned`` times; 0 without terms."""
     subset = lambda t: F.shiftrightunsigned(t, 32).bitwiseAND(F.lit(SUBSETS - 1))
     # The hash of an empty list is the seed, 42.
-    digest = lambda terms: F.xxhash64(terms).bitwiseXOR(F.lit(42)).bitwiseAND(F.lit(0xFFFF)).cast("int")
+    digest = lambda terms: F.xxhash64(terms).bitwiseXOR(F.lit(42)).bitwiseAND(F.lit(0x7FFF)).cast("short")
     hashes = lambda kept: F.transform(F.sequence(F.lit(0), F.lit(SUBSETS - 1)), lambda i: digest(F.filter(kept, lambda t: subset(t) == i)))
     kept = lambda step: F.filter(sorted_terms, lambda t: t.bitwiseAND(step) == 0)
     return _let(_let(F.pow(F.lit(2.0), thinned).cast("long") - 1, kept), hashes)
@@ -80,10 +81,11 @@ def fingerprints(docs: DataFrame, lexicon: DataFrame, id: str = "doc_id", text:
     words = words.select("id", "whole", F.when(F.col("word") == "", F.col("row")).alias("row"), F.xxhash64("word").alias("term"))
     known = lexicon.select("term", F.col("term").alias("held"))
     known = known.unionByName(docs.sparkSession.range(1).select(F.xxhash64(F.lit("")).alias("term"), F.lit(None).cast("long").alias("held")))
+    known = F.broadcast(known) if lexicon.count() <= SENT_TERMS else known
     texts = words.join(known, "term").groupBy("id", "whole").agg(F.array_sort(F.collect_set("held")).alias("terms"), F.collect_list("row").alias("rows"))
     size = F.size("terms")
     thinned = F.when(size == 0, NO_TERMS).otherwise(F.greatest(F.ceil(F.log2(size * 2 / SUBSETS)), F.lit(0))).cast("int")
-    alone = F.array(F.col("whole").bitwiseAND(F.lit(0x7FFFFFFF)).cast("int"))
+    alone = F.array(*[F.shiftrightunsigned("whole", bits).bitwiseAND(F.lit(0x7FFF)).cast("short") for bits in (0, 15, 30, 45)])
     hashes = lambda more: F.when(F.col("thinned") == NO_TERMS, alone).otherwise(_subset_hashes(F.col("terms"), F.col("thinned") + more))
     fingerprint = F.struct("thinned", hashes(0).alias("hashes"), hashes(1).alias("sparser")).alias("fingerprint")
     return texts.withColumn("thinned", thinned).select("rows", fingerprint).select(F.explode("rows").alias("row"), "fingerprint").select("row.*", "fingerprint")
