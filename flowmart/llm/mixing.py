@@ -102,7 +102,7 @@ def mix(docs: DataFrame, tokens: Column, max_repeats: float | None = None, min_e
         read.join(before, place)
         .withColumn("at", at)
         .where((F.col("epoch") + 1 <= F.col("repeats")) | (F.col("at") < end))
-        .withColumn("block", F.least(F.floor(F.coalesce(F.try_divide(F.col("at") * blocks, end), F.lit(0))), F.lit(blocks - 1)).cast("long"))
+        .withColumn("block", F.least(F.floor(F.coalesce(F.try_divide(F.col("at").cast("double"), end) * blocks, F.lit(0))), F.lit(blocks - 1)).cast("long"))
         .select("doc.*", *ADDED)
     )
 

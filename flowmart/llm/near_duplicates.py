@@ -27,8 +27,8 @@ def _longs(*columns) -> list[pa.Array]:
 def _named_sets(width: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [shingle_set(t.as_py(), width) for t in batch["text"]]
-            yield pa.RecordBatch.from_arrays([batch["id"], *_longs([len(s) for s in sets], [set_key(s) for s in sets])], ["id", "n_shingles", "set"])
+            sets = [(len(s), set_key(s)) for t in batch["text"] for s in [shingle_set(t.as_py(), width)]]
+            yield pa.RecordBatch.from_arrays([batch["id"], *_longs([n for n, _ in sets], [name for _, name in sets])], ["id", "n_shingles", "set"])
         forget_words()
 
     return run

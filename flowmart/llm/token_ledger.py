@@ -31,9 +31,11 @@ class TokenLedger:
     """Additive totals as a folder of committed batches of changes.
 
     A batch is summed up per group before it is stored, so a batch of any size
-    adds a few rows.  Its rows count from the moment its commit file exists, which
-    only one attempt can create; committing a batch again changes nothing, whether
-    the first attempt succeeded, failed midway or is still at work.
+    adds a few rows.  Each attempt at a batch stores its own rows and then a commit
+    file in the batch's folder.  Of the attempts found there only the first by name
+    counts, so committing a batch again changes nothing, whether the first attempt
+    succeeded, failed midway or is still at work.  A batch's name stands for its
+    changes: all attempts at it bring the same ones.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -45,29 +47,31 @@ class TokenLedger:
         folder = self.hadoop.Path(f"{self.path}/commits")
         if not self.files.exists(folder):
             return []
-        names = [s.getPath().getName() for s in self.files.listStatus(folder)]
-        return sorted(f"{self.path}/deltas/{name}" for batch in names for name in self._attempt(batch))
+        batches = [self._attempts(s.getPath()) for s in self.files.listStatus(folder)]
+        return [f"{self.path}/deltas/{attempts[0]}" for attempts in batches if attempts]
 
-    def _attempt(self, batch: str) -> list[str]:
-        return [s.getPath().getName() for s in self.files.listStatus(self.hadoop.Path(f"{self.path}/commits/{batch}"))]
+    def _attempts(self, batch) -> list[str]:
+        """Finished attempts at a batch, in the order in which they count."""
+        found = self.files.listStatus(batch) if self.files.exists(batch) else []
+        return sorted(s.getPath().getName() for s in found if not s.getPath().getName().startswith("."))
 
     def commit(self, batch: str, changes: DataFrame) -> bool:
-        """Add a batch of signed changes; False if a batch of that name is committed already.
+        """Add a batch of signed changes; False if another attempt at the batch counts already.
 
         A revised count is a deletion of the old count and an insertion of the new one.
         """
         name = hashlib.sha256(batch.encode()).hexdigest()
-        marker = self.hadoop.Path(f"{self.path}/commits/{name}")
-        if self.files.exists(marker):
+        folder = self.hadoop.Path(f"{self.path}/commits/{name}")
+        if self._attempts(folder):
             return False
         attempt = f"{name}-{uuid.uuid4().hex}"
+        self._store(attempt, changes)
+        self.files.create(self.hadoop.Path(folder, attempt), False).close()
+        return self._attempts(folder)[0] == attempt
+
+    def _store(self, attempt: str, changes: DataFrame) -> None:
         totals = changes.groupBy(GROUP).agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
         totals.write.parquet(f"{self.path}/deltas/{attempt}")
-        # A folder that holds the attempt's name is renamed into place: only one attempt can do so.
-        ready = self.hadoop.Path(f"{self.path}/ready/{attempt}")
-        self.files.mkdirs(self.hadoop.Path(f"{self.path}/commits"))
-        self.files.mkdirs(self.hadoop.Path(ready, attempt))
-        return not self.files.exists(marker) and self.files.rename(ready, marker)
 
     def totals(self) -> DataFrame:
         """Documents and tokens of each group that still has documents."""

@@ -35,12 +35,12 @@ def worker_codec(model: bytes) -> PieceCodec:
     return PieceCodec(model)
 
 
-def encode_all(codec: PieceCodec, texts: pa.Array, slice_rows: int = 128):
-    """Piece ids of each text in order."""
+def encode_all(codec: PieceCodec, texts: pa.Array, slice_rows: int = 128) -> Iterator[list[np.ndarray]]:
+    """Piece ids of each text in order, a slice of the texts at a time, as ids take more room than their text."""
     for start in range(0, len(texts), slice_rows):
         part = texts.slice(start, slice_rows).to_pylist()
         codec.learn_words(part)
-        yield from map(codec.encode, part)
+        yield list(map(codec.encode, part))
 
 
 def id_lists(ids: list[np.ndarray]) -> pa.Array:
@@ -55,7 +55,7 @@ def encoded(text: Column, model: bytes) -> Column:
     def pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = worker_codec(model)
         for texts in batches:
-            yield id_lists(list(encode_all(codec, texts)))
+            yield from map(id_lists, encode_all(codec, texts))
         release(codec.words)
 
     return pieces(text)
@@ -68,8 +68,8 @@ def round_trip(text: Column, model: bytes) -> Column:
     def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = worker_codec(model)
         for texts in batches:
-            ids = list(encode_all(codec, texts))
-            yield pa.StructArray.from_arrays([id_lists(ids), pa.array(map(codec.decode, ids), pa.string())], ["ids", "text"])
+            for ids in encode_all(codec, texts):
+                yield pa.StructArray.from_arrays([id_lists(ids), pa.array(map(codec.decode, ids), pa.string())], ["ids", "text"])
         release(codec.words)
 
     return both(text)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 from collections import Counter
 
 import pytest
@@ -60,3 +61,26 @@ def test_odd_rows(spark, monkeypatch, sent):
 def test_word_count(spark):
     texts = spark.createDataFrame([("a  b\nc",), (None,), ("",)], "t string")
     assert [r[0] for r in texts.select(mixing.word_count(F.col("t"))).collect()] == [3, 0, 0]
+
+
+def test_corpora_of_any_size(spark):
+    rows = [(i, "ab"[i % 2], 10**12) for i in range(10)]
+    got = mixing.mix(spark.createDataFrame(rows, "doc_id long, source string, n long"), F.col("n"), max_repeats=1.0).collect()
+    assert Counter((r.doc_id, r.source, r.n) for r in got) == Counter(rows)
+    assert len({r.block for r in got}) == 5  # the two sources are laid out side by side
+
+
+def test_mixed_documents_of_the_tables(spark):
+    """Weights of the registered job worked out by hand from the words of each source."""
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    words = {}
+    for r in spark.read.parquet(f"{folder}/documents.parquet").collect():
+        words.setdefault(r.source, {})[r.doc_id] = len((r.text or "").split())
+    sizes = {s: sum(d.values()) for s, d in words.items()}
+    largest = max(sizes.values())
+    exponent = max(0.0, 1 - math.log(4) / math.log(largest / min(sizes.values())))
+    times = Counter((r.source, r.doc_id) for r in mixing.mixed_sources(spark, folder).collect())
+    assert times.keys() == {(s, i) for s, d in words.items() for i in d}
+    for source, docs in words.items():
+        read, longest = sum(times[source, i] * n for i, n in docs.items()), max(docs.values())
+        assert abs(read - sizes[source] * (largest / sizes[source]) ** (1 - exponent)) <= longest + 0.001 * sizes[source]

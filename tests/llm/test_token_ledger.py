@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 
+import sentencepiece
 from pyspark.sql import functions as F
 
-from flowmart.llm import token_ledger
+from flowmart.llm import token_ledger, tokens
 from flowmart.llm.token_ledger import TokenLedger, deleted, inserted
 
 COUNTS = "doc_id long, tokenizer string, source string, lang string, tokens long, documents string"
@@ -34,3 +36,27 @@ def test_corpus_totals(spark):
     want = {(r.source, r.lang): r["count"] for r in read("documents").groupBy("source", "lang").count().collect()}
     got = token_ledger.corpus_token_totals(spark, folder).collect()
     assert {(r.source, r.lang): r.documents for r in got} == want and all(r.tokens > 0 for r in got)
+
+
+def test_overlapping_attempts_at_a_batch_count_once(spark, tmp_path):
+    changes = inserted(spark.createDataFrame([(1, "v1", "a", "en", 5, "")], COUNTS))
+
+    class Slow(TokenLedger):
+        """An attempt that another one overtakes between its first look and its commit."""
+
+        def _store(self, attempt, rows):
+            super()._store(attempt, rows)
+            assert TokenLedger(spark, self.path).commit("load", changes)
+
+    Slow(spark, f"{tmp_path}/ledger").commit("load", changes)
+    assert not TokenLedger(spark, f"{tmp_path}/ledger").commit("load", changes)
+    assert [(r.documents, r.tokens) for r in TokenLedger(spark, f"{tmp_path}/ledger").totals().collect()] == [(1, 5)]
+
+
+def test_corpus_tokens_equal_the_tokenizer_library(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    library = sentencepiece.SentencePieceProcessor(model_file=tokens.model_path())
+    want = Counter()
+    for r in spark.read.parquet(f"{folder}/documents.parquet").collect():
+        want[r.source, r.lang] += len(library.encode(r.text or ""))
+    assert {(r.source, r.lang): r.tokens for r in token_ledger.corpus_token_totals(spark, folder).collect()} == want
