@@ -31,3 +31,11 @@ def test_one_row_of_each_group_whatever_the_ids(spark):
     got = sorted(((r.doc_id, r.text and r.text[0]) for r in left), key=str)
     want = [(1, "a"), (None, "b"), (2, "c"), (3, "d"), (9, "e"), (4, "f"), (4, "g"), (None, None), (None, None)]
     assert got == sorted(want, key=str)
+
+
+def test_columns_named_like_those_of_the_mixture(spark):
+    rows = [(1, "one two", "a", "mine", 5), (2, None, None, None, None), (2, "", "a", "yours", 6)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, block string, epoch int")
+    assert sorted(map(tuple, corpus_pipeline.mix_sources(spark, docs, "").collect()), key=str) == sorted(rows, key=str)
+    assert corpus_pipeline.mix_sources(spark, docs.limit(0), "").columns == docs.columns
+    assert corpus_pipeline.keep_one_of_each_group(spark, docs.limit(0), "").count() == 0
