@@ -15,6 +15,10 @@ from flowmart.llm.inputs import table
 from flowmart.workspace import fresh_folder
 
 
+#: Up to this many rows are sent to every task (about 50 MB); more are joined by a shuffle.
+SENT_ROWS = 1_000_000
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
     model = quality.fit_quality(docs, table(spark, folder, "labels").where(~quality.held_out()))
@@ -33,13 +37,20 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
     groups = near_duplicates.duplicate_groups(keyed.select("row", "doc.text"), id="row")
     members = groups.join(keyed.select("row", "doc.doc_id"), "row")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row"))
-    kept = members.groupBy("component_id").agg(first.alias("first")).select("first.row")
-    return keyed.join(kept, "row", "left_semi").select("doc.*")
+    # The rows to leave out are few, and every task can mostly be sent all of them; the texts then stay where they are.
+    dropped = fresh_folder(spark, "near-duplicate-rows")
+    kept = members.groupBy("component_id").agg(first.alias("first"), F.count("*").alias("size")).where("size > 1")
+    members.join(kept, "component_id").where("row != first.row").select("row").write.parquet(dropped)
+    copies = spark.read.schema("row long").parquet(dropped)
+    copies = F.broadcast(copies) if copies.count() <= SENT_ROWS else copies
+    return keyed.join(copies, "row", "left_anti").select("doc.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents as often as training reads them: all once, those of small sources up to 1.5 times on average."""
-    return mixing.mix(docs, mixing.word_count(F.col("text")), max_repeats=1.5).select(docs.columns)
+    # The documents go along as one column, so that none of theirs shares a name with the mixture's.
+    rows = docs.select(F.struct(*docs.columns).alias("document"), "doc_id", "source", mixing.word_count(F.col("text")).alias("n_words"))
+    return mixing.mix(rows, F.col("n_words"), max_repeats=1.5).select("document.*")
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
