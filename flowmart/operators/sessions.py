@@ -219,77 +219,55 @@ def state_compaction(states: DataFrame, zone: str = WAREHOUSE_ZONE) -> DataFrame
     return merge_states(keyed, ("ingest_day", *SESSION_KEY), keep_created_at=True)
 
 
-def _rank(prefix: str = "") -> Column:
-    return F.struct(*[F.col(prefix + c).alias(c) for c in DELIVERY_ORDER])
+def record_rows(records: DataFrame, zone: str = WAREHOUSE_ZONE) -> DataFrame:
+    """One row per record in the stored state layer's shape.
 
-
-def incremental_states(batch: DataFrame, previous: DataFrame | None,
-                       zone: str = WAREHOUSE_ZONE) -> DataFrame:
-    """Session states of one batch of typed records, given the records of earlier batches.
-
-    Each record key contributes the difference between its new winning delivery
-    and the winner of earlier batches: the full values the first time a key is
-    seen, ``new - previous`` when a later delivery outranks the earlier one (a
-    correction), and nothing for a stale copy.  Summed over all batches, the
-    contributions telescope to the values of the overall winner, so merging every
-    batch's states gives the same sessions as deduplicating all records at once.
-
-    Only earlier records of keys present in the batch are read (a semi join).  When
-    a correction withdraws an end, the state carries an end bid without a time;
-    ``with_remaining_ends`` gives such a session the end it has left, if any.
+    A row keeps the record's own end and counters, so a later correction can take
+    any of them back; ``sourceFile`` completes the record's key.
     """
-    new = latest_record_dedup(batch)
-    if previous is None:
-        contrib = new.withColumn("_end", end_candidate())
-    else:
-        # A key's start day is part of its key, so when both sides carry the record
-        # layer's ``start_day`` partition column, joining on it too lets Spark prune
-        # the earlier records to the partitions the batch touches.
-        on = [*RECORD_KEY, "start_day"] if "start_day" in batch.columns and "start_day" in previous.columns \
-            else list(RECORD_KEY)
-        keys = batch.select(*on).distinct()
-        prev = latest_record_dedup(previous.join(keys, on, "left_semi"))
-        p = prev.select(*RECORD_KEY, *[F.col(c).alias("p_" + c) for c in DELIVERY_ORDER])
-        j = new.join(p, list(RECORD_KEY), "left")
-        first = F.col("p_created_at").isNull()
-        outranks = first | (_rank() > _rank("p_"))
-
-        def delta(c: str) -> Column:
-            prev_value = F.coalesce(F.col("p_" + c).cast("long"), F.lit(0).cast("long"))
-            return F.when(outranks, F.col(c).cast("long") - prev_value).otherwise(F.lit(0).cast("long"))
-
-        closes = F.col("endSession").isNotNull() | F.col("p_endSession").isNotNull()
-        contrib = j.select(
-            *RECORD_KEY, "created_at", F.when(outranks & closes, F.struct(*END_ORDER)).alias("_end"),
-            delta("duration").alias("duration"), delta("upTx").alias("upTx"), delta("downTx").alias("downTx"),
-        )
-    states = contrib.select(
-        day_key("created_at", zone).alias("ingest_day"), *SESSION_KEY, "startSession", F.col("_end").alias("endSession"),
-        *[F.col(c).cast("long").alias(c) for c in ("duration", "upTx", "downTx")])
-    return merge_states(states, ("ingest_day", *SESSION_KEY))
+    return record_states(latest_record_dedup(records)
+                         .withColumn("ingest_day", day_key("created_at", zone)), "ingest_day", "sourceFile") \
+        .withColumn("expired", F.lit(False))
+
+
+def merged_rows(states: DataFrame) -> DataFrame:
+    """States that already sum up several records, in the stored state layer's shape; each of them counts."""
+    return states.withColumns({"sourceFile": F.lit(None).cast("string"), "expired": F.lit(False)})
+
+
+#: Final sessions of the stored state layer ``{states}``.  Of a record's rows the latest delivery wins, whatever
+#: the order in which they were stored, but nothing replaces a record that had expired when it came again.
+SESSIONS_OF_STATES = """
+SELECT idPSX, idSession, idSubscriber, min(startSession) AS startSession, max(endSession).endSession AS endSession,
+       sum(duration) AS duration, sum(upTx) AS upTx, sum(downTx) AS downTx
+FROM (
+  SELECT idPSX, idSession, idSubscriber, startSession, w.endSession, w.duration, w.upTx, w.downTx
+  FROM (
+    SELECT idPSX, idSession, idSubscriber, startSession, sourceFile,
+           max(struct(expired, created_at, upTx, downTx, duration, endSession)) AS w
+    FROM {states} WHERE sourceFile IS NOT NULL
+    GROUP BY idPSX, idSession, idSubscriber, startSession, sourceFile
+  )
+  UNION ALL
+  SELECT idPSX, idSession, idSubscriber, startSession, endSession, duration, upTx, downTx
+  FROM {states} WHERE sourceFile IS NULL
+)
+GROUP BY idPSX, idSession, idSubscriber
+"""
 
 
-def reopened(states: DataFrame) -> DataFrame:
-    """States whose latest end bid is a correction that withdrew the end."""
-    return states.where("endSession IS NOT NULL AND endSession.endSession IS NULL")
+def stored_sessions(stored: DataFrame) -> DataFrame:
+    """Final sessions of the stored state layer."""
+    return stored.sparkSession.sql(SESSIONS_OF_STATES, states=stored)
 
 
-def with_remaining_ends(states: DataFrame, records: DataFrame, stored: DataFrame | None) -> DataFrame:
-    """Give reopened sessions the latest end among their other records, if there is one.
+def reduced_rows(stored: DataFrame, zone: str = WAREHOUSE_ZONE) -> DataFrame:
+    """The stored state layer with one row per record, and merged states merged within their ingestion day.
 
-    ``records`` are all records up to this batch.  Ends in ``stored`` states count
-    where their record is no longer kept, since no correction can reach it.  The end
-    keeps the correction's place in the order of arrival, ahead of the withdrawn one.
+    Its sessions are the same, and stay so whatever is stored later.
     """
-    sessions = reopened(states).select(*SESSION_KEY).distinct()
-    known = latest_record_dedup(records.join(sessions, list(SESSION_KEY), "left_semi"))
-    ends = known.select(*SESSION_KEY, end_candidate().alias("_left"))
-    if stored is not None:
-        bids = stored.join(sessions, list(SESSION_KEY), "left_semi").where("endSession.endSession IS NOT NULL").select(
-            *SESSION_KEY, F.col("endSession").alias("_left"), "endSession.sourceFile", "endSession.startSession")
-        ends = ends.unionByName(bids.join(known, list(RECORD_KEY), "left_anti").select(*ends.columns))
-    left = ends.groupBy(*SESSION_KEY).agg(F.max("_left").alias("_left"))
-    withdrawn = F.col("endSession").isNotNull() & F.col("endSession.endSession").isNull() & F.col("_left").isNotNull()
-    moved = F.struct("endSession.created_at", "_left.sourceFile", "_left.startSession", "_left.endSession")
-    return states.join(left, list(SESSION_KEY), "left") \
-                 .withColumn("endSession", F.when(withdrawn, moved).otherwise(F.col("endSession"))).drop("_left")
+    bid = F.max(F.struct("expired", "created_at", "upTx", "downTx", "duration", "endSession")).alias("w")
+    records = stored.where("sourceFile IS NOT NULL").groupBy(*RECORD_KEY).agg(bid).select(
+        *RECORD_KEY, "w.*", day_key("w.created_at", zone).alias("ingest_day"))
+    merged = merged_rows(state_compaction(stored.where("sourceFile IS NULL"), zone))
+    return merged.unionByName(records)

@@ -19,6 +19,7 @@ from flowmart.config import ZERO_UUID
 from flowmart.functions.text import normalize_uuid
 from flowmart.operators import enrich, lookups
 from flowmart.operators.normalize import ingest_timestamp
+from flowmart.operators.sessions import SESSIONS_OF_STATES
 from flowmart.plans.loading import warehouse_sessions
 from flowmart.plans.warehouse import STATE_TABLE, Warehouse
 from flowmart.sources import dimensions as readers
@@ -119,13 +120,18 @@ def line_profiles(wh: Warehouse) -> DataFrame:
 
 
 def refresh_dimensions(wh: Warehouse, sources: DimensionSources, now: dt.datetime | None = None) -> DataFrame:
-    """Reload all six dimensions, rebuild the lookups, and report rows and keys per dimension."""
+    """Reload all six dimensions, rebuild the lookups, and report rows and keys per dimension.
+
+    A published mart changes over to all of them at once, when everything is built.
+    """
     stamp = now or load_clock()
     counts = []
     for name in TABLES:
         table = load_dimension(wh, name, read_source(wh, sources, name), stamp)
         counts.append(lookups.dimension_keys(table, key_expr(name)).select(F.lit(name).alias("dimension"), "*"))
     build_lookups(wh)
+    if wh.spark.catalog.tableExists("dm.session_mart"):
+        publish_mart(wh)
     report = counts[0]
     for c in counts[1:]:
         report = report.unionByName(c)
@@ -140,31 +146,28 @@ def warehouse_mart(wh: Warehouse, view: str | None = "session_mart") -> DataFram
     return mart
 
 
-MART_VIEW_SQL = f"""
-CREATE OR REPLACE VIEW dm.session_mart AS
-SELECT s.*, coalesce(c.idClient, '{ZERO_UUID}') AS idClient, coalesce(c.contract, '') AS contract,
+MART_VIEW_SQL = """
+SELECT s.*, coalesce(c.idClient, '{no_client}') AS idClient, coalesce(c.contract, '') AS contract,
        coalesce(c.email, '') AS email, c.clientType, c.name,
        coalesce(c.phones, CAST(array() AS array<string>)) AS phones, coalesce(c.idPlan, 0L) AS idPlan,
        coalesce(p.name, '') AS planName, coalesce(p.description, '') AS planDescription
-FROM (
-  SELECT idPSX, idSession, idSubscriber, min(startSession) AS startSession, max(endSession).endSession AS endSession,
-         sum(duration) AS duration, sum(upTx) AS upTx, sum(downTx) AS downTx
-  FROM dds.tc_netflow_agg GROUP BY idPSX, idSession, idSubscriber
-) s
-LEFT JOIN dict.client_profiles c ON c.idOnPSX = s.idSubscriber
-LEFT JOIN dict.plan_lookup p ON p.id = coalesce(c.idPlan, 0L)
+FROM ({sessions}) s
+LEFT JOIN parquet.`{profiles}` c ON c.idOnPSX = s.idSubscriber
+LEFT JOIN parquet.`{plans}` p ON p.id = coalesce(c.idPlan, 0L)
 """
 
 
 def publish_mart(wh: Warehouse) -> DataFrame:
     """Make the mart the lasting SQL view ``dm.session_mart`` of the catalog, and return it.
 
-    The view reads the state layer and the lookups anew in each query.  Call this
-    again after loads that may have added partitions.
+    The view reads the state layer anew in each query, so it shows every batch as
+    soon as it is loaded.  It names the dictionaries it reads by their versions,
+    so a refresh changes all of them for its readers in one step.
     """
     wh.register(*STATE_TABLE)
-    wh.spark.sql(f"CREATE DATABASE IF NOT EXISTS dm LOCATION '{wh.root}/dm/_catalog'")
-    wh.spark.sql(MART_VIEW_SQL)
+    wh.publish("dm", "session_mart", MART_VIEW_SQL.format(
+        no_client=ZERO_UUID, sessions=SESSIONS_OF_STATES.format(states=".".join(STATE_TABLE)),
+        profiles=wh.current_version("dict", "client_profiles"), plans=wh.current_version("dict", "plan_lookup")))
     return wh.spark.table("dm.session_mart")
 
 

@@ -2,8 +2,9 @@
 
 ``load_batch`` is the incremental core.  For one batch of raw staged records it
 quarantines rows whose times do not parse, appends the typed records to the
-record layer and appends the batch's session states to the state layer.  Every
-write goes to the batch's own folder, so rerunning a batch replaces its output.
+record layer and the records' states to the state layer.  What a batch writes
+depends on its own rows alone, and merging the states does not depend on their
+order, so any number of writers can load at once, in any order and with retries.
 The same function runs on a whole table in batch mode and on each micro-batch
 of a stream.
 """
@@ -15,7 +16,7 @@ import functools
 from zoneinfo import ZoneInfo
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowmart.config import RECORD_KEY, SESSION_KEY, WAREHOUSE_ZONE
@@ -33,11 +34,15 @@ RECORD_COLUMNS = STAGING_COLUMNS
 STATE_COLUMNS = ("idPSX", "idSession", "idSubscriber", "startSession", "endSession",
                  "duration", "upTx", "downTx", "created_at")
 
+STORED_COLUMNS = (*STATE_COLUMNS, "sourceFile", "expired")
+
 # Expiry defaults: staging and records of the window before 2025-05-16 (Moscow) go after 3 days.
 DEFAULT_AS_OF = dt.datetime(2025, 5, 16, tzinfo=MOSCOW)
 DEFAULT_TTL = dt.timedelta(days=3)
 
 
+#: Rewritten rows of several batches are filed under this number, which no batch has.
+MERGED_BATCH = 0
 #: The writer that batches belong to unless a job names its own.
 BATCH_WRITER = "batch"
 
@@ -64,23 +69,19 @@ def append_records(wh: Warehouse, records: DataFrame, batch_id: int, zone: str =
     wh.append_batch(*RECORD_TABLE, rows, batch_id, partition_by=("start_day", "idPSX"), sort_by=RECORD_KEY)
 
 
-def read_records(wh: Warehouse, before_batch: int | None = None) -> DataFrame | None:
+def read_records(wh: Warehouse) -> DataFrame | None:
     df = wh.read(*RECORD_TABLE)
-    if df is None:
-        return None
-    if before_batch is not None:
-        df = df.where(F.col("batch_id") < before_batch)
-    return df.select(*RECORD_COLUMNS, "start_day")
+    return None if df is None else df.select(*RECORD_COLUMNS, "start_day")
 
 
 def append_states(wh: Warehouse, states: DataFrame, batch_id: int) -> None:
-    """Append session states, partitioned by ingestion day and switch."""
+    """Append rows of ``sessions.record_rows`` or ``sessions.merged_rows``, partitioned by ingestion day and switch."""
     wh.append_batch(*STATE_TABLE, states, batch_id, partition_by=("ingest_day", "idPSX"), sort_by=SESSION_KEY[1:])
 
 
 def read_states(wh: Warehouse) -> DataFrame | None:
     df = wh.read(*STATE_TABLE)
-    return None if df is None else df.select("ingest_day", *STATE_COLUMNS)
+    return None if df is None else df.select("ingest_day", *STORED_COLUMNS)
 
 
 def quarantine(wh: Warehouse, source: str, rejects: DataFrame, batch_id: int) -> None:
@@ -94,13 +95,13 @@ def load_batch(wh: Warehouse, stg: DataFrame, batch_id: int, mode: str = "dedupl
 
     The batch is parsed once: rejects go to quarantine and typed records, one per key
     in ``deduplicated`` mode, to the record layer, both from the same persisted parse; the states are then built
-    from the typed records just written.  Returns the batch's session states.  In
-    ``deduplicated`` mode the states hold each record key's contribution relative
-    to earlier batches (see ``incremental_states``); in ``as_delivered`` mode every
-    record counts.  With ``on_error='fail'`` a batch holding any record whose times
-    do not parse stops before writing anything.
+    from the typed records just written.  Returns the batch's states, merged per ingestion day and session.
+    In ``deduplicated`` mode each record has a state of its own, so that whichever
+    delivery of it is the latest wins; in ``as_delivered`` mode every record counts.
+    With ``on_error='fail'`` a batch holding any record whose times do not parse
+    stops before writing anything.
     ``batch_id`` counts the batches of ``writer``; the same batch of the same writer
-    replaces its own rows, and those of other writers stay.
+    counts once, however often and by however many attempts at a time it is loaded.
     """
     if on_error not in ("quarantine", "fail"):
         raise ValueError("on_error must be 'quarantine' or 'fail'")
@@ -118,27 +119,14 @@ def load_batch(wh: Warehouse, stg: DataFrame, batch_id: int, mode: str = "dedupl
         append_records(wh, sessions.latest_record_dedup(typed) if mode == "deduplicated" else typed, batch_id, zone)
     finally:
         parsed.unpersist()
-    records = wh.read(*RECORD_TABLE)
-    batch = records.where(F.col("batch_id") == batch_id).select(*RECORD_COLUMNS, "start_day")
+    records = wh.read(*RECORD_TABLE).where(F.col("batch_id") == batch_id).select(*RECORD_COLUMNS)
     if mode == "deduplicated":
-        earlier = any(n < batch_id for n in wh.batches(*RECORD_TABLE))
-        previous = records.where(F.col("batch_id") < batch_id).select(*RECORD_COLUMNS, "start_day") if earlier else None
-        states = sessions.incremental_states(batch, previous, zone)
+        append_states(wh, sessions.record_rows(records, zone), batch_id)
     else:
-        previous = None
-        states = sessions.session_partials(batch, zone, mode="as_delivered")
-    states = states.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        final = states
-        if previous is not None and not sessions.reopened(states).isEmpty():
-            stored = wh.read(*STATE_TABLE)
-            stored = stored.where(F.col("batch_id") < batch_id) if stored is not None else None
-            final = sessions.with_remaining_ends(states, previous.unionByName(batch), stored)
-        append_states(wh, final.withColumn("created_at", stamp), batch_id)
-    finally:
-        states.unpersist()
-    written = wh.read(*STATE_TABLE)
-    return written.where(F.col("batch_id") == batch_id).select("ingest_day", *STATE_COLUMNS)
+        states = sessions.record_states(records.withColumn("ingest_day", day_key("created_at", zone)), "ingest_day")
+        append_states(wh, sessions.merged_rows(sessions.state_compaction(states)), batch_id)
+    written = wh.read(*STATE_TABLE).where(F.col("batch_id") == batch_id)
+    return sessions.state_compaction(written.select("ingest_day", *STATE_COLUMNS), zone)
 
 
 def new_warehouse(spark: SparkSession, label: str) -> Warehouse:
@@ -193,7 +181,9 @@ def expire(wh: Warehouse, as_of: dt.datetime, ttl: dt.timedelta = DEFAULT_TTL,
 
     Rows with ``created_at + ttl > as_of`` are kept.  Whole ingestion days before
     the boundary are pruned at the scan; the boundary day is filtered by row.  The
-    kept rows form a new version, so emptied partitions disappear.
+    kept rows form a new version, so emptied partitions disappear.  The states of
+    expired records are marked, so that a record sent again later changes nothing.
+    Run it while no batch is loading.
     """
     cutoff = as_of - ttl
     keep = F.col("created_at") > F.lit(cutoff).cast("timestamp")
@@ -207,6 +197,7 @@ def expire(wh: Warehouse, as_of: dt.datetime, ttl: dt.timedelta = DEFAULT_TTL,
     if ods is not None:
         wh.replace(*RECORD_TABLE, ods.where(keep), partition_by=("batch_id", "start_day", "idPSX"),
                    sort_by=RECORD_KEY)
+    compact_states(wh, zone, expired=~keep)
 
 
 def retention_expire(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF,
@@ -221,17 +212,13 @@ def retention_expire(spark: SparkSession, folder: str, as_of: dt.datetime = DEFA
 
 
 def reduce_records(wh: Warehouse) -> None:
-    """Rewrite the record layer with one row per record key, the latest delivery.
-
-    Like compacted states, the rows are filed under the highest batch they include.
-    """
+    """Rewrite the record layer with one row per record key, the latest delivery."""
     raw = wh.read(*RECORD_TABLE)
     if raw is None:
         return
     latest = sessions.latest_record_dedup(raw.select(*RECORD_COLUMNS))
-    wh.replace(*RECORD_TABLE, latest.withColumns({
-        "start_day": day_key("startSession"), "batch_id": F.lit(wh.batches(*RECORD_TABLE)[-1])}),
-        partition_by=("batch_id", "start_day", "idPSX"), sort_by=RECORD_KEY)
+    wh.replace(*RECORD_TABLE, latest.withColumns({"start_day": day_key("startSession"), "batch_id": F.lit(MERGED_BATCH)}),
+               partition_by=("batch_id", "start_day", "idPSX"), sort_by=RECORD_KEY)
 
 
 def _rows_per_day(wh: Warehouse) -> DataFrame:
@@ -251,7 +238,6 @@ def maintain(wh: Warehouse, as_of: dt.datetime, ttl: dt.timedelta = DEFAULT_TTL)
     before = _rows_per_day(wh)
     expire(wh, as_of, ttl)
     reduce_records(wh)
-    compact_states(wh)
     after = _rows_per_day(wh).withColumnRenamed("rows", "rows_after")
     return before.withColumnRenamed("rows", "rows_before").join(after, ["layer", "day"], "left").fillna(0, ["rows_after"])
 
@@ -266,28 +252,29 @@ def nightly_maintenance(spark: SparkSession, folder: str, as_of: dt.datetime = D
     return maintain(wh, as_of, ttl)
 
 
-def compact_states(wh: Warehouse, zone: str = WAREHOUSE_ZONE) -> None:
-    """Merge each session's states within an ingestion day into a new version of the state layer.
+def compact_states(wh: Warehouse, zone: str = WAREHOUSE_ZONE, expired: Column | None = None) -> None:
+    """Write a new version of the state layer with one row per record and merged states merged within their day.
 
-    Compact only batches a stream has committed: the merged rows are filed under
-    the highest batch id they include, which a committed stream never reruns.
+    Records for which ``expired`` holds are marked for good: a later delivery of
+    theirs changes nothing.  Run it while no batch is loading, and only after
+    batches that will not be retried in ``as_delivered`` mode.
     """
     raw = wh.read(*STATE_TABLE)
     if raw is None:
         return
-    last_batch = raw.agg(F.max("batch_id")).first()[0]
-    merged = sessions.state_compaction(raw.select(*STATE_COLUMNS, "ingest_day"), zone)
-    wh.replace(*STATE_TABLE, merged.withColumn("batch_id", F.lit(last_batch)),
+    reduced = sessions.reduced_rows(raw.drop("batch_id"), zone)
+    if expired is not None:
+        reduced = reduced.withColumn("expired", F.col("expired") | expired)
+    wh.replace(*STATE_TABLE, reduced.withColumn("batch_id", F.lit(MERGED_BATCH)),
                partition_by=("batch_id", "ingest_day", "idPSX"), sort_by=SESSION_KEY[1:])
 
 
 def seed_states(wh: Warehouse, states: DataFrame, batch_id: int, zone: str = WAREHOUSE_ZONE) -> None:
-    """Append stored states (for example, those of records already expired) to the state layer."""
-    append_states(wh, states.select(*STATE_COLUMNS).withColumn("ingest_day", day_key("created_at", zone)),
-                  wh.batch_number("stored states", batch_id))
+    """Append stored states that sum up records (for example, of records already expired) to the state layer."""
+    days = states.select(*STATE_COLUMNS).withColumn("ingest_day", day_key("created_at", zone))
+    append_states(wh, sessions.merged_rows(days), wh.batch_number("stored states", batch_id))
 
 
 def warehouse_sessions(wh: Warehouse) -> DataFrame:
     """Final sessions of the state layer."""
-    states = read_states(wh)
-    return sessions.finalize(sessions.merge_states(states.drop("ingest_day", "created_at")))
+    return sessions.stored_sessions(read_states(wh))

@@ -8,14 +8,17 @@ Layers and tables (``<root>/<layer>/<table>``):
 * ``dds``   - mergeable session states, partitioned by ingestion day and switch; kept forever
 * ``quarantine`` - rejected records with the reason, per source
 
-Appends of an incremental job go to ``batch_id=<n>`` inside the table's current
-version, ``n`` being the batch's number in the whole warehouse, so a retried batch overwrites exactly its own output and never doubles
-it.  Rewrites (compaction, expiry) read the current version and write a new one,
+An append goes to ``batch_id=<n>`` inside the table's current version, ``n`` being
+derived from the batch's writer and number.  Each attempt writes a hidden folder of
+its own and renames it into place, which only the first one achieves: a batch
+counts once, however often it is tried, and writers never wait for each other.
+This needs a file system that renames a folder in one step, such as HDFS.
+
+Rewrites (compaction, expiry) read the current version and write a new one,
 then switch the table's version: nothing is overwritten while it is read, and
 emptied partitions simply do not exist in the new version.  Switches are entries
 of an append-only log, so a job lost in the middle of one leaves the previous
-version current.  Old versions are left for an operator's
-cleanup.
+version current.  Old versions are left for an operator's cleanup.
 """
 
 from __future__ import annotations
@@ -31,6 +34,7 @@ from pyspark.sql import types as T
 from flowmart import schemas
 from flowmart.plans.commit_log import CommitLog
 
+FIRST_VERSION = "v-0"
 LAYERS = ("dict", "stg", "ods", "dds", "dm", "quarantine")
 
 # Table of each layer as the mart and the incremental jobs use them.
@@ -39,15 +43,20 @@ RECORD_TABLE = ("ods", "tc_netflow")
 STATE_TABLE = ("dds", "tc_netflow_agg")
 
 
-def _with(schema: T.StructType, *partitions: str) -> T.StructType:
-    return T.StructType(schema.fields + [T.StructField(p, T.IntegerType()) for p in partitions])
+def _with(schema: T.StructType, day: str) -> T.StructType:
+    return T.StructType(schema.fields + [T.StructField("batch_id", T.LongType()), T.StructField(day, T.IntegerType())])
+
+
+# A stored state is that of one record, or sums up several and has no source file.
+STORED_STATE = T.StructType(schemas.STATE.fields + [
+    T.StructField("sourceFile", T.StringType()), T.StructField("expired", T.BooleanType())])
 
 
 # Fixed schemas of the layer tables, partition columns included, so reads infer nothing.
 LAYER_SCHEMAS = {
-    STAGING_TABLE: _with(schemas.STAGING, "batch_id", "ingest_day"),
-    RECORD_TABLE: _with(schemas.RECORD, "batch_id", "start_day"),
-    STATE_TABLE: _with(schemas.STATE, "batch_id", "ingest_day"),
+    STAGING_TABLE: _with(schemas.STAGING, "ingest_day"),
+    RECORD_TABLE: _with(schemas.RECORD, "start_day"),
+    STATE_TABLE: _with(STORED_STATE, "ingest_day"),
     ("dict", "tc_subscriber_tb"): schemas.SUBSCRIBER,
     ("dict", "tc_client_tb"): schemas.CLIENT,
     ("dict", "tc_physical_tb"): schemas.PHYSICAL,
@@ -86,53 +95,44 @@ class Warehouse:
     def _versions(self, layer: str, table: str) -> CommitLog:
         return CommitLog(self.spark, f"{self.table_dir(layer, table)}/_versions")
 
-    def current_version(self, layer: str, table: str) -> str | None:
-        """Folder of the table's current version, or None before its first write.
+    def current_version(self, layer: str, table: str) -> str:
+        """Folder of the table's current version; it may not exist before the first write.
 
         Read anew each time, so a reader follows the switches of other processes.
         """
         versions = self._versions(layer, table).entries()
-        return f"{self.table_dir(layer, table)}/{versions[-1][1]}" if versions else None
+        return f"{self.table_dir(layer, table)}/{versions[-1][1] if versions else FIRST_VERSION}"
 
     def _switch(self, layer: str, table: str, version: str) -> None:
         self._versions(layer, table).add(version.rsplit("/", 1)[1])
 
-    def batch_number(self, writer: str, batch_id: int) -> int:
-        """The warehouse-wide number of a writer's batch; a retried batch gets its number again.
+    def _files(self, path: str):
+        """The Hadoop path and its file system."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        return path, path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    @staticmethod
+    def batch_number(writer: str, batch_id: int) -> int:
+        """The batch's number in the whole warehouse; a retried batch has the same one.
 
         Writers count their own batches (each stream checkpoint from 0), so their
-        ids alone would make one job overwrite another's rows.
+        ids alone would take one writer's batch for another's.
         """
-        log = CommitLog(self.spark, f"{self.root.rstrip('/')}/_batches")
-        entry = hashlib.sha256(f"{writer}\n{batch_id}".encode()).hexdigest()
-        known = {e: n for n, e in log.entries()}
-        return known[entry] if entry in known else log.add(entry)
+        return int(hashlib.sha256(f"{writer}\n{batch_id}".encode()).hexdigest()[:15], 16) + 1
 
     def new_version(self, layer: str, table: str) -> str:
         return f"{self.table_dir(layer, table)}/v-{uuid.uuid4().hex[:12]}"
 
-    def ensure_version(self, layer: str, table: str) -> str:
-        version = self.current_version(layer, table)
-        if version is None:
-            version = self.new_version(layer, table)
-            self._switch(layer, table, version)
-        return version
-
     def reset(self) -> None:
         """Start every table anew with an empty version; the rows so far stay in their old versions."""
-        hadoop = self.spark._jvm.org.apache.hadoop.fs
-        pattern = hadoop.Path(f"{self.root.rstrip('/')}/*/*/_versions")
-        found = pattern.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(pattern)
-        for log in found:
-            folder = log.getPath().getParent()
+        pattern, files = self._files(f"{self.root.rstrip('/')}/*/*/v-*")
+        for folder in {version.getPath().getParent().toString(): version.getPath().getParent() for version in files.globStatus(pattern)}.values():
             layer, table = folder.getParent().getName(), folder.getName()
             self._switch(layer, table, self.new_version(layer, table))
 
     def read(self, layer: str, table: str) -> DataFrame | None:
         """The table's current rows, or None when it has never been written."""
         version = self.current_version(layer, table)
-        if version is None:
-            return None
         reader = self.spark.read.option("basePath", version)
         schema = LAYER_SCHEMAS.get((layer, table))
         if schema is not None:
@@ -154,41 +154,27 @@ class Warehouse:
 
     def append_batch(self, layer: str, table: str, df: DataFrame, batch_id: int,
                      partition_by=(), sort_by=()) -> None:
-        """Write one batch's rows; a retry of the same batch replaces its own rows."""
-        version = self.ensure_version(layer, table)
-        clustered_write(df, f"{version}/batch_id={batch_id}", partition_by, sort_by, mode="overwrite")
-
-    def batches(self, layer: str, table: str) -> list[int]:
-        """Numbers of the batches that the table's current version holds."""
-        hadoop, version = self.spark._jvm.org.apache.hadoop.fs, self.current_version(layer, table)
-        folder = hadoop.Path(version) if version else None
-        files = folder.getFileSystem(self.spark._jsc.hadoopConfiguration()) if folder else None
-        if files is None or not files.exists(folder):
-            return []
-        names = [f.getPath().getName() for f in files.listStatus(folder)]
-        return sorted(int(n.removeprefix("batch_id=")) for n in names if n.startswith("batch_id="))
-
-    def register(self, layer: str, table: str) -> None:
-        """Expose the table's current version to SQL as ``<layer>.<table>``.
-
-        The catalog entry is an external table over the version folder (dropping
-        it removes no data); its partitions are recovered from the folders, so
-        call this again after appends that add partitions.
-        """
+        """Write one batch's rows, unless an attempt at the same batch has done so."""
         version = self.current_version(layer, table)
-        if version is None:
+        batch, files = self._files(f"{version}/batch_id={batch_id}")
+        if files.exists(batch):
             return
-        spark = self.spark
-        name = f"{layer}.{table}"
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION '{self.root}/{layer}/_catalog'")
-        known = spark.catalog.tableExists(name) and {
-            r.col_name: r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}.get("Location", "")
-        if not known or not known.endswith(version.rsplit("/", 1)[1]):
-            spark.sql(f"DROP TABLE IF EXISTS {name}")
-            spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{version}'")
-        spark.catalog.refreshTable(name)
-        if spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = '# Partition Information'").count():
-            spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+        # Should another attempt finish in between, the rename puts this one inside its folder, where the name hides it.
+        attempt = f"{version}/_attempts/_{uuid.uuid4().hex}"
+        clustered_write(df, attempt, partition_by, sort_by, mode="errorifexists")
+        if not files.exists(batch) and not files.rename(self._files(attempt)[0], batch) and not files.exists(batch):
+            raise OSError(f"could not move {attempt} to {batch}")
+
+    def register(self, layer: str, table: str) -> None:
+        """Expose the table to SQL as the view ``<layer>.<table>``; later appends show in it by themselves."""
+        if self.read(layer, table) is not None:
+            self.publish(layer, table, f"SELECT * FROM parquet.`{self.current_version(layer, table)}`")
+
+    def publish(self, layer: str, view: str, query: str) -> None:
+        """Make ``<layer>.<view>`` show ``query``; readers see either the old or the new one."""
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION '{self.root}/{layer}/_catalog'")
+        name = f"{layer}.{view}"
+        self.spark.sql(f"ALTER VIEW {name} AS {query}" if self.spark.catalog.tableExists(name) else f"CREATE VIEW {name} AS {query}")
 
 
 def clustered_write(df: DataFrame, path: str, partition_by=(), sort_by=(), mode: str = "overwrite") -> None:
