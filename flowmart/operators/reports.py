@@ -244,19 +244,16 @@ def peak_concurrent_sessions(sessions: DataFrame, zone: str = WAREHOUSE_ZONE) ->
 
     A session runs from its start up to its end; an open one for its duration so far.
     Starts and ends are first netted per instant.  A day then holds at most one row per
-    second and switch, and begins with the sessions carried over from the days before;
-    days on which sessions only run on count too.
+    second and switch, and begins with the sessions carried over from the days before.
     """
     end = F.coalesce("endSession", F.timestamp_seconds(F.unix_seconds("startSession") + F.col("duration")))
-    midnight = lambda ts: F.unix_micros(F.from_utc_timestamp(day_start(ts, zone), zone))
-    last = F.timestamp_micros(F.unix_micros(end) - 1)
-    midnights = F.sequence(midnight("startSession"), midnight(last), F.lit(86_400_000_000))
-    marks = F.concat(
-        F.array(F.struct(F.col("startSession").alias("at"), F.lit(1).alias("step")), F.struct(end.alias("at"), F.lit(-1).alias("step"))),
-        F.transform(midnights, lambda local: F.struct(F.to_utc_timestamp(F.timestamp_micros(local), zone).alias("at"), F.lit(0).alias("step"))))
+    marks = F.array(
+        F.struct(F.col("startSession").alias("at"), F.lit(1).alias("step"), F.lit(True).alias("starts")),
+        F.struct(end.alias("at"), F.lit(-1).alias("step"), F.lit(False).alias("starts")),
+        F.struct(day_start("startSession", zone).alias("at"), F.lit(0).alias("step"), F.lit(False).alias("starts")))
     instants = (
         sessions.where(end > F.col("startSession")).select("idPSX", F.inline(marks))
-        .groupBy("idPSX", "at").agg(F.sum("step").alias("step"))
+        .groupBy("idPSX", "at").agg(F.sum("step").alias("step"), F.max("starts").alias("starts"))
         .withColumn("day", day_key("at", zone))
     )
     earlier_days = Window.partitionBy("idPSX").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
@@ -268,7 +265,7 @@ def peak_concurrent_sessions(sessions: DataFrame, zone: str = WAREHOUSE_ZONE) ->
     running = instants.withColumn("running", F.sum("step").over(so_far)).join(carried, ["idPSX", "day"])
     best = F.max(F.struct(F.col("running") + F.col("carried"), -F.unix_micros("at")))
     return (
-        running.groupBy("day", "idPSX").agg(best.alias("_b")).where("_b.col1 > 0")
+        running.groupBy("day", "idPSX").agg(best.alias("_b"), F.max("starts").alias("starts")).where("starts")
         .select("day", "idPSX", F.col("_b.col1").alias("peak"), F.timestamp_micros(-F.col("_b.col2")).alias("peak_at"))
     )
 
@@ -314,3 +311,52 @@ def dimension_integrity(lines: DataFrame, clients: DataFrame, persons: DataFrame
                            "client_without_plan", "userId", F.col("idPlan")))
         .unionByName(found(clients.join(named, "userId", "left_anti"), "client_without_name", "userId", F.lit(None)))
     )
+
+
+def blocked_line_traffic(sessions: DataFrame, status: DataFrame) -> DataFrame:
+    """Sessions and bytes of lines that are not active, from their latest export on.
+
+    ``status`` is that of ``lookups.line_status``.
+    """
+    inactive = status.where(F.col("status") != "active")
+    used = sessions.join(inactive, (F.col("idSubscriber") == F.col("idOnPSX")) & (F.col("startSession") >= F.col("since")))
+    return used.groupBy("idSubscriber", "status").agg(
+        F.count(F.lit(1)).alias("sessions"), F.max("startSession").alias("last_start"), *_sums("upTx", "downTx"))
+
+
+_DAY = 86_400_000_000
+
+
+def simultaneous_line_use(sessions: DataFrame) -> DataFrame:
+    """Periods in which a line was in use on two or more switches at once, and the most switches at one instant.
+
+    Sessions are cut at midnight (UTC), so that a busy line's days are worked on side
+    by side; only the periods found are put together again.
+    """
+    end = F.coalesce("endSession", F.timestamp_seconds(F.unix_seconds("startSession") + F.col("duration")))
+    runs = sessions.select("idSubscriber", "idPSX", F.unix_micros("startSession").alias("start"), F.unix_micros(end).alias("end")).where("end > start")
+    days = F.sequence(F.floor(F.col("start") / _DAY), F.floor((F.col("end") - 1) / _DAY))
+    cut = runs.withColumn("day", F.explode(days))
+    steps = F.array(F.struct(F.greatest("start", F.col("day") * _DAY).alias("at"), F.lit(1).alias("step")),
+                    F.struct(F.least("end", (F.col("day") + 1) * _DAY).alias("at"), F.lit(-1).alias("step")))
+
+    def counted(changes: DataFrame, *keys: str) -> DataFrame:
+        """Changes netted per instant, with the number ``now`` after each and ``before`` it."""
+        so_far = Window.partitionBy(*keys).orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        netted = changes.groupBy(*keys, "at").agg(F.sum("step").alias("step")).where("step != 0")
+        return netted.withColumn("now", F.sum("step").over(so_far)).withColumn("before", F.col("now") - F.col("step"))
+
+    per_switch = counted(cut.select("idSubscriber", "idPSX", "day", F.inline(steps)), "idSubscriber", "day", "idPSX")
+    switched = per_switch.where("(now > 0) != (before > 0)").withColumn("step", F.when(F.col("now") > 0, 1).otherwise(-1))
+    of_day = Window.partitionBy("idSubscriber", "day").orderBy("at")
+    periods = (
+        counted(switched, "idSubscriber", "day").where("now > 1 OR before > 1")
+        .withColumn("period", F.sum(F.expr("int(before < 2)")).over(of_day))
+        .groupBy("idSubscriber", "day", "period").agg(F.min("at").alias("start"), F.max("at").alias("end"), F.max("now").alias("most"))
+    )
+    of_line = Window.partitionBy("idSubscriber").orderBy("start")
+    joined = periods.withColumn("new", F.coalesce(F.col("start") > F.lag("end").over(of_line), F.lit(True)).cast("int")) \
+                    .withColumn("period", F.sum("new").over(of_line))
+    return joined.groupBy("idSubscriber", "period").agg(
+        F.timestamp_micros(F.min("start")).alias("from_at"), F.timestamp_micros(F.max("end")).alias("to_at"),
+        F.max("most").cast("int").alias("most_switches")).drop("period")

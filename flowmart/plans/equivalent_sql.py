@@ -727,10 +727,8 @@ WITH s AS (
 r AS (SELECT * FROM s WHERE e > b),
 instants AS (
   SELECT DISTINCT idPSX, day, b AS t FROM r
-  UNION SELECT DISTINCT idPSX, {_day('t')}, t FROM (
-    SELECT idPSX, unnest(generate_series(
-      timezone('UTC', date_trunc('day', CAST(b AS TIMESTAMP) + INTERVAL 3 HOUR) - INTERVAL 3 HOUR),
-      e - INTERVAL 1 MICROSECOND, INTERVAL 1 DAY)) AS t FROM r)
+  UNION SELECT DISTINCT idPSX, day,
+    timezone('UTC', date_trunc('day', CAST(b AS TIMESTAMP) + INTERVAL 3 HOUR) - INTERVAL 3 HOUR) FROM r
 ),
 counted AS (
   SELECT i.day, i.idPSX, i.t, count(r.b) AS n FROM instants i
@@ -760,3 +758,84 @@ SELECT 'client_without_name', userId, NULL FROM cl
 WHERE NOT EXISTS (SELECT 1 FROM pe WHERE pe.userId = cl.userId AND pe.name <> '')
   AND NOT EXISTS (SELECT 1 FROM co WHERE co.userId = cl.userId AND co.name <> '')
 """
+
+BLOCKED_LINE_TRAFFIC = f"""
+WITH lines AS (
+  SELECT idOnPSX, coalesce(lower(trim(status)), '') AS status, created_at FROM subscriber_lines
+  QUALIFY row_number() OVER (PARTITION BY idOnPSX ORDER BY created_at DESC NULLS LAST, lower(trim(idClient)) DESC NULLS LAST,
+                             subscriber_lines.status DESC NULLS LAST) = 1
+)
+SELECT idSubscriber, status, count(*) AS sessions, max(startSession) AS last_start,
+       CAST(sum(upTx) AS BIGINT) AS upTx, CAST(sum(downTx) AS BIGINT) AS downTx
+FROM ({SESSION_FINALIZE}) s JOIN lines ON idSubscriber = idOnPSX AND startSession >= created_at
+WHERE status <> 'active' GROUP BY ALL
+"""
+
+SIMULTANEOUS_LINE_USE = f"""
+WITH r AS (
+  SELECT * FROM (SELECT idSubscriber, idPSX, startSession AS b, coalesce(endSession, startSession + to_seconds(duration)) AS e
+                 FROM ({SESSION_FINALIZE})) WHERE e > b
+),
+instants AS (SELECT idSubscriber, b AS t FROM r UNION SELECT idSubscriber, e FROM r),
+counted AS (
+  SELECT i.idSubscriber, i.t, count(DISTINCT r.idPSX) AS n FROM instants i
+  LEFT JOIN r ON r.idSubscriber = i.idSubscriber AND r.b <= i.t AND r.e > i.t GROUP BY ALL
+),
+periods AS (
+  SELECT *, lead(t) OVER w AS until, count(*) FILTER (n < 2) OVER w AS period
+  FROM counted WINDOW w AS (PARTITION BY idSubscriber ORDER BY t)
+)
+SELECT idSubscriber, min(t) AS from_at, max(until) AS to_at, CAST(max(n) AS INTEGER) AS most_switches
+FROM periods WHERE n >= 2 GROUP BY idSubscriber, period
+"""
+
+
+def _held_at_start(rows: str, exports: str, match: str, ties: str) -> str:
+    """``rows`` with the export that held when the session started: the latest one by then, or else the first."""
+    return f"""
+SELECT * FROM ({rows}) s LEFT JOIN ({exports}) x ON {match}
+QUALIFY row_number() OVER (
+  PARTITION BY idPSX, idSession, idSubscriber
+  ORDER BY coalesce(x.at <= startSession, false) DESC, CASE WHEN x.at <= startSession THEN x.at END DESC, x.at, {ties}) = 1"""
+
+
+_LINE_THEN = _held_at_start(
+    f"SELECT idPSX, idSession, idSubscriber, startSession FROM ({SESSION_FINALIZE})",
+    "SELECT idOnPSX, lower(trim(idClient)) AS client, status, created_at AS at FROM subscriber_lines",
+    "idOnPSX = idSubscriber", "client DESC NULLS LAST, status DESC NULLS LAST")
+_ACCOUNT_THEN = _held_at_start(
+    f"""SELECT idPSX, idSession, idSubscriber, startSession,
+               coalesce(client, '00000000-0000-0000-0000-000000000000') AS idClient FROM ({_LINE_THEN})""",
+    "SELECT * EXCLUDE (userId, created_at), lower(trim(userId)) AS userId, created_at AS at FROM client_accounts",
+    "userId = idClient AND userId <> '00000000-0000-0000-0000-000000000000'",
+    ", ".join(f"x.{c} DESC NULLS LAST" for c in _CLIENT_OTHERS))
+_PLAN_THEN = _held_at_start(
+    f"""SELECT idPSX, idSession, idSubscriber, startSession, idClient, coalesce(contract, '') AS contract,
+               CAST(coalesce(idPlan, 0) AS BIGINT) AS idPlan FROM ({_ACCOUNT_THEN})""",
+    "SELECT *, created_at AS at FROM tariff_plans", "id = idPlan",
+    ", ".join(f"x.{c} DESC NULLS LAST" for c in ["name", "description", "createdAt", "updatedAt", "closedAt", "enabled", "attrs"]))
+
+TARIFF_AT_SESSION_START = f"""
+SELECT idPSX, idSession, idSubscriber, startSession, idClient, contract, idPlan, coalesce(name, '') AS planName FROM ({_PLAN_THEN})
+"""
+
+# Every offset between a partition's first and last, in runs of one status.
+TOPIC_OFFSET_LEDGER = f"""
+WITH received AS (
+  SELECT topic_partition, msg_offset, CASE WHEN {_MESSAGE_VALID} THEN 'staged' ELSE 'rejected' END AS status FROM ({_DISTINCT_MESSAGES})
+),
+every AS (
+  SELECT topic_partition, unnest(generate_series(min(msg_offset), max(msg_offset))) AS msg_offset FROM received GROUP BY topic_partition
+),
+told AS (
+  SELECT topic_partition, msg_offset, coalesce(status, 'missing') AS status FROM every LEFT JOIN received USING (topic_partition, msg_offset)
+)
+SELECT topic_partition, min(msg_offset) AS first_offset, max(msg_offset) AS last_offset, status
+FROM (SELECT *, msg_offset - row_number() OVER (PARTITION BY topic_partition, status ORDER BY msg_offset) AS run FROM told)
+GROUP BY topic_partition, status, run
+"""
+
+# Files of every half hour arrive a week late; all others as they were first delivered.
+ARCHIVE_RESEND = SESSION_FINALIZE.replace("FROM flow_staging", """FROM (
+  SELECT * REPLACE (CASE WHEN contains(sourceFile, ':30:00.') THEN created_at + INTERVAL 168 HOUR ELSE created_at END AS created_at)
+  FROM flow_staging)""")

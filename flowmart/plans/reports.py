@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowmart.operators import logs, messages, normalize, reports, sessions
+from flowmart.operators import logs, lookups, messages, normalize, reports, sessions
 from flowmart.plans import mart
 from flowmart.plans.mart import build_mart
 from flowmart.plans.sessions import flagged_records, latest_record_dedup, session_finalize
@@ -107,3 +107,19 @@ def dimension_integrity(spark: SparkSession, folder: str) -> DataFrame:
     return reports.dimension_integrity(
         mart.subscriber_lookup(spark, folder), mart.client_lookup(spark, folder), mart.person_lookup(spark, folder),
         mart.company_lookup(spark, folder), mart.plan_lookup(spark, folder))
+
+
+def blocked_line_traffic(spark: SparkSession, folder: str) -> DataFrame:
+    """Traffic that switches carried for lines that should have been cut off."""
+    return reports.blocked_line_traffic(session_finalize(spark, folder), lookups.line_status(tables.subscribers(spark, folder)))
+
+
+def simultaneous_line_use(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines in use on several switches at once, a sign of stolen access."""
+    return reports.simultaneous_line_use(session_finalize(spark, folder))
+
+
+def tariff_at_session_start(spark: SparkSession, folder: str) -> DataFrame:
+    """The client and tariff that held when each session started, for billing disputes."""
+    return lookups.tariffs_at_start(session_finalize(spark, folder), tables.subscribers(spark, folder),
+                                    tables.clients(spark, folder), tables.plans(spark, folder))

@@ -49,6 +49,19 @@ def test_reordered_header_binds_by_name(spark):
     assert (typed.idSession, typed.idPSX, typed.valid) == (1, 0, True)
 
 
+def test_one_odd_header_changes_no_other_file(spark):
+    other, bare = PIPE.replace("66.1", "66.2"), PIPE.replace("66.1", "66.3")
+    line = "1|0|7|12-05-2025 00:01:00||300|15|81"
+    renamed = "|".join(HEADER).replace("Duartion", "Duration")
+    swapped = "|".join([*HEADER[:5], "UpTx", "Duartion", "DownTx"])
+    for header in (renamed, swapped):
+        rows = [(PIPE, 0, header), (PIPE, 1, line), (other, 0, "|".join(HEADER)), (other, 1, line), (bare, 1, line)]
+        got = {r.file_path: r for r in logs.typed_lines(spark.createDataFrame(rows, schemas.LOG_LINE)).collect()}
+        assert all(r.valid for r in got.values()) and len(got) == 3
+        assert got[other].upTx == got[bare].upTx == 15
+        assert got[PIPE].upTx == (15 if header == renamed else 300)
+
+
 def test_positional_and_header_binding_agree(lines):
     a = sorted(tuple(r) for r in logs.data_fields(lines, bind="auto").collect())
     b = sorted(tuple(r) for r in logs.data_fields(lines, bind="header").collect())

@@ -42,11 +42,10 @@ def test_sessions_carried_over_midnight_count_towards_the_peak(spark):
     assert got == [(20240104, 1, at(4, 20)), (20240105, 2, at(4, 22))]
 
 
-def test_days_on_which_sessions_only_run_on_have_a_peak(spark):
-    rows = [(3, at(4, 20), at(6, 21), 0), (3, at(4, 20), at(5, 20), 0)]  # the first ends at midnight in Moscow
+def test_days_on_which_no_session_starts_have_no_peak(spark):
+    rows = [(3, at(4, 20), at(6, 21), 0), (3, at(5, 22), at(6, 1), 0)]  # the first runs on through the second's day
     got = reports.peak_concurrent_sessions(spark.createDataFrame(rows, "idPSX int, startSession timestamp, endSession timestamp, duration long"))
-    got = [(r.day, r.peak, r.peak_at.astimezone(UTC)) for r in got.orderBy("day").collect()]
-    assert got == [(20240104, 2, at(4, 20)), (20240105, 2, at(4, 21)), (20240106, 1, at(5, 21))]
+    assert [(r.day, r.peak) for r in got.orderBy("day").collect()] == [(20240104, 1), (20240106, 2)]
 
 
 def test_missing_slots_are_counted_between_a_switchs_files(spark):
