@@ -130,7 +130,7 @@ def refresh_dimensions(wh: Warehouse, sources: DimensionSources, now: dt.datetim
         table = load_dimension(wh, name, read_source(wh, sources, name), stamp)
         counts.append(lookups.dimension_keys(table, key_expr(name)).select(F.lit(name).alias("dimension"), "*"))
     build_lookups(wh)
-    if wh.spark.catalog.tableExists("dm.session_mart"):
+    if wh.published("dm", "session_mart"):
         publish_mart(wh)
     report = counts[0]
     for c in counts[1:]:

@@ -839,3 +839,8 @@ GROUP BY topic_partition, status, run
 ARCHIVE_RESEND = SESSION_FINALIZE.replace("FROM flow_staging", """FROM (
   SELECT * REPLACE (CASE WHEN contains(sourceFile, ':30:00.') THEN created_at + INTERVAL 168 HOUR ELSE created_at END AS created_at)
   FROM flow_staging)""")
+
+LINE_STATEMENT = f"""
+SELECT * FROM ({LATEST_RECORDS})
+WHERE idSubscriber IN (9000042, 10000005) AND {_day('startSession')} BETWEEN 20250513 AND 20250514
+"""

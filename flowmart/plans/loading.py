@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 import functools
+from collections.abc import Iterable
 from zoneinfo import ZoneInfo
 
 from pyspark import StorageLevel
@@ -74,6 +75,16 @@ def read_records(wh: Warehouse) -> DataFrame | None:
     return None if df is None else df.select(*RECORD_COLUMNS, "start_day")
 
 
+def line_statement(wh: Warehouse, lines: Iterable[int], first_day: int, last_day: int) -> DataFrame:
+    """The latest delivery of each record of the ``lines`` that started from ``first_day`` to ``last_day`` (yyyyMMdd).
+
+    Days are partitions, and within a source file the stored records are in order of
+    their line, so a read skips all pages of a file but those that may hold a line.
+    """
+    wanted = read_records(wh).where(F.col("start_day").between(first_day, last_day) & F.col("idSubscriber").isin(*lines))
+    return sessions.latest_record_dedup(wanted)
+
+
 def append_states(wh: Warehouse, states: DataFrame, batch_id: int) -> None:
     """Append rows of ``sessions.record_rows`` or ``sessions.merged_rows``, partitioned by ingestion day and switch."""
     wh.append_batch(*STATE_TABLE, states, batch_id, partition_by=("ingest_day", "idPSX"), sort_by=SESSION_KEY[1:])

@@ -42,6 +42,13 @@ STAGING_TABLE = ("stg", "tc_netflow")
 RECORD_TABLE = ("ods", "tc_netflow")
 STATE_TABLE = ("dds", "tc_netflow_agg")
 
+#: Partition columns of the fact layers.
+PARTITIONS = {
+    STAGING_TABLE: ("batch_id", "ingest_day"),
+    RECORD_TABLE: ("batch_id", "start_day", "idPSX"),
+    STATE_TABLE: ("batch_id", "ingest_day", "idPSX"),
+}
+
 
 def _with(schema: T.StructType, day: str) -> T.StructType:
     return T.StructType(schema.fields + [T.StructField("batch_id", T.LongType()), T.StructField(day, T.IntegerType())])
@@ -167,8 +174,23 @@ class Warehouse:
 
     def register(self, layer: str, table: str) -> None:
         """Expose the table to SQL as the view ``<layer>.<table>``; later appends show in it by themselves."""
-        if self.read(layer, table) is not None:
-            self.publish(layer, table, f"SELECT * FROM parquet.`{self.current_version(layer, table)}`")
+        rows, version = self.read(layer, table), self.current_version(layer, table)
+        if rows is None:
+            return
+        partitions, columns = PARTITIONS.get((layer, table)), "*"
+        if partitions:
+            # SQL takes the columns from the files, so a layer without rows needs a file too, and batch
+            # numbers the type that later ones will have.
+            pattern, files = self._files(f"{version}/*=*/*=*")
+            if not files.globStatus(pattern):
+                rows.drop(*partitions).write.mode("append").parquet("/".join([version, *(f"{c}=0" for c in partitions)]))
+            columns = "* EXCEPT (batch_id), CAST(batch_id AS BIGINT) AS batch_id"
+        self.publish(layer, table, f"SELECT {columns} FROM parquet.`{version}`")
+
+    def published(self, layer: str, view: str) -> bool:
+        """Whether ``<layer>.<view>`` exists and reads this warehouse, not another one."""
+        name = f"{layer}.{view}"
+        return self.spark.catalog.tableExists(name) and f"`{self.root.rstrip('/')}/" in self.spark.sql(f"SHOW CREATE TABLE {name}").first()[0]
 
     def publish(self, layer: str, view: str, query: str) -> None:
         """Make ``<layer>.<view>`` show ``query``; readers see either the old or the new one."""
