@@ -11,10 +11,11 @@ and columns bind to each file's own first line.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowmart.config import LOG_COLUMNS
+from flowmart.workspace import fresh_folder
 
 FS_OPTIONS = {
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
@@ -43,12 +44,39 @@ def _lines(reader, root: str | list[str], ext: str) -> DataFrame:
     a log file covers ten minutes of one switch.
     """
     files = reader.options(**FS_OPTIONS).option("pathGlobFilter", f"psx_*.{ext}").text(root, wholetext=True)
-    lines = F.split(F.regexp_replace("value", "\n$", ""), "\n", -1)
+    lines = F.split(F.regexp_replace("value", r"\n\z", ""), "\n", -1)
     return files.select(
-        decoded_file_name().alias("sourceFile"), F.col("_metadata.file_path").alias("file_uri"), lines.alias("lines"),
-    ).select(
-        "sourceFile", "file_uri", F.get("lines", F.lit(0)).alias("header"), F.posexplode("lines").alias("line_no", "line"),
-    ).where("line_no > 0")
+        decoded_file_name().alias("sourceFile"), F.col("_metadata.file_path").alias("file_uri"),
+        F.substring_index("value", "\n", 1).alias("header"), lines.alias("lines"),
+    ).select("sourceFile", "file_uri", "header", F.posexplode("lines").alias("line_no", "line")).where("line_no > 0")
+
+
+#: Files up to this size are read by one task each.
+WHOLE_FILE_BYTES = 64 << 20
+
+
+def _lines_of_blocks(spark: SparkSession, root: str | list[str], ext: str) -> DataFrame:
+    """The same rows as ``_lines``, with large files read block by block in several tasks.
+
+    A first pass counts the lines of each block and keeps the files' first lines; a
+    line's number is then its place in the block after the lines of earlier blocks.
+    Should the blocks be cut otherwise in the second pass, the scan fails.
+    """
+    lines = spark.read.options(**FS_OPTIONS).option("pathGlobFilter", f"psx_*.{ext}").text(root, lineSep="\n").select(
+        decoded_file_name().alias("sourceFile"), F.col("_metadata.file_path").alias("file_uri"),
+        F.col("_metadata.file_block_start").alias("start"), F.monotonically_increasing_id().alias("at"), F.col("value").alias("line"))
+    in_file = Window.partitionBy("file_uri").orderBy("start")
+    blocks = lines.groupBy("file_uri", "start").agg(
+        F.min("at").alias("first"), F.count(F.lit(1)).alias("lines"), F.min_by("line", "at").alias("line"))
+    # Written out, so that its size is known when Spark chooses how to join it.
+    counted = fresh_folder(spark, "log-blocks")
+    blocks.select("file_uri", "start", "first", "lines", F.first("line").over(in_file).alias("header"),
+                  (F.sum("lines").over(in_file) - F.col("lines")).alias("earlier")).write.parquet(f"{counted}/{ext}")
+    place = F.col("at") - F.col("first")
+    number = F.when(place.between(0, F.col("lines") - 1), F.col("earlier") + place) \
+              .otherwise(F.raise_error(F.lit("log files or their blocks changed while they were read")))
+    return lines.join(spark.read.parquet(f"{counted}/{ext}"), ["file_uri", "start"], "left").select(
+        "sourceFile", "file_uri", "header", number.cast("int").alias("line_no"), "line").where("line_no > 0")
 
 
 def bind_fields(lines: DataFrame, ext: str) -> DataFrame:
@@ -70,13 +98,17 @@ def bind_fields(lines: DataFrame, ext: str) -> DataFrame:
         (F.size("fields") == F.size("names")).alias("well_formed"))
 
 
-def scan_logs(spark: SparkSession, root: str | list[str], ext: str) -> DataFrame:
+def scan_logs(spark: SparkSession, root: str | list[str], ext: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
     """Data lines of every ``.<ext>`` log file under ``root`` (or in a list of files) as raw text columns.
 
     One row per line that is not the file's header; columns are named by the
     header (misspelt ``Duartion`` kept); a missing trailing field is null.
+    Files above ``whole_file_bytes`` are read by several tasks.
     """
-    return bind_fields(_lines(spark.read, root, ext), ext)
+    files = spark.read.format("binaryFile").options(**FS_OPTIONS).option("pathGlobFilter", f"psx_*.{ext}").load(root)
+    largest = files.agg(F.max("length")).first()[0] or 0
+    lines = _lines(spark.read, root, ext) if largest <= whole_file_bytes else _lines_of_blocks(spark, root, ext)
+    return bind_fields(lines, ext)
 
 
 def stream_lines(spark: SparkSession, root: str, ext: str, max_files: int | None = None) -> DataFrame:

@@ -5,9 +5,11 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from flowmart import schemas
 from flowmart.operators import logs
+from tests.frames import spark_rows
 
 PIPE = "/srv/c1/psx_66.1_2025-05-12 00:10:00.txt"
 COMMA = "/srv/c1/psx_62.0_2025-05-12 00:10:00.csv"
@@ -128,3 +130,23 @@ def test_each_file_binds_to_its_own_first_line(spark, tmp_path):
     rows = sorted(logfiles.scan_logs(spark, str(tmp_path), "txt").collect(), key=lambda r: (r.sourceFile, r.line_no))
     assert [(r.line_no, r.IdSession, r.Duartion, r.UpTx, r.DownTx, r.well_formed) for r in rows] == [
         (1, "1", "300", "15", "81", True), (1, "IdSession", "Duartion", "UpTx", "DownTx", True), (2, "2", "301", "16", "82", True)]
+
+
+def test_large_files_are_read_in_blocks_with_the_same_line_numbers(spark, tmp_path):
+    """Made-up files: a large one with another column order, blank lines and no line end, a small one and an empty one."""
+    from flowmart.sources import logfiles
+    lines = [f"{i % 3}|{i}|7|12-05-2025 00:01:00||300|{i}|81" if i % 50 else "" for i in range(1, 4000)]
+    (tmp_path / "psx_66.1_2025-05-12 00:10:00.txt").write_text("\n".join(["|".join(["IdPSX", "IdSession", *HEADER[2:]]), *lines]))
+    (tmp_path / "psx_66.2_2025-05-12 00:10:00.txt").write_text("|".join(HEADER) + "\r\n1|0|7|12-05-2025 00:01:00||300|15|81\r\n\n\n")
+    (tmp_path / "psx_66.3_2025-05-12 00:10:00.txt").write_text("")
+    whole = logfiles.scan_logs(spark, str(tmp_path), "txt")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "9000")
+    try:
+        blocks = logfiles.scan_logs(spark, str(tmp_path), "txt", whole_file_bytes=1000)
+        assert blocks.select(F.spark_partition_id()).distinct().count() > 5
+        assert spark_rows(blocks) == spark_rows(whole)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert whole.count() == 3999 + 3
+    assert whole.where("sourceFile LIKE '%66.1%' AND IdSession IS NOT NULL AND int(IdSession) != line_no").count() == 0

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
 
+from flowmart import schemas
 from flowmart.config import RECORD_KEY
 from flowmart.functions.times import day_key
 from flowmart.operators import normalize, sessions
-from flowmart.plans import bootstrap, loading
+from flowmart.plans import bootstrap, dimensions, loading
 from flowmart.plans.commit_log import CommitLog
 from flowmart.plans.warehouse import Warehouse
 from flowmart.sources import tables
@@ -46,7 +49,6 @@ def test_rerunning_a_batch_does_not_double_it(spark, staged):
 
 
 def test_corrected_redelivery_in_a_later_batch_replaces_sums(spark):
-    from flowmart import schemas
     msk = dt.timezone(dt.timedelta(hours=3))
     # Made-up deliveries of one record: the original, a correction an hour later, a stale copy.
     first = [(1, 3, 7, "2024-01-04T08:00:00+03:00", None, 10, 100, 100, "A", dt.datetime(2024, 1, 4, 8, 10, tzinfo=msk))]
@@ -174,7 +176,6 @@ def test_compaction_keeps_the_stored_ingestion_day(spark, sf0001, tmp_path):
 
 
 def test_a_correction_withdraws_an_end(spark):
-    from flowmart import schemas
     hour = lambda h: dt.datetime(2024, 1, 4, h, tzinfo=dt.timezone.utc)
     # Made-up deliveries: both sessions close, then a correction reopens the record that closed them last.
     # The second session has an earlier closing record left.
@@ -218,3 +219,73 @@ def test_a_reset_warehouse_holds_only_what_is_loaded_after(spark, staged):
     bootstrap.bootstrap(wh, few, reset=True)
     assert loading.read_staging(wh).count() == 50
     assert spark_rows(loading.warehouse_sessions(wh)) == spark_rows(sessions.session_finalize(normalize.ods_normalize(few)))
+
+
+def _corrected_deliveries():
+    """Made-up deliveries: 40 records of 12 sessions, each delivered up to three times with other ends and sums."""
+    chance, rows = random.Random(5), []
+    hour = lambda h: dt.datetime(2024, 1, 4, tzinfo=dt.timezone.utc) + dt.timedelta(hours=h)
+    for record in range(40):
+        for delivery in range(chance.randint(1, 3)):
+            end = hour(chance.randint(2, 9)).isoformat() if chance.random() < 0.5 else None
+            rows.append((record % 12, 3, 7, hour(1).isoformat(), end, chance.randint(1, 99), chance.randint(1, 99), 1,
+                         f"file {record}", hour(10 + 5 * delivery + chance.randint(0, 4))))
+    return rows
+
+
+def test_any_writers_and_orders_give_the_same_sessions(spark):
+    """Writers at the same time, attempts that overlap and late retries; the published mart shows each batch by itself."""
+    rows = _corrected_deliveries()
+    wh = loading.new_warehouse(spark, "test-writers")
+    random.Random(6).shuffle(rows)
+    frames = [spark.createDataFrame(rows[i::5], schemas.STAGING) for i in range(5)]
+    load = lambda i: loading.load_batch(wh, frames[i], i // 2, writer=f"writer {i % 2}")
+    load(0)
+    dimensions.load_dimension(wh, "plan", spark.createDataFrame([], schemas.PLAN))
+    for name, schema in (("subscriber", schemas.SUBSCRIBER), ("client", schemas.CLIENT), ("physical", schemas.PHYSICAL), ("company", schemas.COMPANY)):
+        dimensions.load_dimension(wh, name, spark.createDataFrame([], schema))
+    dimensions.build_lookups(wh)
+    dimensions.publish_mart(wh)
+    with ThreadPoolExecutor(6) as pool:
+        list(pool.map(load, [1, 2, 3, 4, 2, 1]))
+    load(0)
+    want = sessions.session_finalize(normalize.ods_normalize(spark.createDataFrame(rows, schemas.STAGING)))
+    assert spark_rows(loading.warehouse_sessions(wh)) == spark_rows(want)
+    assert spark_rows(spark.table("dm.session_mart"), want.columns) == spark_rows(want)
+
+
+def test_expired_records_sent_again_change_nothing(spark):
+    rows = _corrected_deliveries()
+    week = dt.timedelta(days=7)
+    wh = loading.new_warehouse(spark, "test-resend")
+    loading.append_staging(wh, spark.createDataFrame(rows, schemas.STAGING), 0)
+    loading.load_batch(wh, spark.createDataFrame(rows, schemas.STAGING), 0)
+    before = spark_rows(loading.warehouse_sessions(wh))
+    loading.expire(wh, rows[0][-1] + week)
+    assert spark.table("ods.tc_netflow").count() == 0 and loading.read_records(wh).count() == 0
+    again = [(*row[:6], row[6] + 1, *row[7:-1], row[-1] + week) for row in rows]
+    loading.load_batch(wh, spark.createDataFrame(again, schemas.STAGING), 1)
+    assert spark_rows(loading.warehouse_sessions(wh)) == before
+    assert spark.table("ods.tc_netflow").count() == 40
+    loading.compact_states(wh)
+    assert spark_rows(loading.warehouse_sessions(wh)) == before
+
+
+def test_a_line_statement_reads_a_small_share_of_a_day(spark):
+    """Made-up day of one file with 60,000 lines, of which one is asked for; pages without it are skipped."""
+    day = dt.datetime(2024, 1, 4, 12, tzinfo=dt.timezone.utc)
+    wh = loading.new_warehouse(spark, "test-statement")
+    rows = spark.range(60_000).select(
+        F.col("id").alias("idSession"), F.lit(3).alias("idPSX"), F.col("id").cast("int").alias("idSubscriber"), F.lit(day).alias("startSession"),
+        F.lit(None).cast("timestamp").alias("endSession"), F.lit(1).alias("duration"), F.lit(1).cast("long").alias("upTx"),
+        F.lit(1).cast("long").alias("downTx"), F.lit("a").alias("sourceFile"), F.lit(day).alias("created_at"))
+    loading.append_records(wh, rows, 1)
+    assert [r.idSession for r in loading.line_statement(wh, [31_000], 20240104, 20240104).collect()] == [31_000]
+    assert loading.line_statement(wh, [31_000], 20240105, 20240106).count() == 0
+    scan = loading.read_records(wh).where("start_day = 20240104 AND idSubscriber = 31000")
+    execution = scan._jdf.queryExecution()
+    execution.toRdd().count()
+    nodes = [execution.executedPlan()]
+    while nodes[-1].children().size():
+        nodes.append(nodes[-1].children().apply(0))
+    assert 0 < nodes[-1].metrics().apply("numOutputRows").value() <= 20_000
