@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -15,21 +17,30 @@ SIBLINGS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "t
 SCOPES = frozenset("ul ol dl table body article section div main aside nav header footer form select blockquote".split())
 
 
-@dataclass
+NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+
+
 class Element:
-    """An open element: its name, its class, id and role, and the label given to its text for training."""
+    """An element with what its text inherits from it and all block elements around it.
 
-    name: str
-    words: str
-    label: str | None
+    ``around`` names these elements and their classes, ids and roles; elements that add
+    nothing share the set of the one above, so depth costs neither time nor memory.
+    """
+
+    def __init__(self, name: str, above: Element | None, words: str = "", label: str | None = None):
+        self.name, self.above, self.named = name, above, bool(words)
+        self.label = label or (above.label if above else None)
+        own = {f"in {name}", *(f"named {part.lower()}" for part in NAME_PART.findall(words))}
+        outer = above.around if above else frozenset()
+        self.around: frozenset[str] = outer if own <= outer else outer | own
 
 
 @dataclass
 class Block:
-    """Text between two block borders."""
+    """Text between two block borders, and the innermost block element that holds it."""
 
     text: str
-    path: tuple[Element, ...]
+    inner: Element | None
     linked: int
 
 
@@ -39,20 +50,26 @@ class BlockParser(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.open: list[Element] = []
+        #: Names of the open elements, each with its innermost block element.
+        self.open: list[tuple[str, Element | None]] = []
+        self.names: Counter[str] = Counter()
         self.text: list[str] = []
         self.linked = self.silent = self.links = 0
 
     def border(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            self.blocks.append(Block(text, tuple(e for e in self.open if e.name not in INLINE), self.linked))
+            self.blocks.append(Block(text, self.inner(), self.linked))
         self.text, self.linked = [], 0
 
+    def inner(self) -> Element | None:
+        return self.open[-1][1] if self.open else None
+
     def close_from(self, at: int) -> None:
-        for element in self.open[at:]:
-            self.silent -= element.name in SILENT
-            self.links -= element.name == "a"
+        for name, _ in self.open[at:]:
+            self.names[name] -= 1
+            self.silent -= name in SILENT
+            self.links -= name == "a"
         del self.open[at:]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -62,26 +79,32 @@ class BlockParser(HTMLParser):
             self.border()
         if tag in VOID:
             return
-        for at in range(len(self.open) - 1, -1, -1):
-            if self.open[at].name in SIBLINGS.get(tag, ()) or (self.open[at].name == "p" and tag in SCOPES):
-                self.close_from(at)
-                break
-            if self.open[at].name in SCOPES:
-                break
-        found = dict(attrs)
-        words = " ".join(found.get(a) or "" for a in ("class", "id", "role"))
-        self.open.append(Element(tag, words, found.get("data-label")))
+        ended = SIBLINGS.get(tag, set()) | ({"p"} if tag in SCOPES else set())
+        if any(self.names[name] for name in ended):
+            for at in range(len(self.open) - 1, -1, -1):
+                if self.open[at][0] in ended:
+                    self.close_from(at)
+                    break
+                if self.open[at][0] in SCOPES:
+                    break
+        inner = self.inner()
+        if tag not in INLINE:
+            found = dict(attrs)
+            words = " ".join(found.get(a) or "" for a in ("class", "id", "role"))
+            inner = Element(tag, inner, words, found.get("data-label"))
+        self.open.append((tag, inner))
+        self.names[tag] += 1
         self.silent += tag in SILENT
         self.links += tag == "a"
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self.border()
-        for at in range(len(self.open) - 1, -1, -1):
-            if self.open[at].name == tag:
+        for at in range(len(self.open) - 1, -1, -1) if self.names[tag] else ():
+            if self.open[at][0] == tag:
                 self.close_from(at)
                 break
-            if tag in INLINE and self.open[at].name not in INLINE:
+            if tag in INLINE and self.open[at][0] not in INLINE:
                 break
 
     def handle_data(self, data: str) -> None:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import functools
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,17 +15,16 @@ from flowmart.llm.inputs import table
 from flowmart.llm.labelled_pages import labelled_pages
 
 TRAINING_PAGES, STEPS, RATE, DECAY = 400, 150, 0.1, 1e-4
-NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
 def features(block: Block) -> list[str]:
     """What the elements around a block are and are called, and what kind of text it holds."""
-    text, path = block.text, block.path
+    text, inner = block.text, block.inner
     size = len(text)
-    found = {f"in {e.name}" for e in path}
-    found |= {f"named {part.lower()}" for e in path if e.words for part in NAME_PART.findall(e.words)}
-    found |= {f"under {'named ' * bool(e.words)}{e.name}" for e in path[-2:-1]}
-    found |= {f"leaf {path[-1].name}" if path else "no leaf", f"size {min(size, 1000).bit_length()}", f"linked {4 * min(block.linked, size) // size}"}
+    found = set(inner.around) if inner else set()
+    if inner and inner.above:
+        found.add(f"under {'named ' * inner.above.named}{inner.above.name}")
+    found |= {f"leaf {inner.name}" if inner else "no leaf", f"size {min(size, 1000).bit_length()}", f"linked {4 * min(block.linked, size) // size}"}
     found |= {f"ends {'stop' if text[-1] in '.!?:;,' else 'open'}", f"commas {min(3, text.count(','))}"}
     return sorted(found | {"sign"} if text[0] in "©|»·" else found)
 
@@ -56,7 +54,7 @@ class BlockTagger:
 
 
 def label(block: Block) -> bool:
-    return next((e.label for e in reversed(block.path) if e.label), "other") == "main"
+    return block.inner is not None and block.inner.label == "main"
 
 
 def train(pages: list[str]) -> BlockTagger:
