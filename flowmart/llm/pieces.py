@@ -96,6 +96,8 @@ class PieceCodec:
         self.piece_of_rank = np.array(sorted(order, key=order.__getitem__), np.int64)
         # By rank: whether a pair of lower rank can appear beside the piece once it is merged.
         self.delays = delays[self.piece_of_rank]
+        #: Characters side by side in some piece, as keys of their symbols; between any others nothing ever merges.
+        self.neighbours = np.array(sorted({symbols[a] * self.span + symbols[b] for t in ids for a, b in zip(t, t[1:])}), np.int64)
         inner = {c for t in ids for a, c in zip(t, t[1:]) if c == SPACE and a != SPACE}
         if inner:
             raise ValueError("pieces that span a word's end are not supported")
@@ -109,10 +111,18 @@ class PieceCodec:
         self.piece_bytes[library.unk_id()] = " ⁇ ".encode()
 
     def merge(self, words: list[str]) -> list[bytes]:
-        """The piece ids (int32 bytes) of each non-empty word, all words merged in common rounds."""
+        """The piece ids (int32 bytes) of each non-empty word, all words merged in common rounds.
+
+        Words are first cut between characters that are side by side in no piece, so
+        that the parts of a long one merge at the same time.
+        """
         lengths = np.fromiter(map(len, words), np.int64, len(words))
         symbols = self.symbol_of_char[np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)]
-        owner = np.repeat(np.arange(len(words)), lengths)
+        word = np.repeat(np.arange(len(words)), lengths)
+        beside = symbols[:-1] * self.span + symbols[1:]
+        found = self.neighbours[np.minimum(np.searchsorted(self.neighbours, beside), len(self.neighbours) - 1)] == beside
+        cut = np.r_[True, ~found | (word[1:] != word[:-1])]
+        owner, word = np.cumsum(cut) - 1, word[cut]
         ended: list[tuple[np.ndarray, np.ndarray]] = []
         while len(symbols):
             ranks = np.full(len(symbols), NO_PAIR)
@@ -135,11 +145,12 @@ class PieceCodec:
             symbols, owner = symbols[keep], owner[keep]
         owner, symbols = (np.concatenate(x) for x in zip(*ended))
         symbols = symbols[np.argsort(owner, kind="stable")]
+        owner = word[np.sort(owner)]
         ends = np.cumsum(np.bincount(owner, minlength=len(words))).tolist()
         raw, starts = symbols.astype(np.int32).tobytes(), [0, *ends[:-1]]
         out = [raw[4 * a : 4 * b] for a, b in zip(starts, ends)]
-        for word in np.unique(np.sort(owner)[symbols >= self.size]).tolist():
-            out[word] = self._with_bytes(symbols[starts[word] : ends[word]])
+        for n in np.unique(owner[symbols >= self.size]).tolist():
+            out[n] = self._with_bytes(symbols[starts[n] : ends[n]])
         return out
 
     def _leftmost(self, chosen: np.ndarray, symbols: np.ndarray, owner: np.ndarray, ranks: np.ndarray) -> np.ndarray:

@@ -38,3 +38,11 @@ def test_rows(spark):
     got = sorted(((r.page_id or 0, len(r.text)) for r in m.extract_main_text(pages, m.default_tagger()).collect()))
     assert got == [(0, 0), (1, 0), (2, 0), (2, 0), (3, 30_000 * 17 - 1)]
     assert m.extract_main_text(pages.limit(0), m.default_tagger()).count() == 0
+
+
+def test_deep_nesting_costs_no_more_than_its_length():
+    tagger = m.default_tagger()
+    for tag in ("div", "b", "x"):
+        page = f"<{tag}>text here " * 100_000
+        assert len(page_blocks(page)) == (1 if tag == "b" else 100_000)
+        assert set(m.main_text(page, tagger).split()) <= {"text", "here"}

@@ -63,3 +63,12 @@ def test_document_digests(spark, tmp_path):
 def test_decoding_invalid_bytes():
     ids = np.array([LIBRARY.piece_to_id("<0xE2>"), LIBRARY.piece_to_id("▁a")])
     assert CODEC.decode(ids) == LIBRARY.decode(ids.tolist())
+
+
+def test_long_texts_without_blanks():
+    """Made-up letters, characters, digits and symbols without a space between them."""
+    chance = random.Random(1)
+    alphabets = ["abcdefghijklmnopqrstuvwxyz", "".join(map(chr, range(0x4E00, 0x9FA5))), "0123456789abcdef", "aé中\n▁.0😀\t"]
+    for letters in alphabets:
+        text = "".join(chance.choices(letters, k=100_000))
+        assert CODEC.encode(text).tolist() == LIBRARY.encode(text)
