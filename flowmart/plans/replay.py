@@ -12,15 +12,19 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowmart.config import LOG_COLUMNS, SESSION_KEY, WAREHOUSE_ZONE
+from flowmart.functions.text import base_name
 from flowmart.functions.times import slot_from_name, time_rebase
 from flowmart.operators import logs, messages, normalize
 from flowmart.plans.commit_log import CommitLog
+from flowmart.plans.warehouse import clustered_write
 from flowmart.sources import logfiles
+from flowmart.workspace import fresh_folder
 
 RECORD_FIELDS = ("idSession", "idPSX", "idSubscriber", "startSession", "endSession",
                  "duration", "upTx", "downTx", "sourceFile")
@@ -109,24 +113,37 @@ def replay_by_slot(spark: SparkSession, root: str, send: Callable[[DataFrame], N
     ``send`` takes a slot's messages and returns once they are out, for example
     ``lambda m: write_kafka(m, servers, topic)``.  Only then is the slot entered in the
     ledger, from which a later run resumes: a slot that broke off is sent again whole.
-    Invalid lines go to quarantine with their file and number.
+    The files of all open slots are read and checked together beforehand, and their
+    messages stored by slot, so that a slot costs no more than its sending.
+    Invalid lines go to quarantine with their file and number, each once however many runs it takes.
     """
     done = CommitLog(spark, ledger_path)
-    finished = {int(entry.split("-")[0]) for _, entry in done.entries()}
-    files = logs.discover(logfiles.list_files(spark, root)).where("slot IS NOT NULL")
-    slots = files.groupBy(F.unix_seconds("slot").alias("slot")).agg(F.collect_list("file_path").alias("paths"))
-    for slot in slots.orderBy("slot").toLocalIterator():
-        if slot.slot in finished:
-            continue
-        typed = typed_feeds(with_file_path(scanned_feeds(spark, slot.paths)), zone).persist()
-        try:
-            count = typed.agg(F.count_if("valid").alias("messages"), F.count_if(~F.col("valid")).alias("rejected")).first()
-            if count.rejected:
-                line_rejects(typed).write.mode("append").parquet(quarantine_path)
-            send(publish_messages(typed, zone))
-        finally:
-            typed.unpersist()
-        done.add(f"{slot.slot}-{run}-{len(slot.paths)}-{count.messages}-{count.rejected}")
+    entries = done.entries()
+    finished = spark.createDataFrame([(int(entry.split("-")[0]),) for _, entry in entries], "slot long")
+    files = logs.discover(logfiles.list_files(spark, root)).select(F.unix_seconds("slot").alias("slot"))
+    scanned = with_file_path(scanned_feeds(spark, root)).where(logs.known_feed_file("file_path"))
+    typed = typed_feeds(scanned.withColumn("slot", _slot_seconds("file_path")).where("slot IS NOT NULL")
+                        .join(finished, "slot", "left_anti"), zone).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rejects, earlier = line_rejects(typed), _stored(spark, quarantine_path)
+        if earlier is not None:
+            rejects = rejects.join(earlier, ["file_uri", "line_no", "line"], "left_anti").select(*rejects.columns)
+        rejects.write.mode("append").parquet(quarantine_path)
+        ready = f"{fresh_folder(spark, 'slot-messages')}/messages"
+        clustered_write(publish_messages(typed, zone).withColumn("slot", _slot_seconds("df_file")), ready, ("slot",))
+        lines = typed.groupBy("slot").agg(F.count_if("valid").alias("messages"), F.count_if(~F.col("valid")).alias("rejected"))
+        slots = (files.where("slot IS NOT NULL").join(finished, "slot", "left_anti").groupBy("slot").agg(F.count(F.lit(1)).alias("files"))
+                 .join(lines, "slot", "left").fillna(0).orderBy("slot").collect())
+    finally:
+        typed.unpersist()
+    by_slot = spark.read.schema("df_file string, value string, slot long").parquet(ready)
+    for number, slot in enumerate(slots, max((n for n, _ in entries), default=-1) + 1):
+        send(by_slot.where(F.col("slot") == slot.slot).drop("slot"))
+        done.add(f"{slot.slot}-{run}-{slot.files}-{slot.messages}-{slot.rejected}", number)
+
+
+def _slot_seconds(path: str) -> Column:
+    return F.unix_seconds(slot_from_name(base_name(path)))
 
 
 def slot_ledger(spark: SparkSession, ledger_path: str) -> DataFrame:
@@ -164,10 +181,16 @@ def backfill_replay(spark: SparkSession, root: str, shift_seconds: int = BACKFIL
 
 def last_finished_slot(spark: SparkSession, bookmark_path: str) -> dt.datetime | None:
     """The slot recorded by the last completed replay, or None."""
+    stored = _stored(spark, bookmark_path)
+    row = None if stored is None else stored.first()
+    return None if row is None else row[0]
+
+
+def _stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The rows stored at ``path``, or None when nothing has been."""
     try:
-        row = spark.read.parquet(bookmark_path).first()
+        return spark.read.parquet(path)
     except AnalysisException as err:
         if err.getCondition() != "PATH_NOT_FOUND":
             raise
         return None
-    return None if row is None else row[0]

@@ -150,3 +150,33 @@ def test_large_files_are_read_in_blocks_with_the_same_line_numbers(spark, tmp_pa
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert whole.count() == 3999 + 3
     assert whole.where("sourceFile LIKE '%66.1%' AND IdSession IS NOT NULL AND int(IdSession) != line_no").count() == 0
+
+
+def test_replay_costs_a_slot_only_its_sending_and_keeps_each_reject_once(spark, tmp_path):
+    """Made-up files of one switch, each with a valid and an invalid line; the second of three slots breaks off once."""
+    from flowmart.plans import replay
+    jobs = {}
+    for slots in (3, 9):
+        root, work = tmp_path / f"logs-{slots}", tmp_path / f"work-{slots}"
+        root.mkdir()
+        for i in range(slots):
+            (root / f"psx_66.1_2025-05-12 0{i}:10:00.txt").write_text("\n".join(["|".join(HEADER), f"{i}|0|7|12-05-2025 00:01:00||300|15|81", "x"]))
+        spark.sparkContext.setJobGroup(f"replay of {slots} slots", "")
+        replay.replay_by_slot(spark, str(root), lambda messages: None, f"{work}/ledger", f"{work}/quarantine")
+        jobs[slots] = len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"replay of {slots} slots"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs[3] == jobs[9]
+
+    sent, work = [], tmp_path / "work-broken"
+
+    def send(messages):
+        sent.append([r.df_file[-12:-4] for r in messages.collect()])
+        if len(sent) == 2:
+            raise ConnectionError
+
+    with pytest.raises(ConnectionError):
+        replay.replay_by_slot(spark, str(tmp_path / "logs-3"), send, f"{work}/ledger", f"{work}/quarantine", 1)
+    replay.replay_by_slot(spark, str(tmp_path / "logs-3"), send, f"{work}/ledger", f"{work}/quarantine", 2)
+    assert sent == [["00:10:00"], ["01:10:00"], ["01:10:00"], ["02:10:00"]]
+    assert [tuple(r)[1:] for r in replay.slot_ledger(spark, f"{work}/ledger").orderBy("slot").collect()] == [(1, 1, 1, 1), (2, 1, 1, 1), (2, 1, 1, 1)]
+    assert spark.read.parquet(f"{work}/quarantine").count() == 3
