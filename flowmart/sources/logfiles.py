@@ -111,13 +111,10 @@ def scan_logs(spark: SparkSession, root: str | list[str], ext: str, whole_file_b
     return bind_fields(lines, ext)
 
 
-def stream_lines(spark: SparkSession, root: str, ext: str, max_files: int | None = None) -> DataFrame:
-    """Raw lines of newly arriving ``.<ext>`` log files, whole files per micro-batch;
+def stream_lines(spark: SparkSession, root: str, ext: str, max_bytes: int) -> DataFrame:
+    """Raw lines of newly arriving ``.<ext>`` log files, whole files of about ``max_bytes`` per micro-batch;
     bind each micro-batch with ``bind_fields``."""
-    reader = spark.readStream
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return _lines(reader, root, ext).withColumn("ext", F.lit(ext))
+    return _lines(spark.readStream.option("maxBytesPerTrigger", max_bytes), root, ext).withColumn("ext", F.lit(ext))
 
 
 def header_repair(raw: DataFrame) -> DataFrame:
