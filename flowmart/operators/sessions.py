@@ -220,13 +220,12 @@ def state_compaction(states: DataFrame, zone: str = WAREHOUSE_ZONE) -> DataFrame
 
 
 def record_rows(records: DataFrame, zone: str = WAREHOUSE_ZONE) -> DataFrame:
-    """One row per record in the stored state layer's shape.
+    """Records, each there once (``latest_record_dedup``), in the stored state layer's shape.
 
     A row keeps the record's own end and counters, so a later correction can take
     any of them back; ``sourceFile`` completes the record's key.
     """
-    return record_states(latest_record_dedup(records)
-                         .withColumn("ingest_day", day_key("created_at", zone)), "ingest_day", "sourceFile") \
+    return record_states(records.withColumn("ingest_day", day_key("created_at", zone)), "ingest_day", "sourceFile") \
         .withColumn("expired", F.lit(False))
 
 
@@ -237,20 +236,23 @@ def merged_rows(states: DataFrame) -> DataFrame:
 
 #: Final sessions of the stored state layer ``{states}``.  Of a record's rows the latest delivery wins, whatever
 #: the order in which they were stored, but nothing replaces a record that had expired when it came again.
+#: States that sum up records have no source file and all count.  The layer is read once and its rows are
+#: dealt by session, so both groupings find theirs together and the rows move only once.
 SESSIONS_OF_STATES = """
-SELECT idPSX, idSession, idSubscriber, min(startSession) AS startSession, max(endSession).endSession AS endSession,
-       sum(duration) AS duration, sum(upTx) AS upTx, sum(downTx) AS downTx
+SELECT idPSX, idSession, idSubscriber, min(startSession) AS startSession, max(s.endSession).endSession AS endSession,
+       sum(s.duration) AS duration, sum(s.upTx) AS upTx, sum(s.downTx) AS downTx
 FROM (
-  SELECT idPSX, idSession, idSubscriber, startSession, w.endSession, w.duration, w.upTx, w.downTx
+  SELECT idPSX, idSession, idSubscriber, startSession,
+         CASE WHEN sourceFile IS NULL
+              THEN struct(max(endSession) AS endSession, sum(duration) AS duration, sum(upTx) AS upTx, sum(downTx) AS downTx)
+              ELSE struct(max(w).endSession AS endSession, max(w).duration AS duration, max(w).upTx AS upTx, max(w).downTx AS downTx)
+         END AS s
   FROM (
-    SELECT idPSX, idSession, idSubscriber, startSession, sourceFile,
-           max(struct(expired, created_at, upTx, downTx, duration, endSession)) AS w
-    FROM {states} WHERE sourceFile IS NOT NULL
-    GROUP BY idPSX, idSession, idSubscriber, startSession, sourceFile
+    SELECT idPSX, idSession, idSubscriber, startSession, sourceFile, endSession, duration, upTx, downTx,
+           struct(expired, created_at, upTx, downTx, duration, endSession) AS w
+    FROM (SELECT * FROM {states} DISTRIBUTE BY idPSX, idSession, idSubscriber)
   )
-  UNION ALL
-  SELECT idPSX, idSession, idSubscriber, startSession, endSession, duration, upTx, downTx
-  FROM {states} WHERE sourceFile IS NULL
+  GROUP BY idPSX, idSession, idSubscriber, startSession, sourceFile
 )
 GROUP BY idPSX, idSession, idSubscriber
 """

@@ -289,3 +289,16 @@ def test_a_line_statement_reads_a_small_share_of_a_day(spark):
     while nodes[-1].children().size():
         nodes.append(nodes[-1].children().apply(0))
     assert 0 < nodes[-1].metrics().apply("numOutputRows").value() <= 20_000
+
+
+def test_stored_states_are_read_and_moved_once_for_the_sessions(spark):
+    t = lambda minute: dt.datetime(2024, 1, 4, 8, minute, tzinfo=dt.timezone.utc)
+    # Made-up rows: a record sent twice, another record of the session, and two states that sum up older records.
+    records = [(0, 1, 7, t(1), None, 10, 100, 10, t(10), "A", False), (0, 1, 7, t(1), None, 10, 150, 10, t(20), "A", False),
+               (0, 1, 7, t(2), (t(12), "B", t(2), t(9)), 5, 1, 1, t(12), "B", False)]
+    merged = [(0, 1, 7, t(0), None, 60, 7, 7, t(0), None, False)] * 2
+    stored = spark.createDataFrame(records + merged, schemas.STATE.simpleString().removeprefix("struct<")[:-1] + ",sourceFile:string,expired:boolean")
+    got = sessions.stored_sessions(stored)
+    assert got.select("startSession", "endSession", "duration", "upTx", "downTx").collect() == [
+        (t(0).replace(tzinfo=None), t(9).replace(tzinfo=None), 135, 165, 25)]
+    assert plan_text(spark, got).count(") Exchange") == 1
