@@ -302,3 +302,11 @@ def test_stored_states_are_read_and_moved_once_for_the_sessions(spark):
     assert got.select("startSession", "endSession", "duration", "upTx", "downTx").collect() == [
         (t(0).replace(tzinfo=None), t(9).replace(tzinfo=None), 135, 165, 25)]
     assert plan_text(spark, got).count(") Exchange") == 1
+
+
+def test_gathered_staging_rows_are_written_where_they_are(spark, staged):
+    wh = loading.new_warehouse(spark, "test-gathered")
+    day = batches_by_day(staged)[0].repartition(4)
+    loading.append_staging(wh, day, 0, gathered=True)
+    assert len(loading.read_staging(wh).inputFiles()) == 4
+    assert loading.read_staging(wh).count() == day.count()
