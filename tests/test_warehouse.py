@@ -304,6 +304,15 @@ def test_stored_states_are_read_and_moved_once_for_the_sessions(spark):
     assert plan_text(spark, got).count(") Exchange") == 1
 
 
+def test_loading_keeps_no_copy_of_the_batch(spark, staged, monkeypatch):
+    def no_copy(*_):
+        raise AssertionError("the batch was kept in memory or on disk")
+    monkeypatch.setattr(type(staged), "persist", no_copy)
+    wh = loading.new_warehouse(spark, "test-no-copy")
+    loading.load_batch(wh, staged, 0)
+    assert wh.read("quarantine", "staging").count() == normalize.staging_rejects(staged).count()
+
+
 def test_gathered_staging_rows_are_written_where_they_are(spark, staged):
     wh = loading.new_warehouse(spark, "test-gathered")
     day = batches_by_day(staged)[0].repartition(4)
