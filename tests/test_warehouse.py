@@ -319,3 +319,12 @@ def test_gathered_staging_rows_are_written_where_they_are(spark, staged):
     loading.append_staging(wh, day, 0, gathered=True)
     assert len(loading.read_staging(wh).inputFiles()) == 4
     assert loading.read_staging(wh).count() == day.count()
+
+
+def test_gathered_states_are_written_where_they_are(spark, sf001):
+    wh = loading.new_warehouse(spark, "test-gathered-states")
+    states = tables.session_states(spark, sf001).where("idPSX = 3").repartition(4)
+    day = states.where(day_key("created_at") == states.select(F.max(day_key("created_at"))).first()[0])
+    loading.seed_states(wh, day, 0, gathered=True)
+    assert len(loading.read_states(wh).inputFiles()) == 4
+    assert loading.read_states(wh).count() == day.count()
